@@ -17,11 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from leadflow.functions.attempts import (NO_ATTEMPT_JOURNEY, JOURNEY_SEPARATOR, hour_bit,
-                                         is_connect, is_failed, step_label)
+                                         is_connect, is_failed, is_terminal_sms_error,
+                                         step_label)
 from leadflow.functions.time import to_zone
 from leadflow.policy import DEFAULT_POLICY, Policy
 
-COUNT_COLUMNS = ["attempts", "reachable_attempts", "calls", "texts", "failed_attempts", "agents"]
+COUNT_COLUMNS = ["attempts", "reachable_attempts", "calls", "texts", "failed_attempts", "agents",
+                 "terminal_sms_errors", "log_hours"]
 TIME_COLUMNS = ["first_attempt_at", "first_touch_at", "first_connect_at", "last_attempt_at"]
 
 
@@ -63,6 +65,8 @@ def attempt_facts(attempts: DataFrame, policy: Policy = DEFAULT_POLICY,
         F.min(F.when(is_connect(status, policy.connect_statuses), ts)).alias("first_connect_at"),
         F.max(ts).alias("last_attempt_at"),
         F.array_join(F.transform(steps, lambda s: s["label"]), JOURNEY_SEPARATOR).alias("what_happened"),
+        F.count_if(is_terminal_sms_error(status)).alias("terminal_sms_errors"),
+        F.bit_or(hour_bit(F.hour(ts))).alias("log_hours"),
     ]
     for log_zone in log_zones or [policy.log_timezone]:
         for lead_zone in policy.lead_zones():

@@ -57,8 +57,10 @@ def lead_facts(leads: DataFrame, attempts: DataFrame, policy: Policy = DEFAULT_P
     return fill_untouched(people.join(facts, "lead_id", "left")).join(persons, "phone_e164")
 
 
-def classify(df: DataFrame, as_of: Column, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Apply every ledger rule to ``lead_facts`` output; returns the 49 columns."""
+def classify(df: DataFrame, as_of: Column, policy: Policy = DEFAULT_POLICY,
+             keep: list[str] | None = None) -> DataFrame:
+    """Apply every ledger rule to ``lead_facts`` output; returns the 49 columns
+    followed by any fact columns named in ``keep``."""
     col = F.col
     consent = col("consent_sms")
     touches = C.expected_touches(consent, policy.touches_with_sms, policy.touches_without_sms)
@@ -129,17 +131,18 @@ def classify(df: DataFrame, as_of: Column, policy: Policy = DEFAULT_POLICY) -> D
         C.likely_investigation_area(outcome).alias("likely_investigation_area"),
         C.lifecycle_status_should_be(outcome, col("flag_repeat_lead"))
         .alias("lifecycle_status_should_be"),
+        *(keep or []),
     )
 
 
 def build_ledger(leads: DataFrame, attempts: DataFrame, policy: Policy = DEFAULT_POLICY,
-                 as_of: datetime | None = None) -> DataFrame:
+                 as_of: datetime | None = None, keep: list[str] | None = None) -> DataFrame:
     """The 49-column ledger over raw ``leads`` and ``outreach_attempts`` frames.
 
     ``as_of`` replaces the log clock when given. Filter the *result*, never
     the inputs: the clock and the duplicate flags span all rows.
     """
-    return classify(lead_facts(leads, attempts, policy), log_clock(attempts, as_of), policy)
+    return classify(lead_facts(leads, attempts, policy), log_clock(attempts, as_of), policy, keep)
 
 
 # Column subsets served as their own views of the ledger.

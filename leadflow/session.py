@@ -16,20 +16,24 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``. Only when the session names none (a
-    local run or a test) does this make a fresh local folder and register
-    it, so later calls in the same session agree.
+    Read from the session's ``spark.checkpoint.dir`` (or a checkpoint folder
+    already registered on the context). Only when neither is set (a local
+    run or a test) does this make a fresh local folder and register it, so
+    later calls in the same session agree.
     """
-    value = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir() or None
-    if not value:
-        value = tempfile.mkdtemp(prefix="leadflow-")
-        log.warning("spark.checkpoint.dir is unset; using local folder %s", value)
-        spark.conf.set(_CHECKPOINT_KEY, value)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(value)
-    return value.rstrip("/")
+    sc = spark.sparkContext
+    value = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
+    if value:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(value)
+        return value.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    value = tempfile.mkdtemp(prefix="leadflow-")
+    log.warning("spark.checkpoint.dir is unset; using local folder %s", value)
+    sc.setCheckpointDir(value)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
