@@ -290,7 +290,7 @@ SELECT lead_id, primary_outcome,
 FROM ledger""")
 
 JOURNEY_FREQUENCY_SQL = _over_ledger("""
-SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, what_happened COLLATE binary) AS INTEGER) AS rank,
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, what_happened) AS INTEGER) AS rank,
   what_happened AS journey, CAST(count(*) AS BIGINT) AS leads
 FROM ledger GROUP BY what_happened ORDER BY rank LIMIT 10""")
 
