@@ -381,3 +381,34 @@ def daily_refresh(spark, d, run_date: date | None = None):
     return controls.daily_refresh(
         spark, _leads(spark, d), _attempts(spark, d), read_table(spark, d, "crm_status_updates"),
         _out(spark, d, "refresh"), run_date or date.today(), [table_path(d, n) for n in names])
+
+
+# Streaming.
+def _streams(spark, d, files_per_trigger: int | None = None) -> str:
+    """Run the event streams to the end of the available input; returns the
+    folder holding their tables. Reruns resume from the checkpoints."""
+    from leadflow.streaming import dedupe, ledger_stream
+    root = _out(spark, d, "stream")
+    for query in dedupe.start_dedupe(spark, d, root, files_per_trigger):
+        query.awaitTermination()
+    ledger_stream.start_ledger_stream(spark, root, files_per_trigger=files_per_trigger).awaitTermination()
+    return root
+
+
+def stream_event_dedupe(spark, d):
+    from leadflow.streaming import dedupe
+    return dedupe.event_dedupe_result(spark, _streams(spark, d))
+
+
+def stream_ledger(spark, d):
+    from leadflow.streaming import ledger_stream
+    return ledger_stream.current_ledger(spark, _streams(spark, d))
+
+
+def stream_deadline_alerts(spark, d):
+    from pyspark.sql import functions as F
+    from leadflow.streaming import alerts, dedupe, events
+    root = _streams(spark, d)
+    store = dedupe.deduped_events(spark, root)
+    clock = events.wall_time(store.agg(F.max("event_time")).scalar())
+    return alerts.deadline_alerts(events.lead_payloads(store), events.attempt_payloads(store), clock)
