@@ -317,3 +317,28 @@ def crm_status_latest(updates: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("updates")).select(
         "lead_id", F.col("_l.crm_status").alias("crm_status"), F.col("_l.updated_at").alias("updated_at"),
         F.col("_l.updated_by").alias("updated_by"), "updates")
+
+
+def replay_quarantine(quarantined: DataFrame, corrections: DataFrame,
+                      loaded: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Replay corrected quarantined lines into the loaded leads, once each.
+
+    ``quarantined`` holds raw lines (all text, as from ``quarantine_with_raw``);
+    ``corrections`` has ``batch_id``, ``line_no`` and any delivered field as
+    corrected text (NULL keeps the original). Corrected lines are validated
+    again; those that pass are ingested like fresh lines and added unless
+    their lead_id is already loaded, so replaying twice adds nothing.
+    Returns (leads after replay, leads added, lines still quarantined).
+    """
+    col = F.col
+    fields = [c for c in DELIVERED_FIELDS if c in corrections.columns]
+    fixed = quarantined.drop("reason", "rule_count").join(
+        corrections.select(*LINE_KEY, *[col(c).alias(f"fix_{c}") for c in fields]), LINE_KEY, "inner")
+    fixed = fixed.select(*[F.coalesce(col(f"fix_{c}"), col(c)).alias(c) if c in fields else col(c)
+                           for c in quarantined.columns if c not in ("reason", "rule_count")])
+    checked = line_findings(fixed)
+    passing = checked.where(F.size("_rules") == 0).select(*LINE_KEY)
+    new_leads, _ = ingest_lead_deliveries(fixed.join(passing, LINE_KEY, "left_semi"))
+    added = new_leads.join(loaded.select("lead_id"), "lead_id", "left_anti")
+    remaining = quarantined.join(passing, LINE_KEY, "left_anti")
+    return loaded.unionByName(added.select(*loaded.columns)), added, remaining
