@@ -1,19 +1,21 @@
 """Attempt-level dataset: one row per attempt of a known lead, in sequence.
 
-Attempts meet their lead in one shuffle join on ``lead_id``; the sequence
-window and the lead's first connect (a whole-partition window minimum)
-reuse that partitioning, so the plan has a single exchange per side.
+Attempts meet their lead in one shuffle join on ``lead_id``. The sequence
+number, the previous attempt and the lead's first connect come from
+``ordered_within`` over (lead, attempt hour) slices, so even a lead with a
+huge share of the log is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from leadflow.functions.attempts import (is_connect, outside_hours, should_have_triggered,
                                          what_it_meant)
 from leadflow.functions.contacts import lead_timezone
 from leadflow.functions.time import minutes_between, rounded, to_zone
 from leadflow.operators.rollup import distinct_attempts, distinct_leads
+from leadflow.operators.sequence import hour_slice, ordered_within
 from leadflow.policy import DEFAULT_POLICY, Policy
 
 DETAIL_COLUMNS = [
@@ -35,19 +37,19 @@ def attempt_detail(leads: DataFrame, attempts: DataFrame, policy: Policy = DEFAU
                    keep_context: bool = False) -> DataFrame:
     col = F.col
     ts, status = col("attempted_at"), col("status")
-    seq = Window.partitionBy("lead_id").orderBy("attempted_at", "attempt_id")
-    whole = Window.partitionBy("lead_id")
     local_hour = F.hour(to_zone(ts, policy.log_timezone, lead_timezone(col("property_zip"), policy)))
-    first_connect = F.min(F.when(is_connect(status, policy.connect_statuses), ts)).over(whole)
-    df = enriched_attempts(leads, attempts).select(
+    seq = ordered_within(enriched_attempts(leads, attempts), ["lead_id"], ["attempted_at", "attempt_id"],
+                         hour_slice("attempted_at"), rank="_rank", previous=["attempted_at"],
+                         group_min={"_first_connect": F.when(is_connect(status, policy.connect_statuses), ts)})
+    df = seq.select(
         "*",
-        F.row_number().over(seq).cast("int").alias("attempt_number"),
+        col("_rank").cast("int").alias("attempt_number"),
         rounded(minutes_between(col("received_at"), ts)).alias("minutes_since_received"),
-        rounded(minutes_between(F.lag(ts).over(seq), ts)).alias("minutes_since_prev_attempt"),
+        rounded(minutes_between(col("previous_attempted_at"), ts)).alias("minutes_since_prev_attempt"),
         what_it_meant(status).alias("what_it_meant"),
         should_have_triggered(status).alias("should_have_triggered"),
         local_hour.cast("int").alias("lead_local_hour"),
-        F.coalesce(ts > first_connect, F.lit(False)).alias("after_connect"),
+        F.coalesce(ts > col("_first_connect"), F.lit(False)).alias("after_connect"),
     )
     hour_bit = F.call_function("shiftleft", F.lit(1), col("lead_local_hour"))
     log_bit = F.call_function("shiftleft", F.lit(1), F.hour(ts))

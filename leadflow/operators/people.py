@@ -2,15 +2,17 @@
 
 The digit-less phone ``+1`` gathers every junk number into one very hot
 person. Per-person counts are therefore computed as a partially aggregated
-``groupBy`` and joined back (AQE splits the skewed join partition), never
-as a window over the phone, whose partitions AQE cannot split.
+``groupBy`` and joined back (AQE splits the skewed join partition), and
+per-person order is computed in time slices, never as a window over the
+phone, whose partitions AQE cannot split.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from leadflow.functions.contacts import normalize_phone
+from leadflow.operators.sequence import hour_slice, ordered_within
 from leadflow.functions.time import days_between, hours_between
 from leadflow.operators.rollup import distinct_leads
 
@@ -28,25 +30,20 @@ def person_rollup(people: DataFrame) -> DataFrame:
 
 
 def with_previous_lead(people: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Each lead with the same person's previous lead (by receipt, then id).
+    """Each lead with its rank among the person's leads (by receipt, then id)
+    and the same person's previous lead.
 
-    The window is partitioned by person and ordered within it; a person's
-    leads are few except for the junk key, whose rows are streamed through
-    the window operator (which spills) rather than collected.
+    Ordered per person in receipt-hour slices (see ``ordered_within``), so
+    the junk person ``+1`` is spread over many tasks.
     """
-    w = Window.partitionBy("phone_e164").orderBy("received_at", "lead_id")
     cols = ["lead_id", "received_at", *(extra or [])]
-    out = people.withColumn("person_lead_rank", F.row_number().over(w))
-    for c in cols:
-        out = out.withColumn(f"previous_{c}", F.lag(c).over(w))
-    return out
+    return ordered_within(people, ["phone_e164"], ["received_at", "lead_id"],
+                          hour_slice("received_at"), rank="person_lead_rank", previous=cols)
 
 
 def person_rank(people: DataFrame) -> DataFrame:
     counts = person_rollup(people).select("phone_e164", "leads_for_person")
-    w = Window.partitionBy("phone_e164").orderBy("received_at", "lead_id")
-    return (people.withColumn("person_lead_rank", F.row_number().over(w).cast("bigint"))
-            .join(counts, "phone_e164")
+    return (with_previous_lead(people).join(counts, "phone_e164")
             .select("lead_id", F.col("phone_e164").alias("person_key"),
                     F.col("leads_for_person").alias("person_lead_count"), "person_lead_rank"))
 
@@ -75,3 +72,31 @@ def duplicate_pairs(ledger_people: DataFrame) -> DataFrame:
         (F.col("previous_property_zip") != F.col("property_zip")).alias("different_zip"),
         (F.col("previous_first_connect_at").isNotNull() & F.col("first_connect_at").isNotNull())
         .alias("both_connected"))
+
+
+# The same results as DuckDB SQL over table ``leads``, for tests.
+_PEOPLE_SQL = r"""
+WITH l AS (SELECT DISTINCT ON (lead_id) * FROM leads ORDER BY lead_id),
+p AS (SELECT l.*, '+1' || right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) AS phone_e164 FROM l)
+"""
+
+PERSON_ROLLUP_SQL = _PEOPLE_SQL + r"""
+SELECT phone_e164, CAST(count(*) AS BIGINT) AS leads_for_person, min(received_at) AS first_seen
+FROM p GROUP BY phone_e164"""
+
+PERSON_RANK_SQL = _PEOPLE_SQL + r"""
+SELECT lead_id, phone_e164 AS person_key,
+  CAST(count(*) OVER (PARTITION BY phone_e164) AS BIGINT) AS person_lead_count,
+  CAST(row_number() OVER (PARTITION BY phone_e164 ORDER BY received_at, lead_id) AS BIGINT) AS person_lead_rank
+FROM p"""
+
+REPEAT_WITHIN_WINDOW_SQL = _PEOPLE_SQL + r""",
+q AS (
+  SELECT lead_id, phone_e164, received_at,
+    lag(lead_id) OVER w AS previous_lead_id, lag(received_at) OVER w AS prev_at
+  FROM p WINDOW w AS (PARTITION BY phone_e164 ORDER BY received_at, lead_id))
+SELECT lead_id, phone_e164 AS person_key, previous_lead_id,
+  date_diff('microsecond', prev_at, received_at) / 86400000000.0 AS days_since_previous,
+  coalesce(previous_lead_id IS NOT NULL
+           AND date_diff('microsecond', prev_at, received_at) / 86400000000.0 <= 30, false) AS is_repeat_lead
+FROM q"""

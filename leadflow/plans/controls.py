@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from leadflow.functions.contacts import lead_timezone
 from leadflow.functions.time import to_zone
 from leadflow.operators.detail import attempt_detail
+from leadflow.plans.ingest import CRM_STATUS_LATEST_SQL as _LATEST
 from leadflow.plans.ingest import crm_status_latest, split_attempts, split_leads
+from leadflow.plans.ledger_sql import LEAD_LEDGER_SQL as _LEDGER
 from leadflow.plans.ledger import build_ledger
 from leadflow.policy import DEFAULT_POLICY, Policy
 from leadflow.sources import publish as pub
@@ -171,3 +173,12 @@ def daily_refresh(spark: SparkSession, leads: DataFrame, attempts: DataFrame, up
     stage("writeback", writeback_stage)
     merged = {k: v for d in done.values() for k, v in d.items()}
     return spark.createDataFrame([(s, int(merged[s])) for s in STAGES], "stage string, rows bigint")
+
+
+# DuckDB statement of the write-back, for tests.
+
+STATUS_WRITEBACK_SQL = ("WITH ledger AS (" + _LEDGER + "), latest AS (" + _LATEST + r""")
+SELECT lead_id, coalesce(latest.crm_status, ledger.crm_status_today) AS previous_status,
+  lifecycle_status_should_be AS new_status
+FROM ledger LEFT JOIN latest USING (lead_id)
+WHERE lifecycle_status_should_be IS DISTINCT FROM coalesce(latest.crm_status, ledger.crm_status_today)""")

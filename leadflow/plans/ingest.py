@@ -342,3 +342,49 @@ def replay_quarantine(quarantined: DataFrame, corrections: DataFrame,
     added = new_leads.join(loaded.select("lead_id"), "lead_id", "left_anti")
     remaining = quarantined.join(passing, LINE_KEY, "left_anti")
     return loaded.unionByName(added.select(*loaded.columns)), added, remaining
+
+
+# DuckDB statements of the load and delivery checks, for tests.
+CRM_STATUS_LATEST_SQL = r"""
+WITH u AS (SELECT DISTINCT * FROM crm_status_updates),
+r AS (SELECT *, row_number() OVER (PARTITION BY lead_id ORDER BY updated_at DESC, crm_status DESC, updated_by DESC) AS rn,
+        count(*) OVER (PARTITION BY lead_id) AS n FROM u)
+SELECT lead_id, crm_status, updated_at, updated_by, CAST(n AS BIGINT) AS updates FROM r WHERE rn = 1"""
+
+ORPHAN_ATTEMPTS_SQL = r"""
+SELECT attempt_id, lead_id, channel, attempted_at, status, agent_id
+FROM (SELECT DISTINCT ON (attempt_id) * FROM outreach_attempts ORDER BY attempt_id) a
+WHERE NOT EXISTS (SELECT 1 FROM leads WHERE leads.lead_id = a.lead_id)"""
+
+DUPLICATE_KEYS_SQL = r"""
+SELECT 'leads' AS table_name, lead_id AS key_value, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(DISTINCT (lead_id, source, received_at, first_name, last_name, phone, email, consent_sms,
+                       consent_call, property_zip, lead_type, status)) AS BIGINT) AS distinct_rows
+FROM leads GROUP BY lead_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'outreach_attempts', attempt_id, CAST(count(*) AS BIGINT),
+  CAST(count(DISTINCT (attempt_id, lead_id, channel, attempted_at, status, agent_id)) AS BIGINT)
+FROM outreach_attempts GROUP BY attempt_id HAVING count(*) >= 2"""
+
+DEDUPE_DELIVERIES_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (batch_id, line_no) * FROM lead_deliveries ORDER BY batch_id, line_no)
+SELECT source, partner_lead_id, first(lead_id ORDER BY landed_at, batch_id, line_no) AS kept_lead_id,
+  CAST(count(*) AS BIGINT) AS deliveries, CAST(count(DISTINCT batch_id) AS BIGINT) AS batches,
+  min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM d GROUP BY source, partner_lead_id"""
+
+MANIFEST_CHECK_SQL = r"""
+WITH m AS (
+  SELECT batch_id, count(*) AS manifests,
+    first(expected_rows ORDER BY sent_at DESC, expected_rows DESC, source DESC) AS e,
+    first(source ORDER BY sent_at DESC, expected_rows DESC, source DESC) AS ms
+  FROM delivery_manifests GROUP BY batch_id),
+d AS (SELECT batch_id, count(DISTINCT line_no) AS landed, min(source) AS ls FROM lead_deliveries GROUP BY batch_id),
+j AS (SELECT batch_id, coalesce(ms, ls) AS source, CAST(coalesce(manifests, 0) AS BIGINT) AS manifests,
+        e AS expected_rows, CAST(coalesce(landed, 0) AS BIGINT) AS landed_rows
+      FROM m FULL JOIN d USING (batch_id))
+SELECT batch_id, source, manifests, expected_rows, landed_rows, expected_rows - landed_rows AS missing_rows,
+  CASE WHEN manifests = 0 THEN 'no_manifest' WHEN landed_rows = 0 THEN 'not_landed'
+       WHEN landed_rows < expected_rows THEN 'short' WHEN landed_rows > expected_rows THEN 'over'
+       ELSE 'ok' END AS status
+FROM j"""

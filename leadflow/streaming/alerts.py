@@ -2,19 +2,21 @@
 
 For a lead with attempts a1..an (time order), the state after k attempts
 has a next-action deadline. It is missed when a(k+1) comes strictly after
-it, or, for the last state, when the clock passes it. Running window
-aggregates over each lead's attempts give all n+1 states in one pass; a
-connect leaves no deadline, which cancels any pending alert.
+it, or, for the last state, when the clock passes it. Running totals over
+each lead's attempts (``ordered_within``, in attempt-hour slices) give all
+n+1 states in one pass; a connect leaves no deadline, which cancels any
+pending alert.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from leadflow.functions import classify as C
 from leadflow.functions.attempts import is_connect, is_failed
 from leadflow.functions.time import minutes_between, rounded
 from leadflow.operators.rollup import distinct_attempts
+from leadflow.operators.sequence import hour_slice, ordered_within
 from leadflow.policy import DEFAULT_POLICY, Policy
 
 
@@ -23,18 +25,17 @@ def deadline_alerts(leads: DataFrame, attempts: DataFrame, clock: Column,
     col = F.col
     lead_side = leads.select("lead_id", "received_at", "consent_sms")
     a = distinct_attempts(attempts).join(lead_side.select("lead_id"), "lead_id", "left_semi")
-    seq = Window.partitionBy("lead_id").orderBy("attempted_at", "attempt_id")
-    upto = seq.rowsBetween(Window.unboundedPreceding, 0)
     ts, status = col("attempted_at"), col("status")
-    states = a.select(
-        "lead_id",
-        F.row_number().over(seq).alias("k"),
-        F.count_if(~is_failed(status)).over(upto).alias("reachable_attempts"),
-        F.count_if(col("channel") == "sms").over(upto).alias("texts"),
-        F.min(ts).over(upto).alias("first_attempt_at"),
-        ts.alias("last_attempt_at"),
-        F.min(F.when(is_connect(status, policy.connect_statuses), ts)).over(upto).alias("first_connect_at"),
-        F.lead(ts).over(seq).alias("next_at"))
+    seq = ordered_within(
+        a, ["lead_id"], ["attempted_at", "attempt_id"], hour_slice("attempted_at"), rank="k",
+        following=["attempted_at"],
+        running_sum={"reachable_attempts": F.when(~is_failed(status), 1).otherwise(0).cast("bigint"),
+                     "texts": F.when(col("channel") == "sms", 1).otherwise(0).cast("bigint")},
+        running_min={"first_attempt_at": ts,
+                     "first_connect_at": F.when(is_connect(status, policy.connect_statuses), ts)})
+    states = seq.select("lead_id", "k", "reachable_attempts", "texts", "first_attempt_at",
+                        ts.alias("last_attempt_at"), "first_connect_at",
+                        col("next_attempted_at").alias("next_at"))
     first = a.groupBy("lead_id").agg(F.min("attempted_at").alias("next_at"))
     zero = lead_side.join(first, "lead_id", "left").select(
         "lead_id", F.lit(0).alias("k"), F.lit(0).cast("bigint").alias("reachable_attempts"),

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from leadflow import queries as q
-from leadflow.plans import diagnostics, ledger_sql, metrics, reports
+from leadflow.operators import people
+from leadflow.plans import controls, diagnostics, ingest, ledger, ledger_sql, metrics, reports
 from tests.helpers import assert_same, duck
 
 CASES = {
@@ -38,6 +39,34 @@ CASES = {
     "column_profile": diagnostics.COLUMN_PROFILE_SQL,
     "value_counts": diagnostics.VALUE_COUNTS_SQL,
     "identity_match_gain": diagnostics.IDENTITY_MATCH_GAIN_SQL,
+    "lead_attempt_rollup": ledger.LEAD_ATTEMPT_ROLLUP_SQL,
+    "lead_risk_flags": ledger.LEAD_RISK_FLAGS_SQL,
+    "lead_sla_status": ledger.LEAD_SLA_STATUS_SQL,
+    "lead_outcome_class": ledger.LEAD_OUTCOME_CLASS_SQL,
+    "lead_next_actions": ledger.LEAD_NEXT_ACTIONS_SQL,
+    "lead_action_advice": ledger.LEAD_ACTION_ADVICE_SQL,
+    "lead_exceptions": ledger.LEAD_EXCEPTIONS_SQL,
+    "attempt_detail": ledger_sql.ATTEMPT_DETAIL_SQL,
+    "person_rollup": people.PERSON_ROLLUP_SQL,
+    "person_rank": people.PERSON_RANK_SQL,
+    "repeat_within_window": people.REPEAT_WITHIN_WINDOW_SQL,
+    "cadence_timing": diagnostics.CADENCE_TIMING_SQL,
+    "terminal_retries": diagnostics.TERMINAL_RETRIES_SQL,
+    "off_hours_attempts": diagnostics.OFF_HOURS_ATTEMPTS_SQL,
+    "compliance_violations": diagnostics.COMPLIANCE_VIOLATIONS_SQL,
+    "agent_workload": diagnostics.AGENT_WORKLOAD_SQL,
+    "quality_flags": diagnostics.QUALITY_FLAGS_SQL,
+    "send_eligibility": diagnostics.SEND_ELIGIBILITY_SQL,
+    "duplicate_pairs": diagnostics.DUPLICATE_PAIRS_SQL,
+    "untouched_id_blocks": diagnostics.UNTOUCHED_ID_BLOCKS_SQL,
+    "late_touch_id_blocks": diagnostics.LATE_TOUCH_ID_BLOCKS_SQL,
+    "id_time_inversions": diagnostics.ID_TIME_INVERSIONS_SQL,
+    "crm_status_latest": ingest.CRM_STATUS_LATEST_SQL,
+    "orphan_attempts": ingest.ORPHAN_ATTEMPTS_SQL,
+    "duplicate_keys": ingest.DUPLICATE_KEYS_SQL,
+    "dedupe_deliveries": ingest.DEDUPE_DELIVERIES_SQL,
+    "manifest_check": ingest.MANIFEST_CHECK_SQL,
+    "status_writeback": controls.STATUS_WRITEBACK_SQL,
 }
 
 
