@@ -190,3 +190,28 @@ def test_send_eligibility_reasons(spark, small):
     rows = q.send_eligibility(spark, small).collect()
     assert all(r.allowed == (r.skip_reason is None) for r in rows)
     assert len(rows) == 2 * q.lead_ledger(spark, small).count()
+
+
+@pytest.mark.parametrize("groups", [["g1"], ["g1", "g2", "g3"]])
+def test_ordered_within_matches_brute_force(spark, groups):
+    from leadflow.operators.sequence import hour_slice, ordered_within
+    rnd = random.Random(len(groups))
+    base = datetime(2026, 3, 2)
+    rows = [(rnd.choice(groups), f"id{i:04d}", base + timedelta(minutes=rnd.randint(0, 600)), rnd.randint(0, 5))
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, id string, ts timestamp_ntz, v int")
+    out = ordered_within(
+        df, ["g"], ["ts", "id"], hour_slice("ts"), rank="r", previous=["id"], following=["ts"],
+        running_sum={"cs": F.col("v")}, running_min={"cm": F.when(F.col("v") > 3, F.col("ts"))},
+        group_min={"gm": F.col("v")}).collect()
+    got = {r.id: (r.r, r.previous_id, r.next_ts, r.cs, r.cm, r.gm) for r in out}
+    for g in groups:
+        items = sorted((r for r in rows if r[0] == g), key=lambda r: (r[2], r[1]))
+        cs, cm, gm = 0, None, min(r[3] for r in items)
+        for k, r in enumerate(items):
+            cs += r[3]
+            if r[3] > 3:
+                cm = r[2] if cm is None else min(cm, r[2])
+            want = (k + 1, items[k - 1][1] if k else None,
+                    items[k + 1][2] if k + 1 < len(items) else None, cs, cm, gm)
+            assert got[r[1]] == want
