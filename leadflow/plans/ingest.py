@@ -388,3 +388,176 @@ SELECT batch_id, source, manifests, expected_rows, landed_rows, expected_rows -
        WHEN landed_rows < expected_rows THEN 'short' WHEN landed_rows > expected_rows THEN 'over'
        ELSE 'ok' END AS status
 FROM j"""
+
+# Raw partner lines, coerced, with their ordered findings (DuckDB).
+_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+_US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})[ T]([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+
+
+def _stamp_sql(t: str) -> str:
+    def build(p, y, m, d):
+        def g(i):
+            return f"CAST(regexp_extract({t}, '{p}', {i}) AS BIGINT)"
+        sec = f"CAST(coalesce(nullif(regexp_extract({t}, '{p}', 7), ''), '0') AS BIGINT)"
+        return (f"CASE WHEN {sec} < 60 THEN TRY(make_timestamp({g(y)}, {g(m)}, {g(d)}, {g(4)}, {g(5)}, "
+                f"CAST({sec} AS DOUBLE))) END")
+    return (f"CASE WHEN regexp_matches({t}, '{_ISO}') THEN {build(_ISO, 1, 2, 3)} "
+            f"WHEN regexp_matches({t}, '{_US}') THEN {build(_US, 3, 1, 2)} END")
+
+
+def _flag_sql(t: str) -> str:
+    return (f"CASE WHEN {t} IN ('true', 't', 'yes', 'on', '1') THEN true "
+            f"WHEN {t} IN ('false', 'f', 'no', 'off', '0') THEN false END")
+
+
+LINES_SQL = r"""
+dl AS (SELECT DISTINCT ON (batch_id, line_no) * FROM lead_deliveries ORDER BY batch_id, line_no),
+t AS (SELECT dl.*, trim(received_at) AS rt, lower(trim(consent_sms)) AS cs, lower(trim(consent_call)) AS cc FROM dl),
+c AS (
+  SELECT t.*, """ + _stamp_sql("rt") + r""" AS p_received_at,
+    """ + _flag_sql("cs") + r""" AS p_consent_sms, """ + _flag_sql("cc") + r""" AS p_consent_call
+  FROM t),
+v AS (
+  SELECT c.*,
+    coalesce(rt <> '' AND p_received_at IS NULL, false) AS received_at_invalid,
+    coalesce(cs NOT IN ('true', 't', 'yes', 'on', '1', 'false', 'f', 'no', 'off', '0', '', 'null'), false) AS consent_sms_invalid,
+    coalesce(cc NOT IN ('true', 't', 'yes', 'on', '1', 'false', 'f', 'no', 'off', '0', '', 'null'), false) AS consent_call_invalid
+  FROM c),
+lines AS (
+  SELECT v.*, list_filter([
+    CASE WHEN lead_id IS NULL THEN 'not_null:lead_id' END,
+    CASE WHEN source IS NULL THEN 'not_null:source' END,
+    CASE WHEN p_received_at IS NULL AND NOT received_at_invalid THEN 'not_null:received_at' END,
+    CASE WHEN first_name IS NULL THEN 'not_null:first_name' END,
+    CASE WHEN last_name IS NULL THEN 'not_null:last_name' END,
+    CASE WHEN phone IS NULL THEN 'not_null:phone' END,
+    CASE WHEN p_consent_call IS NULL AND NOT consent_call_invalid THEN 'not_null:consent_call' END,
+    CASE WHEN property_zip IS NULL THEN 'not_null:property_zip' END,
+    CASE WHEN lead_type IS NULL THEN 'not_null:lead_type' END,
+    CASE WHEN status IS NULL THEN 'not_null:status' END,
+    CASE WHEN received_at_invalid THEN 'bad_timestamp:received_at' END,
+    CASE WHEN consent_sms_invalid THEN 'bad_boolean:consent_sms' END,
+    CASE WHEN consent_call_invalid THEN 'bad_boolean:consent_call' END,
+    CASE WHEN lead_type NOT IN ('buyer', 'seller') THEN 'lead_type' END,
+    CASE WHEN length(property_zip) > 5 THEN 'zip_length' END], lambda x: x IS NOT NULL) AS rules
+  FROM v)"""
+
+_LEAD_RULES = r"""list_filter([
+    CASE WHEN lead_id IS NULL THEN 'not_null:lead_id' END,
+    CASE WHEN source IS NULL THEN 'not_null:source' END,
+    CASE WHEN received_at IS NULL THEN 'not_null:received_at' END,
+    CASE WHEN first_name IS NULL THEN 'not_null:first_name' END,
+    CASE WHEN last_name IS NULL THEN 'not_null:last_name' END,
+    CASE WHEN phone IS NULL THEN 'not_null:phone' END,
+    CASE WHEN consent_call IS NULL THEN 'not_null:consent_call' END,
+    CASE WHEN property_zip IS NULL THEN 'not_null:property_zip' END,
+    CASE WHEN lead_type IS NULL THEN 'not_null:lead_type' END,
+    CASE WHEN status IS NULL THEN 'not_null:status' END,
+    CASE WHEN lead_type NOT IN ('buyer', 'seller') THEN 'lead_type' END,
+    CASE WHEN length(property_zip) > 5 THEN 'zip_length' END], lambda x: x IS NOT NULL)"""
+
+_ATTEMPT_RULES = r"""list_filter([
+    CASE WHEN attempt_id IS NULL THEN 'not_null:attempt_id' END,
+    CASE WHEN lead_id IS NULL THEN 'not_null:lead_id' END,
+    CASE WHEN channel IS NULL THEN 'not_null:channel' END,
+    CASE WHEN attempted_at IS NULL THEN 'not_null:attempted_at' END,
+    CASE WHEN status IS NULL THEN 'not_null:status' END,
+    CASE WHEN agent_id IS NULL THEN 'not_null:agent_id' END,
+    CASE WHEN channel NOT IN ('call', 'sms') THEN 'channel' END], lambda x: x IS NOT NULL)"""
+
+COERCE_LEAD_FIELDS_SQL = "WITH " + LINES_SQL + r"""
+SELECT batch_id, line_no, p_received_at AS received_at, p_consent_sms AS consent_sms,
+  p_consent_call AS consent_call, received_at_invalid, consent_sms_invalid, consent_call_invalid
+FROM lines"""
+
+QUARANTINE_LEAD_DELIVERIES_SQL = "WITH " + LINES_SQL + r"""
+SELECT batch_id, line_no, source, partner_lead_id, landed_at, rules[1] AS reason,
+  CAST(len(rules) AS INTEGER) AS rule_count
+FROM lines WHERE len(rules) > 0"""
+
+CONSTRAINT_VIOLATIONS_SQL = "WITH " + LINES_SQL + r"""
+SELECT DISTINCT table_name, record_key, rule FROM (
+  SELECT 'leads' AS table_name, lead_id AS record_key, unnest(""" + _LEAD_RULES + r""") AS rule FROM leads
+  UNION ALL
+  SELECT 'lead_deliveries', CASE WHEN batch_id IS NOT NULL AND line_no IS NOT NULL
+                                 THEN batch_id || ':' || CAST(line_no AS VARCHAR) END, unnest(rules) FROM lines
+  UNION ALL
+  SELECT 'outreach_attempts', attempt_id, unnest(""" + _ATTEMPT_RULES + r""") FROM outreach_attempts)"""
+
+_LOADED_LEADS_SQL = r"""
+ld AS (SELECT DISTINCT * FROM leads),
+lr AS (SELECT ld.*, """ + _LEAD_RULES + r""" AS rules, count(*) OVER (PARTITION BY lead_id) AS variants FROM ld),
+loaded_leads AS (SELECT * EXCLUDE (rules, variants) FROM lr WHERE len(rules) = 0 AND variants = 1)"""
+
+_LOADED_ATTEMPTS_SQL = r"""
+ad AS (SELECT DISTINCT * FROM outreach_attempts),
+ar AS (SELECT ad.*, """ + _ATTEMPT_RULES + r""" AS rules, count(*) OVER (PARTITION BY attempt_id) AS variants,
+         EXISTS (SELECT 1 FROM leads WHERE leads.lead_id = ad.lead_id) AS known FROM ad),
+loaded_attempts AS (SELECT * EXCLUDE (rules, variants, known) FROM ar WHERE len(rules) = 0 AND variants = 1 AND known)"""
+
+LOAD_LEADS_SQL = "WITH " + _LOADED_LEADS_SQL + r"""
+SELECT lead_id, source, received_at, first_name, last_name, phone,
+  '+1' || right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) AS phone_e164,
+  email, consent_sms, consent_call, property_zip, lead_type, status
+FROM loaded_leads"""
+
+LOAD_OUTREACH_ATTEMPTS_SQL = "WITH " + _LOADED_ATTEMPTS_SQL + r"""
+SELECT attempt_id, lead_id, channel, attempted_at, status, agent_id FROM loaded_attempts"""
+
+LOAD_COUNTS_SQL = "WITH " + _LOADED_LEADS_SQL + ", " + _LOADED_ATTEMPTS_SQL + r"""
+SELECT 'leads' AS table_name, CAST((SELECT count(*) FROM leads) AS BIGINT) AS rows_read,
+  CAST((SELECT count(*) FROM loaded_leads) AS BIGINT) AS rows_loaded,
+  CAST((SELECT count(DISTINCT lead_id) FROM leads) AS BIGINT) AS distinct_keys
+UNION ALL
+SELECT 'outreach_attempts', CAST((SELECT count(*) FROM outreach_attempts) AS BIGINT),
+  CAST((SELECT count(*) FROM loaded_attempts) AS BIGINT),
+  CAST((SELECT count(DISTINCT attempt_id) FROM outreach_attempts) AS BIGINT)"""
+
+_FIELDS_SQL = ", ".join(DELIVERED_FIELDS)
+
+SCHEMA_DRIFT_PROFILE_SQL = "WITH " + LINES_SQL + r""",
+u AS (
+  SELECT src AS source, field, value, CASE field WHEN 'received_at' THEN ri WHEN 'consent_sms' THEN si
+      WHEN 'consent_call' THEN ci ELSE false END AS bad
+  FROM (SELECT source AS src, received_at_invalid AS ri, consent_sms_invalid AS si,
+          consent_call_invalid AS ci, """ + _FIELDS_SQL + r""" FROM lines)
+  UNPIVOT INCLUDE NULLS (value FOR field IN (""" + _FIELDS_SQL + r""")))
+SELECT source, field, CAST(count(*) AS BIGINT) AS lines,
+  CAST(count_if(value IS NULL OR trim(value) = '') AS BIGINT) AS missing,
+  count_if(value IS NULL OR trim(value) = '') / count(*) AS missing_rate,
+  CAST(count_if(bad) AS BIGINT) AS unparseable
+FROM u GROUP BY source, field"""
+
+_RUN_CLOCK = "(SELECT max(landed_at) FROM lead_deliveries)"
+
+STAMP_PROVENANCE_SQL = "WITH " + LINES_SQL + r"""
+SELECT batch_id, line_no, lead_id, source, p_received_at AS received_at, landed_at,
+  """ + _RUN_CLOCK + r""" AS ingested_at,
+  CAST(round(date_diff('microsecond', p_received_at, landed_at) / 60000000.0) AS BIGINT) AS delivery_delay_minutes,
+  CASE WHEN p_received_at IS NOT NULL THEN
+    CAST(round(date_diff('microsecond', landed_at, """ + _RUN_CLOCK + r""") / 60000000.0) AS BIGINT) END
+    AS processing_delay_minutes
+FROM lines"""
+
+PARTNER_DELIVERY_DELAY_SQL = "WITH p AS (" + STAMP_PROVENANCE_SQL + r""")
+SELECT source, CAST(count(*) AS BIGINT) AS lines, CAST(median(delivery_delay_minutes) AS DOUBLE) AS median_delay_minutes,
+  max(delivery_delay_minutes) AS max_delay_minutes,
+  count_if(delivery_delay_minutes > 60) / count(*) AS over_60_share
+FROM p WHERE delivery_delay_minutes IS NOT NULL GROUP BY source"""
+
+QUARANTINE_DEPTH_SQL = "WITH q AS (" + QUARANTINE_LEAD_DELIVERIES_SQL + r""")
+SELECT source, reason, CAST(count(*) AS BIGINT) AS lines, min(landed_at) AS oldest_landed_at,
+  CAST(round(date_diff('microsecond', min(landed_at), """ + _RUN_CLOCK + r""") / 3600000000.0) AS BIGINT) AS age_hours
+FROM q GROUP BY source, reason"""
+
+INGEST_LEAD_DELIVERIES_SQL = "WITH " + LINES_SQL + r""",
+valid AS (SELECT * FROM lines WHERE len(rules) = 0),
+kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, partner_lead_id
+                                   ORDER BY landed_at, batch_id, line_no) AS rn FROM valid) WHERE rn = 1),
+won AS (SELECT * FROM (SELECT * EXCLUDE (rn), row_number() OVER (PARTITION BY lead_id
+                                   ORDER BY landed_at, batch_id, line_no) AS rn FROM kept) WHERE rn = 1)
+SELECT lead_id, source, p_received_at AS received_at, first_name, last_name, phone,
+  '+1' || right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) AS phone_e164, email,
+  p_consent_sms AS consent_sms, p_consent_call AS consent_call, property_zip, lead_type, status,
+  partner_lead_id, batch_id, landed_at
+FROM won"""

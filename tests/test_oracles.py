@@ -67,6 +67,18 @@ CASES = {
     "dedupe_deliveries": ingest.DEDUPE_DELIVERIES_SQL,
     "manifest_check": ingest.MANIFEST_CHECK_SQL,
     "status_writeback": controls.STATUS_WRITEBACK_SQL,
+    "coerce_lead_fields": ingest.COERCE_LEAD_FIELDS_SQL,
+    "quarantine_lead_deliveries": ingest.QUARANTINE_LEAD_DELIVERIES_SQL,
+    "constraint_violations": ingest.CONSTRAINT_VIOLATIONS_SQL,
+    "load_leads": ingest.LOAD_LEADS_SQL,
+    "load_outreach_attempts": ingest.LOAD_OUTREACH_ATTEMPTS_SQL,
+    "load_counts": ingest.LOAD_COUNTS_SQL,
+    "schema_drift_profile": ingest.SCHEMA_DRIFT_PROFILE_SQL,
+    "stamp_provenance": ingest.STAMP_PROVENANCE_SQL,
+    "partner_delivery_delay": ingest.PARTNER_DELIVERY_DELAY_SQL,
+    "quarantine_depth": ingest.QUARANTINE_DEPTH_SQL,
+    "ingest_lead_deliveries": ingest.INGEST_LEAD_DELIVERIES_SQL,
+    "filtered_kpi_summary": metrics.KPI_SUMMARY_SQL,
 }
 
 
