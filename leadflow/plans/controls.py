@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from leadflow.functions.contacts import lead_timezone
 from leadflow.functions.time import to_zone
 from leadflow.operators.detail import attempt_detail
+from leadflow.plans.ingest import _ATTEMPT_RULES, _LEAD_RULES
 from leadflow.plans.ingest import CRM_STATUS_LATEST_SQL as _LATEST
 from leadflow.plans.ingest import crm_status_latest, split_attempts, split_leads
+from leadflow.plans.ledger_sql import ATTEMPT_DETAIL_SQL as _DETAIL
 from leadflow.plans.ledger_sql import LEAD_LEDGER_SQL as _LEDGER
 from leadflow.plans.ledger import build_ledger
 from leadflow.policy import DEFAULT_POLICY, Policy
@@ -182,3 +184,45 @@ SELECT lead_id, coalesce(latest.crm_status, ledger.crm_status_today) AS previous
   lifecycle_status_should_be AS new_status
 FROM ledger LEFT JOIN latest USING (lead_id)
 WHERE lifecycle_status_should_be IS DISTINCT FROM coalesce(latest.crm_status, ledger.crm_status_today)""")
+
+RESCHEDULE_LOCAL_SQL = ("WITH ledger AS (" + _LEDGER + r"""),
+z AS (
+  SELECT lead_id, next_action_due_at,
+    CASE WHEN property_zip = '85032' THEN 'America/Phoenix' WHEN property_zip = '89108' THEN 'America/Los_Angeles'
+         WHEN property_zip IN ('28269', '30318', '32801', '43215') THEN 'America/New_York'
+         ELSE 'America/Chicago' END AS tz
+  FROM ledger WHERE next_action_due_at IS NOT NULL),
+loc AS (SELECT *, timezone(tz, timezone('America/Chicago', next_action_due_at)) AS local_due_at FROM z),
+m AS (
+  SELECT *, CASE WHEN hour(local_due_at) < 8 THEN date_trunc('day', local_due_at) + INTERVAL 8 HOUR
+                 WHEN hour(local_due_at) >= 21 THEN date_trunc('day', local_due_at) + INTERVAL 32 HOUR
+                 ELSE local_due_at END AS moved_local
+  FROM loc)
+SELECT lead_id, next_action_due_at, local_due_at,
+  timezone('America/Chicago', timezone(tz, moved_local)) AS rescheduled_due_at,
+  moved_local <> local_due_at AS moved
+FROM m""")
+
+PUBLISH_DASHBOARD_TABLES_SQL = ("SELECT 'lead_lifecycle_ledger' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ("
+                                + _LEDGER + ") UNION ALL SELECT 'attempt_detail', CAST(count(*) AS BIGINT) FROM ("
+                                + _DETAIL + ")")
+
+# The refresh's stage counts stated in DuckDB SQL: the loaded tables feed the
+# ledger, the attempt detail and the write-back.
+DAILY_REFRESH_SQL = (r"""
+WITH ld AS (SELECT DISTINCT * FROM leads),
+lr AS (SELECT ld.*, """ + _LEAD_RULES + r""" AS rules, count(*) OVER (PARTITION BY lead_id) AS variants FROM ld),
+loaded_leads AS (SELECT * EXCLUDE (rules, variants) FROM lr WHERE len(rules) = 0 AND variants = 1),
+ad AS (SELECT DISTINCT * FROM outreach_attempts),
+ar AS (SELECT ad.*, """ + _ATTEMPT_RULES + r""" AS rules, count(*) OVER (PARTITION BY attempt_id) AS variants,
+         EXISTS (SELECT 1 FROM loaded_leads k WHERE k.lead_id = ad.lead_id) AS known FROM ad),
+loaded_attempts AS (SELECT * EXCLUDE (rules, variants, known) FROM ar WHERE len(rules) = 0 AND variants = 1 AND known),
+changes AS (
+  WITH leads AS (SELECT * FROM loaded_leads), outreach_attempts AS (SELECT * FROM loaded_attempts)
+  SELECT * FROM (""" + STATUS_WRITEBACK_SQL + r"""))
+SELECT 'leads_loaded' AS stage, CAST((SELECT count(*) FROM loaded_leads) AS BIGINT) AS rows
+UNION ALL SELECT 'attempts_loaded', (SELECT count(*) FROM loaded_attempts)
+UNION ALL SELECT 'attempts_held', (SELECT count(*) FROM ad) - (SELECT count(*) FROM loaded_attempts)
+UNION ALL SELECT 'ledger_rows', (SELECT count(*) FROM loaded_leads)
+UNION ALL SELECT 'attempt_detail_rows', (SELECT count(*) FROM loaded_attempts)
+UNION ALL SELECT 'status_changes', (SELECT count(*) FROM changes)""")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from leadflow.functions import classify as C
 from leadflow.operators.ordering import rank_rows
+from leadflow.plans.ledger_sql import ATTEMPT_DETAIL_SQL, LEAD_LEDGER_SQL
 from leadflow.plans.metrics import _over_ledger
 
 OVERDUE = ("Overdue", "Overdue 1h+", "Overdue 24h+")
@@ -330,3 +331,10 @@ SELECT source, CAST(count(*) AS BIGINT) AS leads, CAST(count_if(flag_late_first_
   CAST(count_if(first_touch_bucket = '5. Over 4 hrs') AS BIGINT) AS bucket_5,
   CAST(count_if(first_touch_bucket = '6. No touch') AS BIGINT) AS bucket_6
 FROM ledger GROUP BY source""")
+
+# The default lookup (the lead with the most attempts, ties by id) as DuckDB SQL.
+LEAD_LOOKUP_SQL = ("WITH ledger AS (" + LEAD_LEDGER_SQL + "), d AS (" + ATTEMPT_DETAIL_SQL + r"""),
+pick AS (SELECT lead_id FROM ledger ORDER BY attempts DESC, lead_id LIMIT 1)
+SELECT lead_id, primary_outcome, what_happened, next_expected_action, next_action_status,
+  attempt_number, attempt_id, channel, status, attempted_at, what_it_meant
+FROM ledger JOIN pick USING (lead_id) LEFT JOIN d USING (lead_id)""")

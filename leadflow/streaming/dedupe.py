@@ -59,3 +59,11 @@ def event_dedupe_result(spark: SparkSession, root: str) -> DataFrame:
         .alias("lead_id"),
         F.when(kind == "attempt", F.col("attempt.attempt_id")).alias("attempt_id"),
         F.coalesce(F.col("copies"), F.lit(1)).cast("bigint").alias("copies"))
+
+
+STREAM_EVENT_DEDUPE_SQL = r"""
+SELECT event_id, first(kind) AS kind, first(event_time) AS event_time, min(arrived_at) AS first_arrived_at,
+  first(CASE WHEN kind = 'lead' THEN lead.lead_id WHEN kind = 'attempt' THEN attempt.lead_id END) AS lead_id,
+  first(CASE WHEN kind = 'attempt' THEN attempt.attempt_id END) AS attempt_id,
+  CAST(count(*) AS BIGINT) AS copies
+FROM lead_events GROUP BY event_id"""

@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leadflow.functions.contacts import normalize_phone
 from leadflow.plans.ledger import LEDGER_COLUMNS, classify, lead_facts
+from leadflow.plans.ledger_sql import LEAD_LEDGER_SQL
 from leadflow.policy import DEFAULT_POLICY, Policy
 from leadflow.streaming.dedupe import DEDUPED
-from leadflow.streaming.events import attempt_payloads, lead_payloads
+from leadflow.streaming.events import PAYLOADS_SQL, attempt_payloads, lead_payloads
 from leadflow import schemas
 
 STORE = "event_store"
@@ -86,3 +87,7 @@ def current_ledger(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLI
     store = spark.read.parquet(f"{root}/{STORE}")
     clock = attempt_payloads(store).agg(F.max("attempted_at")).scalar()
     return classify(latest, clock, policy).select(*LEDGER_COLUMNS)
+
+
+# The stream's final table stated as the batch ledger over the payloads (DuckDB).
+STREAM_LEDGER_SQL = "WITH " + PAYLOADS_SQL + " SELECT * FROM (" + LEAD_LEDGER_SQL + ")"

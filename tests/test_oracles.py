@@ -6,7 +6,8 @@ import pytest
 
 from leadflow import queries as q
 from leadflow.operators import people
-from leadflow.plans import controls, diagnostics, ingest, ledger, ledger_sql, metrics, reports
+from leadflow.plans import controls, diagnostics, ingest, ledger, ledger_sql, metrics, reports, whatif
+from leadflow.streaming import alerts, dedupe, ledger_stream
 from tests.helpers import assert_same, duck
 
 CASES = {
@@ -79,6 +80,14 @@ CASES = {
     "quarantine_depth": ingest.QUARANTINE_DEPTH_SQL,
     "ingest_lead_deliveries": ingest.INGEST_LEAD_DELIVERIES_SQL,
     "filtered_kpi_summary": metrics.KPI_SUMMARY_SQL,
+    "daily_refresh": controls.DAILY_REFRESH_SQL,
+    "stream_event_dedupe": dedupe.STREAM_EVENT_DEDUPE_SQL,
+    "stream_ledger": ledger_stream.STREAM_LEDGER_SQL,
+    "stream_deadline_alerts": alerts.STREAM_DEADLINE_ALERTS_SQL,
+    "reschedule_local": controls.RESCHEDULE_LOCAL_SQL,
+    "publish_dashboard_tables": controls.PUBLISH_DASHBOARD_TABLES_SQL,
+    "lead_lookup": reports.LEAD_LOOKUP_SQL,
+    "policy_sensitivity": whatif.POLICY_SENSITIVITY_SQL,
 }
 
 
