@@ -406,9 +406,5 @@ def stream_ledger(spark, d):
 
 
 def stream_deadline_alerts(spark, d):
-    from pyspark.sql import functions as F
-    from leadflow.streaming import alerts, dedupe, events
-    root = _streams(spark, d)
-    store = dedupe.deduped_events(spark, root)
-    clock = events.wall_time(store.agg(F.max("event_time")).scalar())
-    return alerts.deadline_alerts(events.lead_payloads(store), events.attempt_payloads(store), clock)
+    from leadflow.streaming import ledger_stream
+    return ledger_stream.current_alerts(spark, _streams(spark, d))

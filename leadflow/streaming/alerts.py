@@ -21,8 +21,11 @@ from leadflow.policy import DEFAULT_POLICY, Policy
 from leadflow.streaming.events import PAYLOADS_SQL
 
 
-def deadline_alerts(leads: DataFrame, attempts: DataFrame, clock: Column,
+def deadline_states(leads: DataFrame, attempts: DataFrame,
                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every state of every lead that has a deadline: lead_id, k (attempts so
+    far), due_at, expected_action and next_at (the following attempt, NULL
+    for the last state). Independent of the clock."""
     col = F.col
     lead_side = leads.select("lead_id", "received_at", "consent_sms")
     a = distinct_attempts(attempts).join(lead_side.select("lead_id"), "lead_id", "left_semi")
@@ -56,17 +59,26 @@ def deadline_alerts(leads: DataFrame, attempts: DataFrame, clock: Column,
                                                 "call2_due_minutes"]})
     f = F.lit(False)
     action = C.next_expected_action(col("primary_outcome"), col("texts"), col("consent_sms"), f, f, f)
-    s = s.select("lead_id", "k", "next_at", due.alias("due_at"), action.alias("expected_action"))
-    missed = (col("due_at").isNotNull()
-              & F.when(col("next_at").isNotNull(), col("next_at") > col("due_at"))
-              .otherwise(clock > col("due_at")))
+    return (s.select("lead_id", "k", "next_at", due.alias("due_at"), action.alias("expected_action"))
+            .where(col("due_at").isNotNull()))
+
+
+def missed_deadlines(states: DataFrame, clock: Column) -> DataFrame:
+    """The states whose deadline was missed: the next attempt came strictly
+    later, or, for the last state, the clock has passed the deadline."""
+    col = F.col
+    missed = F.when(col("next_at").isNotNull(), col("next_at") > col("due_at")).otherwise(clock > col("due_at"))
     end = F.coalesce(col("next_at"), clock)
-    return s.where(F.coalesce(missed, F.lit(False))).select(
+    return states.where(F.coalesce(missed, F.lit(False))).select(
         "lead_id", col("k").cast("int").alias("attempts_before"), "due_at", "expected_action",
         col("next_at").alias("resolved_at"),
         rounded(minutes_between(col("due_at"), end), "bigint").alias("waiting_minutes"))
 
 
+def deadline_alerts(leads: DataFrame, attempts: DataFrame, clock: Column,
+                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return missed_deadlines(deadline_states(leads, attempts, policy), clock)
+
 # Every missed deadline over the deduplicated events, as DuckDB SQL.
 STREAM_DEADLINE_ALERTS_SQL = "WITH " + PAYLOADS_SQL + r""",
 clock AS (SELECT timezone('America/Chicago', max(event_time)) AS now FROM lead_events),

@@ -9,7 +9,7 @@ The deduplicated event table is read as a stream. Each micro-batch:
    changes the duplicate and repeat flags of that person's earlier leads;
 3. recomputes the clock-independent facts of exactly those leads from the
    store and writes them as a new version (a merge-on-read upsert by
-   lead_id).
+   lead_id), and likewise the deadline states of those leads for alerts.
 
 Attempts whose lead has not arrived stay in the store and count once it
 does. Reading the ledger takes each lead's latest version and applies the
@@ -26,11 +26,13 @@ from leadflow.plans.ledger import LEDGER_COLUMNS, classify, lead_facts
 from leadflow.plans.ledger_sql import LEAD_LEDGER_SQL
 from leadflow.policy import DEFAULT_POLICY, Policy
 from leadflow.streaming.dedupe import DEDUPED
-from leadflow.streaming.events import PAYLOADS_SQL, attempt_payloads, lead_payloads
+from leadflow.streaming.alerts import deadline_states, missed_deadlines
+from leadflow.streaming.events import PAYLOADS_SQL, attempt_payloads, lead_payloads, wall_time
 from leadflow import schemas
 
 STORE = "event_store"
 FACTS = "lead_facts"
+DEADLINES = "deadline_states"
 
 
 def _affected(batch: DataFrame, store: DataFrame) -> DataFrame:
@@ -66,6 +68,11 @@ def start_ledger_stream(spark: SparkSession, root: str, policy: Policy = DEFAULT
         facts = lead_facts(group, attempts, policy).join(affected, "lead_id", "left_semi")
         facts.withColumn("version", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{root}/{FACTS}/batch={batch_id}")
+        touched = lead_payloads(store).join(affected, "lead_id", "left_semi")
+        states = deadline_states(touched, attempt_payloads(store).join(affected, "lead_id", "left_semi"),
+                                 policy)
+        states.withColumn("version", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{root}/{DEADLINES}/batch={batch_id}")
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return (stream.writeStream.option("checkpointLocation", f"{root}/_checkpoints/{FACTS}")
@@ -89,5 +96,18 @@ def current_ledger(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLI
     return classify(latest, clock, policy).select(*LEDGER_COLUMNS)
 
 
+def current_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Missed deadlines from each lead's latest deadline states, against the
+    clock: the latest event time seen (heartbeats included) as log wall time.
+    Reading applies the clock, so a deadline that passes with no event still
+    alerts, and a later attempt resolves it."""
+    states = spark.read.parquet(f"{root}/{DEADLINES}")
+    latest = states.groupBy("lead_id").agg(F.max("version").alias("version"))
+    current = states.join(latest, ["lead_id", "version"], "left_semi")
+    events = spark.read.parquet(f"{root}/{STORE}")
+    clock = wall_time(events.agg(F.max("event_time")).scalar())
+    return missed_deadlines(current, clock)
+
+
 # The stream's final table stated as the batch ledger over the payloads (DuckDB).
 STREAM_LEDGER_SQL = "WITH " + PAYLOADS_SQL + " SELECT * FROM (" + LEAD_LEDGER_SQL + ")"

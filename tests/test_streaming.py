@@ -61,6 +61,18 @@ def test_dedupe_emits_each_event_once(spark, split_events):
         assert (r.copies, r.first_arrived_at) == want[r.event_id]
 
 
+def test_stream_alerts_equal_batch_alerts(spark, split_events):
+    src, folder = split_events
+    root = tempfile.mkdtemp(prefix="leadflow-alerts-")
+    run(spark, folder, root)
+    got = ledger_stream.current_alerts(spark, root).toPandas()
+    dd = src.dropDuplicates(["event_id"])
+    clock = events.wall_time(dd.agg(F.max("event_time")).scalar())
+    want = alerts.deadline_alerts(events.lead_payloads(dd), events.attempt_payloads(dd), clock).toPandas()
+    key = lambda df: df.sort_values(["lead_id", "attempts_before"]).reset_index(drop=True).astype(str)
+    assert len(got) > 0 and key(got).equals(key(want))
+
+
 def test_alerts_follow_deadlines(spark, split_events):
     src, _ = split_events
     dd = src.dropDuplicates(["event_id"])
