@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, functions as F
 from leadflow.functions.attempts import (is_connect, outside_hours, should_have_triggered,
                                          what_it_meant)
 from leadflow.functions.contacts import lead_timezone
-from leadflow.functions.time import minutes_between, rounded, to_zone
+from leadflow.functions.time import minutes_between, rounded
 from leadflow.operators.rollup import distinct_attempts, distinct_leads
 from leadflow.operators.sequence import hour_slice, ordered_within
+from leadflow.operators.zones import shifted_hour, with_zone_offsets
 from leadflow.policy import DEFAULT_POLICY, Policy
 
 DETAIL_COLUMNS = [
@@ -37,8 +38,13 @@ def attempt_detail(leads: DataFrame, attempts: DataFrame, policy: Policy = DEFAU
                    keep_context: bool = False) -> DataFrame:
     col = F.col
     ts, status = col("attempted_at"), col("status")
-    local_hour = F.hour(to_zone(ts, policy.log_timezone, lead_timezone(col("property_zip"), policy)))
-    seq = ordered_within(enriched_attempts(leads, attempts), ["lead_id"], ["attempted_at", "attempt_id"],
+    zone = lead_timezone(col("property_zip"), policy)
+    local_hour = F.lit(None).cast("int")
+    for z in policy.lead_zones():
+        local_hour = F.when(zone == z, shifted_hour("attempted_at", policy.log_timezone, z)).otherwise(local_hour)
+    enriched = with_zone_offsets(enriched_attempts(leads, attempts), "attempted_at",
+                                 [(policy.log_timezone, z) for z in policy.lead_zones()])
+    seq = ordered_within(enriched, ["lead_id"], ["attempted_at", "attempt_id"],
                          hour_slice("attempted_at"), rank="_rank", previous=["attempted_at"],
                          group_min={"_first_connect": F.when(is_connect(status, policy.connect_statuses), ts)})
     df = seq.select(

@@ -9,7 +9,8 @@ Local-hour checks need the lead's time zone, which lives on the lead. To
 avoid joining every attempt to its lead, the aggregate ORs together a
 24-bit mask of the attempt hours for *each* zone a lead can be in (a short,
 fixed list from the policy); the ledger picks the lead's mask after the
-per-lead join.
+per-lead join. Zone offsets come from a small quarter-hour dimension
+(:mod:`leadflow.operators.zones`), not from per-row conversions.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from leadflow.functions.attempts import (NO_ATTEMPT_JOURNEY, JOURNEY_SEPARATOR, hour_bit,
                                          is_connect, is_failed, is_terminal_sms_error,
                                          step_label)
-from leadflow.functions.time import to_zone
+from leadflow.operators.zones import shifted_hour, with_zone_offsets
 from leadflow.policy import DEFAULT_POLICY, Policy
 
 COUNT_COLUMNS = ["attempts", "reachable_attempts", "calls", "texts", "failed_attempts", "agents",
@@ -46,7 +47,9 @@ def attempt_facts(attempts: DataFrame, policy: Policy = DEFAULT_POLICY,
                   log_zones: list[str] | None = None) -> DataFrame:
     """One row per ``lead_id`` of the log (orphans included) with counts, times,
     first agent, the ordered journey and local-hour masks."""
-    a = distinct_attempts(attempts)
+    log_zones = log_zones or [policy.log_timezone]
+    pairs = [(lz, z) for lz in log_zones for z in policy.lead_zones()]
+    a = with_zone_offsets(distinct_attempts(attempts), "attempted_at", pairs)
     ts, status, channel = F.col("attempted_at"), F.col("status"), F.col("channel")
     failed = is_failed(status)
     order = F.struct(ts.alias("t"), F.col("attempt_id").alias("id"))
@@ -68,10 +71,9 @@ def attempt_facts(attempts: DataFrame, policy: Policy = DEFAULT_POLICY,
         F.count_if(is_terminal_sms_error(status)).alias("terminal_sms_errors"),
         F.bit_or(hour_bit(F.hour(ts))).alias("log_hours"),
     ]
-    for log_zone in log_zones or [policy.log_timezone]:
-        for lead_zone in policy.lead_zones():
-            local_hour = F.hour(to_zone(ts, log_zone, lead_zone))
-            aggs.append(F.bit_or(hour_bit(local_hour)).alias(mask_name(log_zone, lead_zone)))
+    for log_zone, lead_zone in pairs:
+        local_hour = shifted_hour("attempted_at", log_zone, lead_zone)
+        aggs.append(F.bit_or(hour_bit(local_hour)).alias(mask_name(log_zone, lead_zone)))
     return a.groupBy("lead_id").agg(*aggs)
 
 

@@ -215,3 +215,18 @@ def test_ordered_within_matches_brute_force(spark, groups):
             want = (k + 1, items[k - 1][1] if k else None,
                     items[k + 1][2] if k + 1 < len(items) else None, cs, cm, gm)
             assert got[r[1]] == want
+
+
+def test_zone_offsets_dimension_equals_per_row(spark):
+    from leadflow.functions.time import to_zone
+    from leadflow.operators import zones
+    base = datetime(2026, 3, 7, 22, 0)
+    # Timestamps across the spring change, at odd minutes and seconds, plus a NULL.
+    stamps = [(base + timedelta(minutes=7 * i, seconds=i % 60),) for i in range(800)] + [(None,)]
+    df = spark.createDataFrame(stamps, "ts timestamp_ntz")
+    pairs = [("America/Chicago", z) for z in ("America/Phoenix", "America/New_York", "Asia/Kolkata")]
+    want = df.select("ts", *[F.hour(to_zone(F.col("ts"), a, b)).alias(b) for a, b in pairs])
+    for bound in (0, None):
+        got = zones.with_zone_offsets(df, "ts", pairs, max_rows=bound).select(
+            "ts", *[zones.shifted_hour("ts", a, b).alias(b) for a, b in pairs])
+        assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
