@@ -38,8 +38,8 @@ def add_minutes(ts: Column, minutes) -> Column:
 def to_zone(ts: Column, from_zone, to_zone) -> Column:
     """Read NTZ wall time ``ts`` in ``from_zone`` and give the wall time in ``to_zone``.
 
-    A repeated autumn hour is read as its later (standard-time) occurrence,
-    like PostgreSQL and DuckDB; Spark alone would pick the earlier one.
+    A repeated autumn hour is read as its later (standard-time) occurrence;
+    ``convert_timezone`` alone would pick the earlier (daylight-time) one.
     """
     src = from_zone if isinstance(from_zone, Column) else F.lit(from_zone)
     dst = to_zone if isinstance(to_zone, Column) else F.lit(to_zone)
