@@ -17,9 +17,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     Read from the session's ``spark.checkpoint.dir`` (or a checkpoint folder
-    already registered on the context). Only when neither is set (a local
-    run or a test) does this make a fresh local folder and register it, so
-    later calls in the same session agree.
+    already registered on the context). Only a local session with neither
+    set (a local run or a test) gets a fresh local folder, registered so
+    later calls in the same session agree; a cluster session must name one.
     """
     sc = spark.sparkContext
     value = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
@@ -30,6 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     value = tempfile.mkdtemp(prefix="leadflow-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", value)
     sc.setCheckpointDir(value)
