@@ -230,3 +230,32 @@ def test_zone_offsets_dimension_equals_per_row(spark):
         got = zones.with_zone_offsets(df, "ts", pairs, max_rows=bound).select(
             "ts", *[zones.shifted_hour("ts", a, b).alias(b) for a, b in pairs])
         assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_publish_swaps_versions_and_keeps_descriptions(spark, small):
+    import tempfile
+    from leadflow.sources import publish as pub
+    root = tempfile.mkdtemp(prefix="leadflow-publish-")
+    ledger, detail = q.lead_ledger(spark, small), q.attempt_detail(spark, small)
+    first = {r.table_name: r.rows for r in controls.publish_dashboard_tables(ledger, detail, root, "a").collect()}
+    second = {r.table_name: r.rows for r in controls.publish_dashboard_tables(ledger, detail, root, "b").collect()}
+    assert first == second == {"lead_lifecycle_ledger": ledger.count(), "attempt_detail": detail.count()}
+    assert pub.read_text(spark, f"{root}/lead_lifecycle_ledger/_CURRENT") == "v=b"
+    current = pub.read_published(spark, f"{root}/lead_lifecycle_ledger")
+    assert current.schema["primary_outcome"].metadata["comment"].startswith("Exclusive outcome")
+
+
+def test_daily_refresh_rerun_writes_nothing_new(spark, small):
+    import tempfile
+    from datetime import date
+    root = tempfile.mkdtemp(prefix="leadflow-refresh-")
+    args = (q._leads(spark, small), q._attempts(spark, small), q.read_table(spark, small, "crm_status_updates"))
+    paths = [q.table_path(small, n) for n in ("leads", "outreach_attempts", "crm_status_updates")]
+    first = controls.daily_refresh(spark, *args, root, date(2026, 6, 1), paths).collect()
+    files = sorted(os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs)
+    again = controls.daily_refresh(spark, *args, root, date(2026, 6, 1), paths).collect()
+    assert first == again
+    assert sorted(os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs) == files
+    stages = {r.stage: r.rows for r in first}
+    assert stages["ledger_rows"] == stages["leads_loaded"]
+    assert stages["attempt_detail_rows"] == stages["attempts_loaded"]
