@@ -60,7 +60,9 @@ def ordered_within(df: DataFrame, group: list[str], order: list[str], slice_of:
     aggs += [F.sum(f"_rs_{n}").alias(f"_srs_{n}") for n in rs]
     aggs += [F.min(f"_rm_{n}").alias(f"_srm_{n}") for n in rm]
     aggs += [F.min(f"_gm_{n}").alias(f"_sgm_{n}") for n in gm]
-    summary = base.groupBy(*group, "_s").agg(*aggs)
+    # Summaries come from the windowed rows, already partitioned by (group,
+    # slice): no second pass over the input and no extra exchange.
+    summary = local.groupBy(*group, "_s").agg(*aggs)
     ws = Window.partitionBy(*group).orderBy(col("_s").asc_nulls_first())
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group)
