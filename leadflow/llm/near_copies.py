@@ -10,8 +10,8 @@ the lists of nodes behind its single first shingles. The boundary between
 both is where the rows of the join are fewest.
 
 Links are checked exactly. As only groups are asked for, nodes are first
-compared with one representative of their lists; nodes that this has grouped
-are not compared again, all others are.
+compared with representatives of their lists, in turns; nodes that this has
+grouped are not compared again, all others are.
 
 Shingles travel as packed arrays, dealt by hash to groups of bounded size,
 so a shingle in a third of all texts adds no more to one task than any other.
@@ -181,15 +181,21 @@ def heavy_from(sets: DataFrame) -> int:
 
 
 def meeting_points(sets: DataFrame, boundary: int) -> DataFrame:
-    """Lists (``point``) in which similar sets meet, with ``node``, ``n`` and ``shared_n``."""
-    row = ("node", "n", F.size("shared").alias("shared_n"))
+    """Lists (``point``) in which similar sets meet, with ``node``, ``n`` and ``most``.
+
+    ``most`` bounds what a set can share with another if they first meet
+    here: its shared shingles from this one on.
+    """
     light = F.size("first") < boundary
     pairs = F.flatten(F.transform("first", lambda x, i: F.transform(
-        F.slice("first", i + 2, F.size("first")), lambda y: F.xxhash64(F.least(x, y), F.greatest(x, y)))))
+        F.slice("first", i + 2, F.size("first")), lambda y: F.struct(i.alias("at"), F.xxhash64(F.least(x, y), F.greatest(x, y)).alias("point")))))
     # Of two similar sets' first shingles at least two are equal, so the last one of each can be left out.
-    singles = sets.select(*row, (~light).alias("heavy"), F.explode(F.slice("first", 1, F.greatest(F.size("first") - 1, F.lit(1)))).alias("point"))
+    first = F.slice("first", 1, F.greatest(F.size("first") - 1, F.lit(1)))
+    singles = sets.select("node", "n", "shared", (~light).alias("heavy"), F.posexplode(first).alias("at", "point"))
+    most = (F.size("shared") - F.col("at")).alias("most")
+    singles = singles.select("node", "n", most, "heavy", "point")
     scanned = singles.groupBy("point").agg(F.max("heavy").alias("scan"), F.count(F.lit(1)).alias("n")).where(F.col("scan") & (F.col("n") > 1))
-    return (sets.where(light).select(*row, F.explode(pairs).alias("point"))
+    return (sets.where(light).select("node", "n", "shared", F.inline(pairs)).select("node", "n", most, "point")
             .unionByName(singles.join(scanned.select("point"), "point", "left_semi").drop("heavy")))
 
 
@@ -204,24 +210,36 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def node_links(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (a, b) that connect all similar sets, directly or through others."""
-    def can_link(n: Column, m: Column, shared: Column) -> Column:
-        """Whether sets of ``n`` and ``m`` shingles are similar if all ``shared`` ones are in both."""
-        return (100 + percent) * shared >= percent * (n + m)
+    def can_link(n: Column, m: Column, most: Column) -> Column:
+        """Whether sets of ``n`` and ``m`` shingles can be similar if they share at most ``most``."""
+        return (100 + percent) * most >= percent * (n + m)
 
     points = stored(meeting_points(sets, heavy_from(sets)), "points")
-    # One representative for each node: the smallest name it meets.
-    least = points.groupBy("point").agg(F.min("node").alias("b"))
-    stars = points.join(least, "point").groupBy(F.col("node").alias("a")).agg(F.min("b").alias("b")).where("a != b")
-    links = stored(_linked(stars, sets, percent), "links")
-    groups = stored(connected_components(links), "link-groups")
-    rest = points.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = (rest.groupBy("point").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("n").alias("least_n"))
-             .where("lo != hi").select("point", "least_n"))
-    # A node whose shared shingles cannot even match the smallest set of the list drops out of it.
-    rest = stored(rest.join(mixed, "point").where(can_link(F.col("n"), F.col("least_n"), F.least("shared_n", "least_n"))), "unlinked")
-    a, b = (rest.select("point", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "shared_n", "component"))) for s in "ab")
+    links = groups = None
+    turn = 0
+    while True:
+        # Lists whose nodes are all in one group are done with; so are nodes that no set in their list can match.
+        rest = points.withColumn("component", F.col("node")) if groups is None else (
+            points.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+        order = F.struct(F.xxhash64(F.lit(turn), "node").alias("turn"), F.col("node").alias("b"), F.col("component").alias("other"))
+        lists = (rest.groupBy("point").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                                           F.min("n").alias("least_n"), F.min(order).alias("one"))
+                 .where("lo != hi").select("point", "least_n", "one"))
+        rest = stored(rest.join(lists, "point").where(can_link(F.col("n"), F.col("least_n"), F.least("most", "least_n"))), "unlinked")
+        # Each node meets one representative of its lists that is not in its group.
+        met = (rest.where(F.col("one.other") != F.col("component")).groupBy(F.col("node").alias("a"))
+               .agg(F.min("one").alias("one")).select("a", F.col("one.b").alias("b")))
+        new = stored(_linked(met, sets, percent), "links")
+        found, active = new.count(), rest.select("node").distinct().count()
+        links = new if links is None else links.unionByName(new)
+        # Once representatives seldom match, the pairs that are left are compared one by one.
+        if 20 * found <= active:
+            break
+        groups = stored(connected_components(links), "link-groups")
+        turn += 1
+    a, b = (rest.select("point", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "most", "component"))) for s in "ab")
     left = a.join(b, (a.point == b.point) & (F.col("component_a") < F.col("component_b"))
-                  & can_link(F.col("n_a"), F.col("n_b"), F.least("shared_n_a", "shared_n_b")))
+                  & can_link(F.col("n_a"), F.col("n_b"), F.least("most_a", "most_b")))
     pairs = left.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     return links.unionByName(_linked(pairs, sets, percent))
 
