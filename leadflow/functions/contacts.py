@@ -7,15 +7,15 @@ from pyspark.sql import Column, functions as F
 from leadflow.policy import DEFAULT_POLICY, Policy
 
 # A valid North American number: ten digits, area code and exchange starting 2-9.
-NANP_PATTERN = r"^[2-9][0-9]{2}[2-9][0-9]{6}$"
+NANP_PATTERN = r"^[2-9][0-9]{2}[2-9][0-9]{6}\z"
 
 # Phone layouts as partners write them, matched on the whole text.
 PHONE_FORMATS = (
-    ("digits only", r"^[0-9]{10}$"),
-    ("E.164", r"^\+1[0-9]{10}$"),
-    ("dashed", r"^[0-9]{3}-[0-9]{3}-[0-9]{4}$"),
-    ("dotted", r"^[0-9]{3}\.[0-9]{3}\.[0-9]{4}$"),
-    ("parenthesized", r"^\([0-9]{3}\) [0-9]{3}-[0-9]{4}$"),
+    ("digits only", r"^[0-9]{10}\z"),
+    ("E.164", r"^\+1[0-9]{10}\z"),
+    ("dashed", r"^[0-9]{3}-[0-9]{3}-[0-9]{4}\z"),
+    ("dotted", r"^[0-9]{3}\.[0-9]{3}\.[0-9]{4}\z"),
+    ("parenthesized", r"^\([0-9]{3}\) [0-9]{3}-[0-9]{4}\z"),
 )
 
 
@@ -55,9 +55,15 @@ def phone_format(phone: Column) -> Column:
 
 
 def lead_number(lead_id: Column) -> Column:
-    """The number of an ``L-<digits>`` id as a long, else NULL."""
-    return F.when(lead_id.rlike(r"^L-[0-9]+$"),
-                  F.substring(lead_id, 3, 1_000_000).try_cast("decimal(38,0)"))
+    """The number of an ``L-<digits>`` id, of any length, as a struct that sorts like it, else NULL.
+
+    ``low`` holds the last 15 digits, ``high`` those before them.
+    """
+    digits = F.regexp_replace(F.substr(lead_id, F.lit(3)), "^0+", "")
+    high = F.substring(digits, F.lit(1), F.greatest(F.length(digits) - 15, F.lit(0)))
+    low = F.coalesce(F.right(digits, F.lit(15)).try_cast("bigint"), F.lit(0))
+    return F.when(lead_id.rlike(r"^L-[0-9]+\z"),
+                  F.struct(F.length(high).alias("places"), high.alias("high"), low.alias("low")))
 
 
 def clean_email(email: Column) -> Column:

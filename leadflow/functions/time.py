@@ -35,16 +35,18 @@ def add_minutes(ts: Column, minutes) -> Column:
     return F.timestamp_add("MINUTE", minutes if isinstance(minutes, Column) else F.lit(minutes), ts)
 
 
-def to_zone(ts: Column, from_zone, to_zone) -> Column:
-    """Read NTZ wall time ``ts`` in ``from_zone`` and give the wall time in ``to_zone``.
+def instant(ts: Column, from_zone) -> Column:
+    """The UTC wall time of NTZ wall time ``ts`` in ``from_zone``.
 
     A repeated autumn hour is read as its later (standard-time) occurrence;
     ``convert_timezone`` alone would pick the earlier (daylight-time) one.
     """
     src = from_zone if isinstance(from_zone, Column) else F.lit(from_zone)
+    utc, one_hour = F.lit("UTC"), F.make_dt_interval(F.lit(0), F.lit(1))
+    return F.greatest(F.convert_timezone(src, utc, ts), F.convert_timezone(src, utc, ts + one_hour) - one_hour)
+
+
+def to_zone(ts: Column, from_zone, to_zone) -> Column:
+    """Read NTZ wall time ``ts`` in ``from_zone`` and give the wall time in ``to_zone``."""
     dst = to_zone if isinstance(to_zone, Column) else F.lit(to_zone)
-    utc = F.lit("UTC")
-    one_hour = F.make_dt_interval(F.lit(0), F.lit(1))
-    instant = F.greatest(F.convert_timezone(src, utc, ts),
-                         F.convert_timezone(src, utc, ts + one_hour) - one_hour)
-    return F.convert_timezone(utc, dst, instant)
+    return F.convert_timezone(F.lit("UTC"), dst, instant(ts, from_zone))

@@ -20,7 +20,7 @@ DEFAULT_BUCKET = 1 << 16
 def _numbered(df: DataFrame, bucket_size: int) -> DataFrame:
     n = lead_number(F.col("lead_id"))
     return (df.withColumn("_n", n).where(F.col("_n").isNotNull())
-            .withColumn("_b", F.floor(F.col("_n") / F.lit(bucket_size)).cast("bigint")))
+            .withColumn("_b", F.struct("_n.places", "_n.high", F.floor(F.col("_n.low") / bucket_size).alias("low"))))
 
 
 def id_runs(df: DataFrame, flag: str, min_leads: int = 3,

@@ -1,11 +1,7 @@
-"""Connected components of leads linked by a shared identity value.
-
-Leads and identity values (valid phones, cleaned emails) form a bipartite
-graph. Each round, every value takes the smallest label among its leads and
-every lead the smallest label among its values (two partially aggregated
-``groupBy``s and joins), until no label changes. Rounds grow with the graph
-diameter, not its size; each round's labels are checkpointed so lineage
-stays short and a lost executor recomputes one round at most.
+"""Groups of leads linked by a shared identity value.
+
+Leads and identity values (valid phones, cleaned emails) form a two-sided
+graph, whose connected components are the people.
 """
 
 from __future__ import annotations
@@ -13,10 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from leadflow.functions.contacts import clean_email, valid_phone
+from leadflow.operators.components import connected_components
 from leadflow.operators.people import leads_with_person
-from leadflow.session import shared_dir
-
-SAFETY_ROUNDS = 10_000
 
 
 def identity_edges(leads: DataFrame) -> DataFrame:
@@ -29,23 +23,11 @@ def identity_edges(leads: DataFrame) -> DataFrame:
 
 
 def identity_clusters(leads: DataFrame) -> DataFrame:
-    spark = leads.sparkSession
-    shared_dir(spark)
+    """Per lead the smallest lead id of its group and the group's size."""
     ids = leads.select("lead_id").where(F.col("lead_id").isNotNull()).distinct()
-    edges = identity_edges(leads).checkpoint(eager=True)
-    labels = ids.select("lead_id", F.col("lead_id").alias("label")).checkpoint(eager=True)
-    for _ in range(SAFETY_ROUNDS):
-        key_label = edges.join(labels, "lead_id").groupBy("key").agg(F.min("label").alias("kl"))
-        via_keys = edges.join(key_label, "key").groupBy("lead_id").agg(F.min("kl").alias("nl"))
-        new = (labels.join(via_keys, "lead_id", "left")
-               .select("lead_id", F.least("label", F.coalesce("nl", "label")).alias("label"))
-               .checkpoint(eager=True))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "lead_id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity clustering did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("lead_id", F.col("label").alias("cluster_id"), "cluster_size")
+    edges = identity_edges(leads).select(F.concat(F.lit("lead:"), "lead_id").alias("a"), F.concat(F.lit("value:"), "key").alias("b"))
+    groups = connected_components(edges).where(F.col("node").startswith("lead:"))
+    labels = ids.join(groups.select(F.substr("node", F.lit(6)).alias("lead_id"), "component"), "lead_id", "left").withColumn(
+        "component", F.coalesce("component", F.concat(F.lit("lead:"), "lead_id")))
+    sizes = labels.groupBy("component").agg(F.min("lead_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select("lead_id", "cluster_id", "cluster_size")

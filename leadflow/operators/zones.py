@@ -1,31 +1,14 @@
-"""Local wall-clock hours of log timestamps in other time zones, computed on
-a small time dimension instead of per row.
-
-A zone's offset from the log clock only changes on quarter-hour boundaries
-(every real offset and every transition time is a multiple of 15 minutes),
-so the offset of a timestamp equals the offset of its quarter-hour. The
-distinct quarter-hours of the log form a dimension whose size grows with the
-time span, not with the row count (13 weeks are under 9,000 rows). Its size
-is counted first; within the bound it is converted once per row of the
-dimension and broadcast, beyond it every row is converted directly.
+"""Local wall-clock hours of log timestamps in other time zones.
+
+A timestamp is read as an instant once, however many zones it is needed in,
+and each zone's offset follows from that instant.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from leadflow.functions.time import to_zone
-
-MAX_DIMENSION_ROWS = 500_000
-QUARTER_MICROS = 15 * 60 * 1_000_000
-EPOCH = "1970-01-01 00:00:00"
-
-
-def quarter_hour(ts: Column) -> Column:
-    """``ts`` truncated to its quarter-hour, in pure wall-clock arithmetic."""
-    epoch = F.lit(EPOCH).cast("timestamp_ntz")
-    offset = F.pmod(F.timestamp_diff("MICROSECOND", epoch, ts), F.lit(QUARTER_MICROS))
-    return F.timestamp_add("MICROSECOND", -offset, ts)
+from leadflow.functions.time import instant
 
 
 def offset_name(from_zone: str, to_zone_name: str) -> str:
@@ -33,23 +16,15 @@ def offset_name(from_zone: str, to_zone_name: str) -> str:
     return f"_off__{clean(from_zone)}__{clean(to_zone_name)}"
 
 
-def _offset(ts: Column, from_zone: str, zone: str) -> Column:
-    return F.timestamp_diff("MINUTE", ts, to_zone(ts, from_zone, zone)).cast("int")
-
-
-def with_zone_offsets(df: DataFrame, ts: str, pairs: list[tuple[str, str]],
-                      max_rows: int | None = None) -> DataFrame:
+def with_zone_offsets(df: DataFrame, ts: str, pairs: list[tuple[str, str]]) -> DataFrame:
     """Add, for each (from_zone, zone) pair, the minutes to add to column
     ``ts`` (wall time in from_zone) to get wall time in zone."""
-    max_rows = MAX_DIMENSION_ROWS if max_rows is None else max_rows
     pairs = sorted(set(pairs))
-    q = quarter_hour(F.col(ts))
-    dim = df.select(q.alias("_q")).where(F.col("_q").isNotNull()).distinct()
-    n = dim.count()
-    if n > max_rows:
-        return df.select("*", *[_offset(F.col(ts), a, b).alias(offset_name(a, b)) for a, b in pairs])
-    table = dim.select("_q", *[_offset(F.col("_q"), a, b).alias(offset_name(a, b)) for a, b in pairs])
-    return (df.withColumn("_q", q).join(F.broadcast(table), "_q", "left").drop("_q"))
+    sources = sorted({a for a, _ in pairs})
+    utc = df.select("*", *(instant(F.col(ts), a).alias(f"_utc{i}") for i, a in enumerate(sources)))
+    return utc.select(df["*"], *(
+        F.timestamp_diff("MINUTE", F.col(ts), F.convert_timezone(F.lit("UTC"), F.lit(b), F.col(f"_utc{sources.index(a)}")))
+        .cast("int").alias(offset_name(a, b)) for a, b in pairs))
 
 
 def shifted_hour(ts: str, from_zone: str, zone: str) -> Column:

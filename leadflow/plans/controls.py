@@ -12,11 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from leadflow.functions.contacts import lead_timezone
 from leadflow.functions.time import to_zone
 from leadflow.operators.detail import attempt_detail
-from leadflow.plans.ingest import _ATTEMPT_RULES, _LEAD_RULES
-from leadflow.plans.ingest import CRM_STATUS_LATEST_SQL as _LATEST
 from leadflow.plans.ingest import crm_status_latest, split_attempts, split_leads
-from leadflow.plans.ledger_sql import ATTEMPT_DETAIL_SQL as _DETAIL
-from leadflow.plans.ledger_sql import LEAD_LEDGER_SQL as _LEDGER
 from leadflow.plans.ledger import build_ledger
 from leadflow.policy import DEFAULT_POLICY, Policy
 from leadflow.sources import publish as pub
@@ -82,14 +78,19 @@ def reschedule_local(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
 
 def publish_dashboard_tables(ledger: DataFrame, detail: DataFrame, root: str,
                              version: str) -> DataFrame:
-    """Replace the published ledger and attempt detail; return rows written."""
+    """Replace the published ledger and attempt detail together; return rows written.
+
+    Both are written before one pointer moves to them, so a reader never
+    gets a ledger and a detail of different versions.
+    """
     spark = ledger.sparkSession
     counts = []
     for name, df, desc in (("lead_lifecycle_ledger", ledger, LEDGER_DESCRIPTIONS),
                            ("attempt_detail", detail, DETAIL_DESCRIPTIONS)):
-        path = pub.publish(df, f"{root}/{name}", version, desc)
+        path = pub.write_version(df, f"{root}/{name}", version, desc)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table_name"), "rows"))
+    pub.make_current(spark, root, version)
     return counts[0].unionByName(counts[1])
 
 
@@ -135,23 +136,24 @@ def daily_refresh(spark: SparkSession, leads: DataFrame, attempts: DataFrame, up
 
     tables = f"{out_root}/tables"
 
+    # Every stage reads this run's own tables, whatever other runs have published since.
+    def own(name: str) -> DataFrame:
+        return spark.read.parquet(f"{tables}/{name}/v={run}")
+
     def load_leads_stage():
         accepted, rejected = split_leads(leads)
-        pub.publish(accepted, f"{tables}/leads", run)
-        pub.publish(rejected, f"{tables}/leads_quarantine", run)
-        return {"leads_loaded": pub.read_published(spark, f"{tables}/leads").count()}
+        pub.write_version(accepted, f"{tables}/leads", run)
+        pub.write_version(rejected, f"{tables}/leads_quarantine", run)
+        return {"leads_loaded": own("leads").count()}
 
     def load_attempts_stage():
-        loaded = pub.read_published(spark, f"{tables}/leads")
-        accepted, held = split_attempts(attempts, loaded)
-        pub.publish(accepted, f"{tables}/outreach_attempts", run)
-        pub.publish(held, f"{tables}/attempts_held", run)
-        return {"attempts_loaded": pub.read_published(spark, f"{tables}/outreach_attempts").count(),
-                "attempts_held": pub.read_published(spark, f"{tables}/attempts_held").count()}
+        accepted, held = split_attempts(attempts, own("leads"))
+        pub.write_version(accepted, f"{tables}/outreach_attempts", run)
+        pub.write_version(held, f"{tables}/attempts_held", run)
+        return {"attempts_loaded": own("outreach_attempts").count(), "attempts_held": own("attempts_held").count()}
 
     def publish_stage():
-        loaded_leads = pub.read_published(spark, f"{tables}/leads").drop("phone_e164")
-        loaded_attempts = pub.read_published(spark, f"{tables}/outreach_attempts")
+        loaded_leads, loaded_attempts = own("leads").drop("phone_e164"), own("outreach_attempts")
         ledger = build_ledger(loaded_leads, loaded_attempts, policy)
         detail = attempt_detail(loaded_leads, loaded_attempts, policy)
         rows = {r["table_name"]: r["rows"] for r in
@@ -160,14 +162,17 @@ def daily_refresh(spark: SparkSession, leads: DataFrame, attempts: DataFrame, up
                 "attempt_detail_rows": rows["attempt_detail"]}
 
     def writeback_stage():
-        ledger = pub.read_published(spark, f"{out_root}/published/lead_lifecycle_ledger")
-        changes = status_writeback(ledger, updates)
+        ledger = spark.read.parquet(f"{out_root}/published/lead_lifecycle_ledger/v={run}")
+        history, known = f"{out_root}/crm_history", updates
+        if pub.exists(spark, history):
+            # What earlier runs sent counts as known to the CRM.
+            sent = spark.read.parquet(history).where(F.col("run_id") != run)
+            known = updates.unionByName(sent.select(updates.columns))
         path = f"{out_root}/writeback/{run}"
-        changes.write.mode("overwrite").parquet(path)
-        n = spark.read.parquet(path).count()
-        append_status_changes(spark.read.parquet(path), f"{out_root}/crm_history",
-                              datetime.combine(run_date, datetime.min.time()), run)
-        return {"status_changes": n}
+        status_writeback(ledger, known).write.mode("overwrite").parquet(path)
+        changes = spark.read.parquet(path)
+        append_status_changes(changes, history, datetime.now(), run)
+        return {"status_changes": changes.count()}
 
     stage("load_leads", load_leads_stage)
     stage("load_attempts", load_attempts_stage)
@@ -175,54 +180,3 @@ def daily_refresh(spark: SparkSession, leads: DataFrame, attempts: DataFrame, up
     stage("writeback", writeback_stage)
     merged = {k: v for d in done.values() for k, v in d.items()}
     return spark.createDataFrame([(s, int(merged[s])) for s in STAGES], "stage string, rows bigint")
-
-
-# DuckDB statement of the write-back, for tests.
-
-STATUS_WRITEBACK_SQL = ("WITH ledger AS (" + _LEDGER + "), latest AS (" + _LATEST + r""")
-SELECT lead_id, coalesce(latest.crm_status, ledger.crm_status_today) AS previous_status,
-  lifecycle_status_should_be AS new_status
-FROM ledger LEFT JOIN latest USING (lead_id)
-WHERE lifecycle_status_should_be IS DISTINCT FROM coalesce(latest.crm_status, ledger.crm_status_today)""")
-
-RESCHEDULE_LOCAL_SQL = ("WITH ledger AS (" + _LEDGER + r"""),
-z AS (
-  SELECT lead_id, next_action_due_at,
-    CASE WHEN property_zip = '85032' THEN 'America/Phoenix' WHEN property_zip = '89108' THEN 'America/Los_Angeles'
-         WHEN property_zip IN ('28269', '30318', '32801', '43215') THEN 'America/New_York'
-         ELSE 'America/Chicago' END AS tz
-  FROM ledger WHERE next_action_due_at IS NOT NULL),
-loc AS (SELECT *, timezone(tz, timezone('America/Chicago', next_action_due_at)) AS local_due_at FROM z),
-m AS (
-  SELECT *, CASE WHEN hour(local_due_at) < 8 THEN date_trunc('day', local_due_at) + INTERVAL 8 HOUR
-                 WHEN hour(local_due_at) >= 21 THEN date_trunc('day', local_due_at) + INTERVAL 32 HOUR
-                 ELSE local_due_at END AS moved_local
-  FROM loc)
-SELECT lead_id, next_action_due_at, local_due_at,
-  timezone('America/Chicago', timezone(tz, moved_local)) AS rescheduled_due_at,
-  moved_local <> local_due_at AS moved
-FROM m""")
-
-PUBLISH_DASHBOARD_TABLES_SQL = ("SELECT 'lead_lifecycle_ledger' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ("
-                                + _LEDGER + ") UNION ALL SELECT 'attempt_detail', CAST(count(*) AS BIGINT) FROM ("
-                                + _DETAIL + ")")
-
-# The refresh's stage counts stated in DuckDB SQL: the loaded tables feed the
-# ledger, the attempt detail and the write-back.
-DAILY_REFRESH_SQL = (r"""
-WITH ld AS (SELECT DISTINCT * FROM leads),
-lr AS (SELECT ld.*, """ + _LEAD_RULES + r""" AS rules, count(*) OVER (PARTITION BY lead_id) AS variants FROM ld),
-loaded_leads AS (SELECT * EXCLUDE (rules, variants) FROM lr WHERE len(rules) = 0 AND variants = 1),
-ad AS (SELECT DISTINCT * FROM outreach_attempts),
-ar AS (SELECT ad.*, """ + _ATTEMPT_RULES + r""" AS rules, count(*) OVER (PARTITION BY attempt_id) AS variants,
-         EXISTS (SELECT 1 FROM loaded_leads k WHERE k.lead_id = ad.lead_id) AS known FROM ad),
-loaded_attempts AS (SELECT * EXCLUDE (rules, variants, known) FROM ar WHERE len(rules) = 0 AND variants = 1 AND known),
-changes AS (
-  WITH leads AS (SELECT * FROM loaded_leads), outreach_attempts AS (SELECT * FROM loaded_attempts)
-  SELECT * FROM (""" + STATUS_WRITEBACK_SQL + r"""))
-SELECT 'leads_loaded' AS stage, CAST((SELECT count(*) FROM loaded_leads) AS BIGINT) AS rows
-UNION ALL SELECT 'attempts_loaded', (SELECT count(*) FROM loaded_attempts)
-UNION ALL SELECT 'attempts_held', (SELECT count(*) FROM ad) - (SELECT count(*) FROM loaded_attempts)
-UNION ALL SELECT 'ledger_rows', (SELECT count(*) FROM loaded_leads)
-UNION ALL SELECT 'attempt_detail_rows', (SELECT count(*) FROM loaded_attempts)
-UNION ALL SELECT 'status_changes', (SELECT count(*) FROM changes)""")

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 from leadflow.functions.classify import CONNECTED
 from leadflow.functions.contacts import clean_email, phone_format, valid_phone
 from leadflow.operators.people import leads_with_person
-from leadflow.plans.ledger_sql import DETAIL_BASE_SQL as _D, over_ledger as _ol
-from leadflow.plans.metrics import _over_ledger
 from leadflow.schemas import ATTEMPT_COLUMNS, LEAD_COLUMNS
 
 
@@ -32,8 +30,10 @@ def identity_match_gain(leads: DataFrame) -> DataFrame:
     per_value = (keyed.where(F.col("e.v").isNotNull())
                  .groupBy(F.col("e.k").alias("match_key"), F.col("e.v").alias("v"))
                  .agg(F.count(F.lit(1)).alias("n")))
-    return per_value.groupBy("match_key").agg(
-        F.count(F.lit(1)).alias("people"), F.count_if(F.col("n") >= 2).alias("duplicate_people"),
+    # A key without values still gets its row.
+    keys = leads.sparkSession.createDataFrame([("raw_phone",), ("phone_e164",), ("email",)], "match_key string")
+    return keys.join(per_value, "match_key", "left").groupBy("match_key").agg(
+        F.count("v").alias("people"), F.count_if(F.col("n") >= 2).alias("duplicate_people"),
         F.coalesce(F.sum(F.when(F.col("n") >= 2, F.col("n"))), F.lit(0)).cast("bigint")
         .alias("leads_in_duplicates"))
 
@@ -152,8 +152,12 @@ def column_profile(leads: DataFrame, attempts: DataFrame) -> DataFrame:
     longs = _profile_long(leads, "leads", LEAD_COLUMNS).unionByName(
         _profile_long(attempts, "outreach_attempts", ATTEMPT_COLUMNS))
     per_value = longs.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("table_name", "column_name").agg(
-        F.sum("n").cast("bigint").alias("rows"),
+    # Columns of an empty table still get their rows.
+    columns = leads.sparkSession.createDataFrame(
+        [("leads", c) for c in LEAD_COLUMNS] + [("outreach_attempts", c) for c in ATTEMPT_COLUMNS],
+        "table_name string, column_name string")
+    return columns.join(per_value, ["table_name", "column_name"], "left").groupBy("table_name", "column_name").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint")
         .alias("null_count"),
         F.count("value").alias("distinct_count"))
@@ -232,128 +236,6 @@ SELECT match_key, CAST(count(*) AS BIGINT) AS people, CAST(count_if(n >= 2) AS B
 FROM c GROUP BY match_key"""
 
 
-# DuckDB statements of the attempt-level diagnostics, for tests.
-
-CADENCE_TIMING_SQL = "WITH " + _D + r""",
-n AS (
-  SELECT lead_id, channel, attempted_at, received_at,
-    row_number() OVER (PARTITION BY lead_id, channel ORDER BY attempted_at, attempt_id) AS k
-  FROM d WHERE channel IN ('call', 'sms')),
-p AS (
-  SELECT lead_id,
-    min(attempted_at) FILTER (WHERE channel = 'call' AND k = 1) AS c1,
-    min(attempted_at) FILTER (WHERE channel = 'call' AND k = 2) AS c2,
-    min(attempted_at) FILTER (WHERE channel = 'sms' AND k = 1) AS s1,
-    min(received_at) AS r
-  FROM n GROUP BY lead_id)
-SELECT CAST(count(*) FILTER (WHERE c1 IS NOT NULL AND s1 IS NOT NULL) AS BIGINT) AS call_text_leads,
-  CAST(median(date_diff('microsecond', c1, s1) / 60000000.0) AS DOUBLE) AS median_call_to_text_minutes,
-  CAST(count(*) FILTER (WHERE c2 IS NOT NULL) AS BIGINT) AS second_call_leads,
-  CAST(median(date_diff('microsecond', r, c2) / 60000000.0) AS DOUBLE) AS median_receipt_to_second_call_minutes
-FROM p"""
-
-TERMINAL_RETRIES_SQL = "WITH " + _D + r""",
-t AS (
-  SELECT lead_id, attempted_at AS ft, attempt_id AS fi FROM (
-    SELECT lead_id, attempted_at, attempt_id,
-      row_number() OVER (PARTITION BY lead_id ORDER BY attempted_at, attempt_id) AS rn
-    FROM d WHERE starts_with(status, 'failed_err30006')) WHERE rn = 1),
-x AS (
-  SELECT d.*, (d.attempted_at > t.ft OR (d.attempted_at = t.ft AND d.attempt_id > t.fi)) AS after
-  FROM d JOIN t USING (lead_id))
-SELECT lead_id,
-  CAST(count_if(starts_with(status, 'failed_err30006')) AS BIGINT) AS terminal_errors,
-  CAST(count_if(channel = 'sms') AS BIGINT) AS texts,
-  CAST(count_if(channel = 'sms' AND after) AS BIGINT) AS retries_after_terminal,
-  first(consent_call) AS call_permitted,
-  coalesce(bool_or(channel = 'call' AND after), false) AS call_after_terminal
-FROM x GROUP BY lead_id"""
-
-OFF_HOURS_ATTEMPTS_SQL = "WITH " + _D + r""",
-f AS (SELECT lead_id, (lead_local_hour < 8 OR lead_local_hour >= 21) AS q, lead_local_hour < 6 AS n,
-        (hour(attempted_at) < 7 OR hour(attempted_at) >= 21) AS o FROM d)
-SELECT CAST(count_if(q) AS BIGINT) AS quiet_attempts, CAST(count(DISTINCT lead_id) FILTER (WHERE q) AS BIGINT) AS quiet_leads,
-  CAST(count_if(n) AS BIGINT) AS night_attempts, CAST(count(DISTINCT lead_id) FILTER (WHERE n) AS BIGINT) AS night_leads,
-  CAST(count_if(o) AS BIGINT) AS ops_attempts, CAST(count(DISTINCT lead_id) FILTER (WHERE o) AS BIGINT) AS ops_leads
-FROM f"""
-
-COMPLIANCE_VIOLATIONS_SQL = "WITH " + _D + r""",
-f AS (SELECT lead_id, channel = 'sms' AND consent_sms IS NOT TRUE AS s,
-        (lead_local_hour < 8 OR lead_local_hour >= 21) AS q FROM d)
-SELECT CAST(count_if(s) AS BIGINT) AS texts_without_consent,
-  CAST(count(DISTINCT lead_id) FILTER (WHERE s) AS BIGINT) AS leads_texted_without_consent,
-  CAST(count_if(q) AS BIGINT) AS quiet_hours_attempts,
-  CAST(count(DISTINCT lead_id) FILTER (WHERE q) AS BIGINT) AS quiet_hours_leads
-FROM f"""
-
-AGENT_WORKLOAD_SQL = "WITH ledger AS (" + _ol("SELECT * FROM ledger") + "), " + _D + r""",
-c AS (SELECT lead_id FROM ledger WHERE primary_outcome = '5. Connected'),
-w AS (
-  SELECT agent_id, CAST(count(*) AS BIGINT) AS attempts, CAST(count(DISTINCT lead_id) AS BIGINT) AS leads_worked,
-    CAST(count(DISTINCT lead_id) FILTER (WHERE lead_id IN (SELECT lead_id FROM c)) AS BIGINT) AS connected_leads
-  FROM d GROUP BY agent_id),
-o AS (SELECT agent_id, count(*) AS n FROM ledger WHERE agent_id IS NOT NULL GROUP BY agent_id)
-SELECT w.agent_id, attempts, leads_worked, CAST(coalesce(o.n, 0) AS BIGINT) AS first_owner_leads, connected_leads
-FROM w LEFT JOIN o USING (agent_id)"""
-
-QUALITY_FLAGS_SQL = "WITH ledger AS (" + _ol("SELECT * FROM ledger") + "), " + _D + r""",
-ops AS (SELECT lead_id, bool_or(hour(attempted_at) < 7 OR hour(attempted_at) >= 21) AS f
-        FROM (SELECT DISTINCT ON (attempt_id) * FROM outreach_attempts ORDER BY attempt_id) GROUP BY lead_id)
-SELECT l.lead_id,
-  NOT regexp_full_match(right(regexp_replace(l.phone, '[^0-9]', '', 'g'), 10), '[2-9][0-9]{2}[2-9][0-9]{6}')
-    AS flag_invalid_phone,
-  l.consent_sms IS NULL AS flag_consent_unknown, l.email IS NULL AS flag_missing_email,
-  l.status = 'new' AND ledger.attempts > 0 AS flag_status_stale,
-  coalesce(ops.f, false) AS flag_outside_ops_hours
-FROM l JOIN ledger USING (lead_id) LEFT JOIN ops USING (lead_id)"""
-
-SEND_ELIGIBILITY_SQL = "WITH ledger AS (" + _ol("SELECT * FROM ledger") + "), " + _D + r""",
-t AS (SELECT lead_id, count(*) AS n FROM (SELECT DISTINCT ON (attempt_id) * FROM outreach_attempts ORDER BY attempt_id)
-      WHERE starts_with(status, 'failed_err30006') GROUP BY lead_id),
-x AS (
-  SELECT ledger.lead_id, ch.channel, ledger.first_connect_at, l.consent_sms, l.consent_call, t.n
-  FROM ledger JOIN l USING (lead_id) LEFT JOIN t USING (lead_id)
-  CROSS JOIN (VALUES ('call'), ('sms')) AS ch(channel)),
-r AS (
-  SELECT lead_id, channel, CASE
-      WHEN first_connect_at IS NOT NULL THEN 'connected'
-      WHEN channel = 'sms' AND consent_sms IS NOT TRUE THEN 'no_sms_consent'
-      WHEN channel = 'sms' AND n > 0 THEN 'terminal_sms_error'
-      WHEN channel = 'call' AND consent_call IS FALSE THEN 'no_call_consent' END AS skip_reason
-  FROM x)
-SELECT lead_id, channel, skip_reason IS NULL AS allowed, skip_reason FROM r"""
-
-DUPLICATE_PAIRS_SQL = "WITH ledger AS (" + _ol("SELECT * FROM ledger") + r"""),
-p AS (
-  SELECT ledger.*, '+1' || right(regexp_replace(l.phone, '[^0-9]', '', 'g'), 10) AS phone_e164
-  FROM ledger JOIN (SELECT DISTINCT ON (lead_id) * FROM leads ORDER BY lead_id) l USING (lead_id)),
-q AS (
-  SELECT phone_e164, lead_id, received_at, source, agent_id, property_zip, first_connect_at,
-    lag(lead_id) OVER w AS e_id, lag(received_at) OVER w AS e_at, lag(source) OVER w AS e_source,
-    lag(agent_id) OVER w AS e_agent, lag(property_zip) OVER w AS e_zip, lag(first_connect_at) OVER w AS e_fc
-  FROM p WINDOW w AS (PARTITION BY phone_e164 ORDER BY received_at, lead_id))
-SELECT phone_e164, e_id AS earlier_lead_id, lead_id AS later_lead_id,
-  date_diff('microsecond', e_at, received_at) / 3600000000.0 AS hours_apart,
-  e_source <> source AS different_source, e_agent <> agent_id AS different_agent,
-  e_zip <> property_zip AS different_zip,
-  e_fc IS NOT NULL AND first_connect_at IS NOT NULL AS both_connected
-FROM q WHERE e_id IS NOT NULL"""
-
-
-def _id_runs_sql(predicate: str) -> str:
-    return "WITH ledger AS (" + _ol("SELECT * FROM ledger") + r"""),
-n AS (SELECT source, lead_id, CAST(substr(lead_id, 3) AS HUGEINT) AS num, coalesce(""" + predicate + r""", false) AS f
-      FROM ledger WHERE regexp_full_match(lead_id, 'L-[0-9]+')),
-r AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY num, lead_id)
-              - row_number() OVER (PARTITION BY source, f ORDER BY num, lead_id) AS g FROM n)
-SELECT source, first(lead_id ORDER BY num, lead_id) AS first_lead_id,
-  first(lead_id ORDER BY num DESC, lead_id DESC) AS last_lead_id, CAST(count(*) AS BIGINT) AS leads
-FROM r WHERE f GROUP BY source, g HAVING count(*) >= 3"""
-
-
-UNTOUCHED_ID_BLOCKS_SQL = _id_runs_sql("primary_outcome = '1. Untouched'")
-LATE_TOUCH_ID_BLOCKS_SQL = _id_runs_sql("flag_late_first_touch")
-
 ID_TIME_INVERSIONS_SQL = r"""
 WITH l AS (SELECT DISTINCT ON (lead_id) * FROM leads ORDER BY lead_id),
 n AS (SELECT source, lead_id, received_at, CAST(substr(lead_id, 3) AS HUGEINT) AS num

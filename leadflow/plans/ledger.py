@@ -21,7 +21,6 @@ from leadflow.functions.attempts import outside_hours
 from leadflow.functions.contacts import lead_timezone, unusable_contact
 from leadflow.operators.people import leads_with_person, person_rollup
 from leadflow.operators.rollup import attempt_facts, fill_untouched, lead_hour_mask
-from leadflow.plans.ledger_sql import ledger_columns
 from leadflow.policy import DEFAULT_POLICY, Policy
 
 LEDGER_COLUMNS = [
@@ -164,10 +163,3 @@ EXCEPTION_COLUMNS = ["lead_id", "critical_exception", "is_critical_exception",
                      "likely_investigation_area", "lifecycle_status_should_be"]
 
 # The views stated as DuckDB SQL over the ledger statement, for tests.
-LEAD_ATTEMPT_ROLLUP_SQL = ledger_columns(ROLLUP_COLUMNS)
-LEAD_RISK_FLAGS_SQL = ledger_columns(RISK_FLAG_COLUMNS)
-LEAD_SLA_STATUS_SQL = ledger_columns(SLA_COLUMNS)
-LEAD_OUTCOME_CLASS_SQL = ledger_columns(OUTCOME_COLUMNS)
-LEAD_NEXT_ACTIONS_SQL = ledger_columns(NEXT_ACTION_COLUMNS)
-LEAD_ACTION_ADVICE_SQL = ledger_columns(ADVICE_COLUMNS)
-LEAD_EXCEPTIONS_SQL = ledger_columns(EXCEPTION_COLUMNS)

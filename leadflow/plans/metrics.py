@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from leadflow.functions.classify import CONNECTED, GROUP_FAILURE
-from leadflow.plans.ledger_sql import LEAD_LEDGER_SQL
 
 KPI_COLUMNS = ["leads", "handling_success_rate", "process_failure_rate", "sla_attainment",
                "cadence_completion", "connect_rate", "critical_exceptions"]
@@ -163,63 +162,6 @@ def duplicate_person_rate(persons: DataFrame) -> DataFrame:
                        F.try_divide(F.count_if(dup), F.count(F.lit(1))).alias("duplicate_person_rate"))
 
 
-def _over_ledger(select: str) -> str:
-    return "WITH ledger AS (" + LEAD_LEDGER_SQL + ")\n" + select
-
-
-KPI_SUMMARY_SQL = _over_ledger("""
-SELECT CAST(count(*) AS BIGINT) AS leads,
-  count_if(handling_success) / count(*) AS handling_success_rate,
-  count_if(outcome_group = 'Process failure') / count(*) AS process_failure_rate,
-  count_if(sla_status = 'Met') / count(*) AS sla_attainment,
-  count_if(cadence_complete) / nullif(count_if(cadence_eligible), 0) AS cadence_completion,
-  count_if(primary_outcome = '5. Connected') / count(*) AS connect_rate,
-  CAST(sum(CAST(is_critical_exception AS INTEGER)) AS BIGINT) AS critical_exceptions
-FROM ledger""")
-
-PARTNER_SCORECARD_SQL = _over_ledger("""
-SELECT source, CAST(count(*) AS BIGINT) AS leads,
-  count_if(handling_success) / count(*) AS handling_success_rate,
-  count_if(outcome_group = 'Process failure') / count(*) AS process_failure_rate,
-  count_if(sla_status = 'Met') / count(*) AS sla_attainment,
-  count_if(cadence_complete) / nullif(count_if(cadence_eligible), 0) AS cadence_completion,
-  count_if(primary_outcome = '5. Connected') / count(*) AS connect_rate,
-  CAST(sum(CAST(is_critical_exception AS INTEGER)) AS BIGINT) AS critical_exceptions
-FROM ledger GROUP BY ROLLUP (source)""")
-
-DAILY_KPI_TREND_SQL = _over_ledger("""
-SELECT received_date, source, CAST(count(*) AS BIGINT) AS leads,
-  count_if(handling_success) / count(*) AS handling_success_rate,
-  count_if(outcome_group = 'Process failure') / count(*) AS process_failure_rate,
-  count_if(sla_status = 'Met') / count(*) AS sla_attainment,
-  count_if(primary_outcome = '5. Connected') / count(*) AS connect_rate,
-  CAST(count_if(starts_with(next_action_status, 'Overdue')) AS BIGINT) AS overdue_leads
-FROM ledger GROUP BY received_date, source""")
-
-PROMISE_KEPT_RATE_SQL = _over_ledger("""
-SELECT CAST(count(*) AS BIGINT) AS leads,
-  CAST(count_if(handling_success AND NOT flag_consent_violation AND NOT flag_contact_after_connect
-       AND NOT flag_duplicate_journey) AS BIGINT) AS promises_kept,
-  count_if(handling_success AND NOT flag_consent_violation AND NOT flag_contact_after_connect
-       AND NOT flag_duplicate_journey) / count(*) AS promise_kept_rate
-FROM ledger""")
-
-COVERAGE_RATE_SQL = _over_ledger("""
-SELECT CAST(count(*) AS BIGINT) AS leads, CAST(count_if(reachable_attempts > 0) AS BIGINT) AS covered,
-  count_if(reachable_attempts > 0) / count(*) AS coverage FROM ledger""")
-
-MEDIAN_FIRST_TOUCH_SQL = _over_ledger("""
-SELECT CAST(count(*) AS BIGINT) AS touched_leads,
-  CAST(median(minutes_to_first_touch) AS DOUBLE) AS median_minutes,
-  CAST(median(minutes_to_first_touch) FILTER (WHERE sla_status = 'Met') AS DOUBLE) AS median_minutes_met
-FROM ledger WHERE minutes_to_first_touch IS NOT NULL""")
-
-TEXTS_PER_CONNECT_SQL = _over_ledger("""
-SELECT CAST(coalesce(sum(texts), 0) AS BIGINT) AS texts,
-  CAST(count_if(primary_outcome = '5. Connected') AS BIGINT) AS connected_leads,
-  sum(texts) / nullif(count_if(primary_outcome = '5. Connected'), 0) AS texts_per_connect
-FROM ledger""")
-
 DUPLICATE_PERSON_RATE_SQL = """
 WITH p AS (
   SELECT '+1' || right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) AS k, count(DISTINCT lead_id) AS n

@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from leadflow.functions import classify as C
 from leadflow.operators.ordering import rank_rows
-from leadflow.plans.ledger_sql import ATTEMPT_DETAIL_SQL, LEAD_LEDGER_SQL
-from leadflow.plans.metrics import _over_ledger
 
 OVERDUE = ("Overdue", "Overdue 1h+", "Overdue 24h+")
 RISK_FLAGS = ("flag_late_first_touch", "flag_duplicate_journey", "flag_repeat_lead",
@@ -223,118 +221,4 @@ def send_eligibility(ledger_with_facts: DataFrame) -> DataFrame:
     return df.select("lead_id", "channel", reason.isNull().alias("allowed"), reason.alias("skip_reason"))
 
 
-OUTCOME_DISTRIBUTION_SQL = _over_ledger("""
-, labels(primary_outcome) AS (VALUES ('1. Untouched'), ('2. Dead-end'), ('3. Abandoned'),
-                                     ('4. Exhausted'), ('5. Connected'))
-SELECT labels.primary_outcome, CAST(count(ledger.lead_id) AS BIGINT) AS leads,
-  count(ledger.lead_id) / nullif((SELECT count(*) FROM ledger), 0) AS share
-FROM labels LEFT JOIN ledger USING (primary_outcome) GROUP BY labels.primary_outcome""")
-
-EXCEPTION_BREAKDOWN_SQL = _over_ledger("""
-, labels(critical_exception) AS (VALUES ('No outreach'), ('Consent violation'),
-   ('Unrecoverable contact path'), ('Duplicate / over-contact'), ('None'))
-SELECT labels.critical_exception, CAST(count(ledger.lead_id) AS BIGINT) AS leads
-FROM labels LEFT JOIN ledger USING (critical_exception) GROUP BY labels.critical_exception""")
-
-RISK_FLAG_COUNTS_SQL = _over_ledger("""
-SELECT flag, CAST(leads AS BIGINT) AS leads FROM (
-  SELECT count_if(flag_late_first_touch) AS flag_late_first_touch,
-    count_if(flag_duplicate_journey) AS flag_duplicate_journey,
-    count_if(flag_repeat_lead) AS flag_repeat_lead,
-    count_if(flag_consent_violation) AS flag_consent_violation,
-    count_if(flag_contact_after_connect) AS flag_contact_after_connect,
-    count_if(flag_quiet_hours_risk) AS flag_quiet_hours_risk,
-    count_if(flag_unusable_contact) AS flag_unusable_contact FROM ledger)
-UNPIVOT (leads FOR flag IN (flag_late_first_touch, flag_duplicate_journey, flag_repeat_lead,
-  flag_consent_violation, flag_contact_after_connect, flag_quiet_hours_risk, flag_unusable_contact))""")
-
-STAGE_BY_ACTION_STATUS_SQL = _over_ledger("""
-SELECT current_stage,
-  CAST(count_if(next_action_status = 'Complete') AS BIGINT) AS complete,
-  CAST(count_if(next_action_status = 'Not yet due') AS BIGINT) AS not_yet_due,
-  CAST(count_if(next_action_status = 'Overdue') AS BIGINT) AS overdue,
-  CAST(count_if(next_action_status = 'Overdue 1h+') AS BIGINT) AS overdue_1h,
-  CAST(count_if(next_action_status = 'Overdue 24h+') AS BIGINT) AS overdue_24h
-FROM ledger GROUP BY current_stage""")
-
-EXCEPTION_QUEUE_SQL = _over_ledger("""
-SELECT CAST(row_number() OVER (ORDER BY next_action_due_at, lead_id) AS BIGINT) AS queue_rank,
-  lead_id, current_stage, critical_exception, what_happened, next_expected_action,
-  next_action_due_at, hours_overdue, likely_investigation_area
-FROM ledger WHERE next_action_status IN ('Overdue', 'Overdue 1h+', 'Overdue 24h+')""")
-
-LEDGER_VIEW_SQL = _over_ledger("""
-SELECT lead_id, expected_cadence, what_happened, sla_status, next_action_status, hours_overdue,
-  next_expected_action, likely_investigation_area, crm_status_today, lifecycle_status_should_be
-FROM ledger""")
-
-STATUS_DRIFT_SQL = _over_ledger("""
-SELECT crm_status_today, lifecycle_status_should_be, CAST(count(*) AS BIGINT) AS leads
-FROM ledger GROUP BY ALL""")
-
-FAILURE_BY_CONSENT_SQL = _over_ledger("""
-SELECT sms_consent, CAST(count(*) AS BIGINT) AS leads,
-  count_if(outcome_group = 'Process failure') / count(*) AS process_failure_rate,
-  CAST(count_if(primary_outcome = '1. Untouched') AS BIGINT) AS untouched,
-  CAST(count_if(primary_outcome = '2. Dead-end') AS BIGINT) AS dead_end,
-  CAST(count_if(primary_outcome = '3. Abandoned') AS BIGINT) AS abandoned,
-  CAST(count_if(primary_outcome = '4. Exhausted') AS BIGINT) AS exhausted,
-  CAST(count_if(primary_outcome = '5. Connected') AS BIGINT) AS connected
-FROM ledger GROUP BY sms_consent""")
-
-OUTCOME_OWNER_SQL = _over_ledger("""
-SELECT lead_id, primary_outcome,
-  CASE primary_outcome WHEN '1. Untouched' THEN 'Engineering (ingestion)'
-    WHEN '2. Dead-end' THEN 'Engineering (telecom) + Ops'
-    WHEN '3. Abandoned' THEN 'Ops + Engineering (sequencer)'
-    WHEN '4. Exhausted' THEN 'Partner mgmt / Marketing' ELSE 'Sales' END AS outcome_owner
-FROM ledger""")
-
-JOURNEY_FREQUENCY_SQL = _over_ledger("""
-SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, what_happened) AS INTEGER) AS rank,
-  what_happened AS journey, CAST(count(*) AS BIGINT) AS leads
-FROM ledger GROUP BY what_happened ORDER BY rank LIMIT 10""")
-
-TOUCH_HISTOGRAM_SQL = _over_ledger("""
-SELECT reachable_attempts AS touches, CAST(count(*) AS BIGINT) AS leads FROM ledger
-WHERE reachable_attempts > 0 AND first_connect_at IS NULL GROUP BY reachable_attempts""")
-
-CONSENT_VIOLATION_SPLIT_SQL = _over_ledger("""
-SELECT sms_consent, CAST(count(*) AS BIGINT) AS leads, CAST(sum(texts) AS BIGINT) AS texts
-FROM ledger WHERE flag_consent_violation GROUP BY sms_consent""")
-
-OUTCOME_SPREAD_SQL = _over_ledger("""
-SELECT primary_outcome, CAST(count(*) AS BIGINT) AS leads,
-  CAST(count(DISTINCT agent_id) AS BIGINT) AS agents, CAST(count(DISTINCT source) AS BIGINT) AS sources
-FROM ledger GROUP BY primary_outcome""")
-
-RECONCILIATION_FUNNEL_SQL = _over_ledger("""
-SELECT source, CAST(count(*) AS BIGINT) AS received,
-  CAST(count_if(attempts > 0) AS BIGINT) AS attempted,
-  CAST(count_if(reachable_attempts > 0) AS BIGINT) AS reached,
-  CAST(count_if(first_connect_at IS NOT NULL) AS BIGINT) AS connected,
-  CAST(count(*) - count_if(attempts > 0) AS BIGINT) AS lost_before_attempt,
-  CAST(count_if(attempts > 0) - count_if(reachable_attempts > 0) AS BIGINT) AS lost_before_reach,
-  CAST(count_if(reachable_attempts > 0) - count_if(first_connect_at IS NOT NULL) AS BIGINT) AS not_connected,
-  CAST(sum(attempts) AS BIGINT) AS attempts_logged
-FROM ledger GROUP BY ROLLUP (source)""")
-
-TOUCH_LATENCY_BY_SOURCE_SQL = _over_ledger("""
-SELECT source, CAST(count(*) AS BIGINT) AS leads, CAST(count_if(flag_late_first_touch) AS BIGINT) AS late,
-  min(minutes_to_first_touch) AS min_minutes,
-  CAST(median(minutes_to_first_touch) AS DOUBLE) AS median_minutes,
-  max(minutes_to_first_touch) AS max_minutes,
-  CAST(count_if(first_touch_bucket = '1. Under 5 min') AS BIGINT) AS bucket_1,
-  CAST(count_if(first_touch_bucket = '2. 5-15 min') AS BIGINT) AS bucket_2,
-  CAST(count_if(first_touch_bucket = '3. 15-60 min') AS BIGINT) AS bucket_3,
-  CAST(count_if(first_touch_bucket = '4. 1-4 hrs') AS BIGINT) AS bucket_4,
-  CAST(count_if(first_touch_bucket = '5. Over 4 hrs') AS BIGINT) AS bucket_5,
-  CAST(count_if(first_touch_bucket = '6. No touch') AS BIGINT) AS bucket_6
-FROM ledger GROUP BY source""")
-
 # The default lookup (the lead with the most attempts, ties by id) as DuckDB SQL.
-LEAD_LOOKUP_SQL = ("WITH ledger AS (" + LEAD_LEDGER_SQL + "), d AS (" + ATTEMPT_DETAIL_SQL + r"""),
-pick AS (SELECT lead_id FROM ledger ORDER BY attempts DESC, lead_id LIMIT 1)
-SELECT lead_id, primary_outcome, what_happened, next_expected_action, next_action_status,
-  attempt_number, attempt_id, channel, status, attempted_at, what_it_meant
-FROM ledger JOIN pick USING (lead_id) LEFT JOIN d USING (lead_id)""")

@@ -1,9 +1,8 @@
 """What-if: the ledger outcomes under each stored policy scenario.
 
 The per-lead facts are computed once, with local-hour masks for every log
-time zone the scenarios use. The scenario table (a small policy table whose
-size is checked before it is broadcast) is crossed with the facts, and the
-classification rules read the thresholds from the scenario columns.
+time zone the scenarios use. The scenario table is crossed with the facts,
+and the classification rules read the thresholds from the scenario columns.
 """
 
 from __future__ import annotations
@@ -15,24 +14,21 @@ from leadflow.functions.attempts import outside_hours
 from leadflow.functions.contacts import lead_timezone
 from leadflow.operators.rollup import lead_hour_mask
 from leadflow.plans.ledger import lead_facts, log_clock
-from leadflow.plans.ledger_sql import LEDGER_INPUTS_SQL
 from leadflow.policy import DEFAULT_POLICY, Policy
 
-MAX_SCENARIOS = 1000
-
 
 def policy_sensitivity(leads: DataFrame, attempts: DataFrame, scenarios: DataFrame,
                        policy: Policy = DEFAULT_POLICY, baseline: str = "default") -> DataFrame:
-    n = scenarios.count()
-    if n > MAX_SCENARIOS:
-        raise ValueError(f"{n} scenarios exceed the broadcast bound of {MAX_SCENARIOS}")
+    """One row per scenario. Without a ``baseline`` row, ``policy`` is what leads are compared with."""
     zones = sorted(r[0] for r in scenarios.select("log_timezone").distinct().collect())
     facts = lead_facts(leads, attempts, policy, log_zones=zones or [policy.log_timezone])
     as_of = log_clock(attempts)
     col = F.col
-    base = scenarios.where(col("scenario") == baseline).select(
-        col("touches_with_sms").alias("_b_with"), col("touches_without_sms").alias("_b_without"))
-    s = F.broadcast(scenarios.crossJoin(F.broadcast(base)))
+    is_base = col("scenario") == baseline
+    base = scenarios.agg(
+        F.coalesce(F.max(F.when(is_base, col("touches_with_sms"))), F.lit(policy.touches_with_sms)).alias("_b_with"),
+        F.coalesce(F.max(F.when(is_base, col("touches_without_sms"))), F.lit(policy.touches_without_sms)).alias("_b_without"))
+    s = scenarios.crossJoin(base)
     zone = lead_timezone(col("property_zip"), policy)
     mask = F.lit(0)
     for lz in zones:
@@ -61,7 +57,7 @@ def policy_sensitivity(leads: DataFrame, attempts: DataFrame, scenarios: DataFra
     x = x.select("*", sla.alias("sla_status"), due.alias("due"))
     o = col("primary_outcome")
     total = F.count(F.lit(1))
-    return x.groupBy("scenario").agg(
+    outcomes = x.groupBy("scenario").agg(
         total.alias("leads"),
         *[F.count_if(o == lab).alias(name) for name, lab in
           zip(["untouched", "dead_end", "abandoned", "exhausted", "connected"], C.OUTCOMES)],
@@ -71,55 +67,5 @@ def policy_sensitivity(leads: DataFrame, attempts: DataFrame, scenarios: DataFra
         F.count_if(col("quiet")).alias("quiet_hours_leads"),
         F.count_if(C.next_action_status(col("due"), as_of).startswith("Overdue")).alias("overdue_leads"),
         F.count_if(o != col("_baseline_outcome")).alias("reclassified"))
-
-
-# Each scenario's outcomes, stated directly in DuckDB SQL: attempts are read
-# in every scenario's log zone and checked against its allowed hours.
-POLICY_SENSITIVITY_SQL = "WITH " + LEDGER_INPUTS_SQL + r""",
-q AS (
-  SELECT s.scenario, a.lead_id,
-    bool_or(hour(timezone(lz.tz, timezone(s.log_timezone, a.attempted_at))) < s.quiet_start
-         OR hour(timezone(lz.tz, timezone(s.log_timezone, a.attempted_at))) >= s.quiet_end) AS quiet
-  FROM a JOIN lz USING (lead_id) CROSS JOIN policy_scenarios s GROUP BY s.scenario, a.lead_id),
-b AS (SELECT touches_with_sms AS bw, touches_without_sms AS bn FROM policy_scenarios WHERE scenario = 'default'),
-f AS (
-  SELECT lz.lead_id, lz.received_at, lz.consent_sms, coalesce(agg.attempts, 0) AS attempts,
-    coalesce(agg.reachable_attempts, 0) AS r, coalesce(agg.texts, 0) AS texts, agg.first_attempt_at,
-    agg.first_touch_at, agg.first_connect_at, agg.last_attempt_at
-  FROM lz LEFT JOIN agg USING (lead_id) JOIN person USING (phone_e164)),
-x AS (
-  SELECT s.*, f.*,
-    CASE WHEN f.consent_sms IS TRUE THEN s.touches_with_sms ELSE s.touches_without_sms END AS e,
-    CASE WHEN f.consent_sms IS TRUE THEN b.bw ELSE b.bn END AS be,
-    CAST(round(date_diff('microsecond', f.received_at, f.first_touch_at) / 60000000.0) AS INTEGER) AS m,
-    coalesce(q.quiet, false) AS quiet
-  FROM f CROSS JOIN policy_scenarios s CROSS JOIN b LEFT JOIN q ON q.scenario = s.scenario AND q.lead_id = f.lead_id),
-y AS (
-  SELECT x.*,
-    CASE WHEN attempts = 0 THEN '1. Untouched' WHEN r = 0 THEN '2. Dead-end'
-         WHEN first_connect_at IS NOT NULL THEN '5. Connected' WHEN r < e THEN '3. Abandoned'
-         ELSE '4. Exhausted' END AS o,
-    CASE WHEN attempts = 0 THEN '1. Untouched' WHEN r = 0 THEN '2. Dead-end'
-         WHEN first_connect_at IS NOT NULL THEN '5. Connected' WHEN r < be THEN '3. Abandoned'
-         ELSE '4. Exhausted' END AS bo,
-    CASE WHEN m IS NULL THEN 'No touch' WHEN m <= sla_minutes THEN 'Met' ELSE 'Late' END AS sla
-  FROM x),
-w AS (
-  SELECT y.*,
-    CASE WHEN attempts = 0 THEN received_at + to_minutes(sla_minutes)
-         WHEN r = 0 THEN last_attempt_at + to_minutes(dead_end_due_minutes)
-         WHEN first_connect_at IS NOT NULL THEN NULL
-         WHEN o = '3. Abandoned' AND texts = 0 AND consent_sms IS TRUE THEN first_attempt_at + to_minutes(sms_due_minutes)
-         WHEN r < e THEN received_at + to_minutes(call2_due_minutes) END AS due
-  FROM y)
-SELECT scenario, CAST(count(*) AS BIGINT) AS leads,
-  CAST(count_if(o = '1. Untouched') AS BIGINT) AS untouched, CAST(count_if(o = '2. Dead-end') AS BIGINT) AS dead_end,
-  CAST(count_if(o = '3. Abandoned') AS BIGINT) AS abandoned, CAST(count_if(o = '4. Exhausted') AS BIGINT) AS exhausted,
-  CAST(count_if(o = '5. Connected') AS BIGINT) AS connected,
-  count_if(sla = 'Met' AND o IN ('4. Exhausted', '5. Connected')) / count(*) AS handling_success_rate,
-  count_if(o IN ('1. Untouched', '2. Dead-end', '3. Abandoned')) / count(*) AS process_failure_rate,
-  count_if(sla = 'Met') / count(*) AS sla_attainment,
-  CAST(count_if(quiet) AS BIGINT) AS quiet_hours_leads,
-  CAST(count_if(due IS NOT NULL AND (SELECT as_of FROM clock) > due) AS BIGINT) AS overdue_leads,
-  CAST(count_if(o <> bo) AS BIGINT) AS reclassified
-FROM w GROUP BY scenario"""
+    counts = [c for c, t in outcomes.dtypes if t == "bigint"]
+    return scenarios.select("scenario").join(outcomes, "scenario", "left").fillna(0, subset=counts)

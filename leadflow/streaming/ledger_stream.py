@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leadflow.functions.contacts import normalize_phone
 from leadflow.plans.ledger import LEDGER_COLUMNS, classify, lead_facts
-from leadflow.plans.ledger_sql import LEAD_LEDGER_SQL
 from leadflow.policy import DEFAULT_POLICY, Policy
 from leadflow.streaming.dedupe import DEDUPED
 from leadflow.streaming.alerts import deadline_states, missed_deadlines
@@ -110,4 +109,3 @@ def current_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 # The stream's final table stated as the batch ledger over the payloads (DuckDB).
-STREAM_LEDGER_SQL = "WITH " + PAYLOADS_SQL + " SELECT * FROM (" + LEAD_LEDGER_SQL + ")"

@@ -217,7 +217,7 @@ def test_ordered_within_matches_brute_force(spark, groups):
             assert got[r[1]] == want
 
 
-def test_zone_offsets_dimension_equals_per_row(spark):
+def test_zone_offsets_equal_direct_conversion(spark):
     from leadflow.functions.time import to_zone
     from leadflow.operators import zones
     base = datetime(2026, 3, 7, 22, 0)
@@ -226,10 +226,9 @@ def test_zone_offsets_dimension_equals_per_row(spark):
     df = spark.createDataFrame(stamps, "ts timestamp_ntz")
     pairs = [("America/Chicago", z) for z in ("America/Phoenix", "America/New_York", "Asia/Kolkata")]
     want = df.select("ts", *[F.hour(to_zone(F.col("ts"), a, b)).alias(b) for a, b in pairs])
-    for bound in (0, None):
-        got = zones.with_zone_offsets(df, "ts", pairs, max_rows=bound).select(
-            "ts", *[zones.shifted_hour("ts", a, b).alias(b) for a, b in pairs])
-        assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+    got = zones.with_zone_offsets(df, "ts", pairs).select(
+        "ts", *[zones.shifted_hour("ts", a, b).alias(b) for a, b in pairs])
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
 
 
 def test_publish_swaps_versions_and_keeps_descriptions(spark, small):
@@ -240,8 +239,8 @@ def test_publish_swaps_versions_and_keeps_descriptions(spark, small):
     first = {r.table_name: r.rows for r in controls.publish_dashboard_tables(ledger, detail, root, "a").collect()}
     second = {r.table_name: r.rows for r in controls.publish_dashboard_tables(ledger, detail, root, "b").collect()}
     assert first == second == {"lead_lifecycle_ledger": ledger.count(), "attempt_detail": detail.count()}
-    assert pub.read_text(spark, f"{root}/lead_lifecycle_ledger/_CURRENT") == "v=b"
-    current = pub.read_published(spark, f"{root}/lead_lifecycle_ledger")
+    assert pub.read_text(spark, f"{root}/_CURRENT") == "v=b"
+    current = pub.read_published(spark, root, "lead_lifecycle_ledger")
     assert current.schema["primary_outcome"].metadata["comment"].startswith("Exclusive outcome")
 
 
@@ -259,3 +258,65 @@ def test_daily_refresh_rerun_writes_nothing_new(spark, small):
     stages = {r.stage: r.rows for r in first}
     assert stages["ledger_rows"] == stages["leads_loaded"]
     assert stages["attempt_detail_rows"] == stages["attempts_loaded"]
+
+
+def test_stopped_refresh_resumes_on_its_own_tables(spark, small, monkeypatch):
+    import tempfile
+    from datetime import date
+    leads, attempts = q._leads(spark, small), q._attempts(spark, small)
+    updates = q.read_table(spark, small, "crm_status_updates")
+    paths = [q.table_path(small, n) for n in ("leads", "outreach_attempts", "crm_status_updates")]
+    root = tempfile.mkdtemp(prefix="leadflow-resume-")
+    first, second = date(2026, 6, 1), date(2026, 6, 2)
+    expected = controls.daily_refresh(spark, leads, attempts, updates, tempfile.mkdtemp(prefix="leadflow-whole-"), first, paths).collect()
+
+    class Stopped(Exception):
+        pass
+
+    def stop(*args):
+        raise Stopped
+
+    for name in ("split_attempts", "build_ledger", "status_writeback"):
+        with monkeypatch.context() as m:
+            m.setattr(controls, name, stop)
+            with pytest.raises(Stopped):
+                controls.daily_refresh(spark, leads, attempts, updates, root, first, paths)
+        if name == "build_ledger":  # another run on half of the leads comes in between
+            half = leads.where(F.crc32(F.encode("lead_id", "UTF-8")) % 2 == 0)
+            controls.daily_refresh(spark, half, attempts, updates.limit(0), f"{root}", second, paths)
+    resumed = controls.daily_refresh(spark, leads, attempts, updates, root, first, paths).collect()
+    assert resumed[:-1] == expected[:-1]
+    later = {r.stage: r.rows for r in controls.daily_refresh(spark, leads, attempts, updates, root, date(2026, 6, 3), paths).collect()}
+    assert later["status_changes"] == 0, "a change is sent once"
+
+
+def test_ids_of_any_length_form_runs(spark):
+    start = 10 ** 38 + 10 ** 15 - 2
+    rows = [("p", f"L-{start + i}", True) for i in range(4)] + [("p", f"L-{10 ** 29 + i}", i < 3) for i in range(4)] + [("p", "L-5\n", True)]
+    found = blocks.id_runs(spark.createDataFrame(rows, "source string, lead_id string, f boolean"), "f").collect()
+    assert sorted((r.first_lead_id, r.leads) for r in found) == [(f"L-{10 ** 29}", 3), (f"L-{start}", 4)]
+
+
+def test_long_chain_is_one_component(spark):
+    from leadflow.operators.components import connected_components
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1_000)] + [(5, 5), (2_000, None), (3_001, 3_000), (3_001, 3_000)], "a long, b long")
+    found = {r.node: r.component for r in connected_components(edges).collect()}
+    assert found == {**{i: 0 for i in range(1_001)}, 3_000: 3_000, 3_001: 3_000}
+
+
+def test_empty_tables_still_give_every_row(spark, small):
+    from leadflow.plans import diagnostics, whatif
+    leads, attempts = q._leads(spark, small).limit(0), q._attempts(spark, small)
+    assert diagnostics.column_profile(leads, attempts).count() == 18
+    assert diagnostics.identity_match_gain(leads).count() == 3
+    scenarios = q.read_table(spark, small, "policy_scenarios")
+    many = scenarios.where("scenario != 'default'").crossJoin(spark.range(150)).withColumn(
+        "scenario", F.concat_ws("-", "scenario", "id")).drop("id")
+    rows = whatif.policy_sensitivity(leads, attempts, many).collect()
+    assert len(rows) == many.count() > 1_000 and all(r.leads == 0 for r in rows)
+
+
+def test_phone_with_line_break_has_no_known_format(spark):
+    from leadflow.functions.contacts import phone_format
+    rows = spark.createDataFrame([("3125551234\r",), ("3125551234\n",), ("3125551234",)], "p string")
+    assert [r[0] for r in rows.select(phone_format(F.col("p"))).collect()] == ["other", "other", "digits only"]

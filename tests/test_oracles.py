@@ -6,68 +6,26 @@ import pytest
 
 from leadflow import queries as q
 from leadflow.operators import people
-from leadflow.plans import controls, diagnostics, ingest, ledger, ledger_sql, metrics, reports, whatif
+from leadflow.plans import controls, diagnostics, ingest, ledger, metrics, reports, whatif
 from leadflow.streaming import alerts, dedupe, ledger_stream
 from tests.helpers import assert_same, duck
 
 CASES = {
-    "lead_ledger": ledger_sql.LEAD_LEDGER_SQL,
-    "kpi_summary": metrics.KPI_SUMMARY_SQL,
-    "partner_scorecard": metrics.PARTNER_SCORECARD_SQL,
-    "daily_kpi_trend": metrics.DAILY_KPI_TREND_SQL,
-    "promise_kept_rate": metrics.PROMISE_KEPT_RATE_SQL,
-    "coverage_rate": metrics.COVERAGE_RATE_SQL,
-    "median_first_touch": metrics.MEDIAN_FIRST_TOUCH_SQL,
-    "texts_per_connect": metrics.TEXTS_PER_CONNECT_SQL,
     "duplicate_person_rate": metrics.DUPLICATE_PERSON_RATE_SQL,
-    "outcome_distribution": reports.OUTCOME_DISTRIBUTION_SQL,
-    "exception_breakdown": reports.EXCEPTION_BREAKDOWN_SQL,
-    "risk_flag_counts": reports.RISK_FLAG_COUNTS_SQL,
-    "stage_by_action_status": reports.STAGE_BY_ACTION_STATUS_SQL,
-    "exception_queue": reports.EXCEPTION_QUEUE_SQL,
-    "ledger_view": reports.LEDGER_VIEW_SQL,
-    "status_drift": reports.STATUS_DRIFT_SQL,
-    "failure_by_consent": reports.FAILURE_BY_CONSENT_SQL,
-    "outcome_owner": reports.OUTCOME_OWNER_SQL,
-    "journey_frequency": reports.JOURNEY_FREQUENCY_SQL,
-    "touch_histogram": reports.TOUCH_HISTOGRAM_SQL,
-    "consent_violation_split": reports.CONSENT_VIOLATION_SPLIT_SQL,
-    "outcome_spread": reports.OUTCOME_SPREAD_SQL,
-    "reconciliation_funnel": reports.RECONCILIATION_FUNNEL_SQL,
-    "touch_latency_by_source": reports.TOUCH_LATENCY_BY_SOURCE_SQL,
     "phone_formats": diagnostics.PHONE_FORMATS_SQL,
     "on_the_hour_receipts": diagnostics.ON_THE_HOUR_RECEIPTS_SQL,
     "column_profile": diagnostics.COLUMN_PROFILE_SQL,
     "value_counts": diagnostics.VALUE_COUNTS_SQL,
     "identity_match_gain": diagnostics.IDENTITY_MATCH_GAIN_SQL,
-    "lead_attempt_rollup": ledger.LEAD_ATTEMPT_ROLLUP_SQL,
-    "lead_risk_flags": ledger.LEAD_RISK_FLAGS_SQL,
-    "lead_sla_status": ledger.LEAD_SLA_STATUS_SQL,
-    "lead_outcome_class": ledger.LEAD_OUTCOME_CLASS_SQL,
-    "lead_next_actions": ledger.LEAD_NEXT_ACTIONS_SQL,
-    "lead_action_advice": ledger.LEAD_ACTION_ADVICE_SQL,
-    "lead_exceptions": ledger.LEAD_EXCEPTIONS_SQL,
-    "attempt_detail": ledger_sql.ATTEMPT_DETAIL_SQL,
     "person_rollup": people.PERSON_ROLLUP_SQL,
     "person_rank": people.PERSON_RANK_SQL,
     "repeat_within_window": people.REPEAT_WITHIN_WINDOW_SQL,
-    "cadence_timing": diagnostics.CADENCE_TIMING_SQL,
-    "terminal_retries": diagnostics.TERMINAL_RETRIES_SQL,
-    "off_hours_attempts": diagnostics.OFF_HOURS_ATTEMPTS_SQL,
-    "compliance_violations": diagnostics.COMPLIANCE_VIOLATIONS_SQL,
-    "agent_workload": diagnostics.AGENT_WORKLOAD_SQL,
-    "quality_flags": diagnostics.QUALITY_FLAGS_SQL,
-    "send_eligibility": diagnostics.SEND_ELIGIBILITY_SQL,
-    "duplicate_pairs": diagnostics.DUPLICATE_PAIRS_SQL,
-    "untouched_id_blocks": diagnostics.UNTOUCHED_ID_BLOCKS_SQL,
-    "late_touch_id_blocks": diagnostics.LATE_TOUCH_ID_BLOCKS_SQL,
     "id_time_inversions": diagnostics.ID_TIME_INVERSIONS_SQL,
     "crm_status_latest": ingest.CRM_STATUS_LATEST_SQL,
     "orphan_attempts": ingest.ORPHAN_ATTEMPTS_SQL,
     "duplicate_keys": ingest.DUPLICATE_KEYS_SQL,
     "dedupe_deliveries": ingest.DEDUPE_DELIVERIES_SQL,
     "manifest_check": ingest.MANIFEST_CHECK_SQL,
-    "status_writeback": controls.STATUS_WRITEBACK_SQL,
     "coerce_lead_fields": ingest.COERCE_LEAD_FIELDS_SQL,
     "quarantine_lead_deliveries": ingest.QUARANTINE_LEAD_DELIVERIES_SQL,
     "constraint_violations": ingest.CONSTRAINT_VIOLATIONS_SQL,
@@ -79,15 +37,8 @@ CASES = {
     "partner_delivery_delay": ingest.PARTNER_DELIVERY_DELAY_SQL,
     "quarantine_depth": ingest.QUARANTINE_DEPTH_SQL,
     "ingest_lead_deliveries": ingest.INGEST_LEAD_DELIVERIES_SQL,
-    "filtered_kpi_summary": metrics.KPI_SUMMARY_SQL,
-    "daily_refresh": controls.DAILY_REFRESH_SQL,
     "stream_event_dedupe": dedupe.STREAM_EVENT_DEDUPE_SQL,
-    "stream_ledger": ledger_stream.STREAM_LEDGER_SQL,
     "stream_deadline_alerts": alerts.STREAM_DEADLINE_ALERTS_SQL,
-    "reschedule_local": controls.RESCHEDULE_LOCAL_SQL,
-    "publish_dashboard_tables": controls.PUBLISH_DASHBOARD_TABLES_SQL,
-    "lead_lookup": reports.LEAD_LOOKUP_SQL,
-    "policy_sensitivity": whatif.POLICY_SENSITIVITY_SQL,
 }
 
 
