@@ -11,7 +11,8 @@ both is where the rows of the join are fewest.
 
 Links are checked exactly. As only groups are asked for, nodes are first
 compared with representatives of their lists, in turns; nodes that this has
-grouped are not compared again, all others are.
+grouped are not compared again. The others are compared where their
+differences from a representative agree.
 
 Shingles travel as packed arrays, dealt by hash to groups of bounded size,
 so a shingle in a third of all texts adds no more to one task than any other.
@@ -208,6 +209,45 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"))
 
 
+def _pairs_by_difference(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that can be similar, or are linked through a third, among nodes that meet in a list.
+
+    Variants of one text share most shingles, which makes their lists long
+    and says little. So each node is described by its difference from the
+    list's representative: the shingles that only one of both has. Two nodes
+    are similar if their differences are small, and then both are similar to
+    the node with the smallest one, or if they have enough of them in common.
+    The latter pairs meet where the rarest parts of their differences agree.
+    """
+    both = F.size(F.array_intersect("shared", "base"))
+    away = F.col("n") + F.size("base") - 2 * both
+    # A pair is similar if its scores sum up to at most ``unit`` times the number of differences in common.
+    unit = 2 * (100 + percent)
+    members = stored(
+        rest.select("node", "n", "component", F.col("one.b").alias("base_node")).distinct()
+        .join(sets.select("node", "shared"), "node").join(sets.select(F.col("node").alias("base_node"), F.col("shared").alias("base")), "base_node")
+        .select("base_node", "node", "component", ((100 + percent) * away - (100 - percent) * F.col("n")).alias("score"),
+                F.array_union(F.array_except("shared", "base"), F.array_except("base", "shared")).alias("differences")), "differences")
+    nearest = members.groupBy("base_node").agg(F.min(F.struct("score", "node", "component")).alias("nearest"))
+    others = members.join(nearest, "base_node").where(F.col("node") != F.col("nearest.node"))
+    to_nearest = others.where(F.col("component") != F.col("nearest.component")).select(F.col("node").alias("a"), F.col("nearest.node").alias("b"))
+
+    least = others.groupBy("base_node").agg(F.min("score").alias("least"))
+    needed = F.greatest(F.lit(1), F.ceil((F.col("score") + F.col("least")) / unit)).cast("int")
+    others = (others.join(least, "base_node").withColumn("needed", needed).where(F.size("differences") >= F.col("needed"))
+              .select("base_node", "node", "component", "score", "needed", F.explode("differences").alias("difference")))
+    uses = others.groupBy("base_node", "difference").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    ranked = (others.join(uses, ["base_node", "difference"]).groupBy("base_node", "node", "component", "score", "needed")
+              .agg(F.sort_array(F.collect_list(F.struct("uses", "difference"))).alias("found")).where(F.size("found") >= F.col("needed")))
+    first = F.slice("found", F.lit(1), F.size("found") - F.col("needed") + 1)
+    ranked = stored(ranked.select("base_node", "node", "component", "score", F.size("found").alias("size"), F.posexplode(first).alias("at", "found"))
+                    .select("base_node", "node", "component", "score", (F.col("size") - F.col("at")).alias("most"), "found.difference"), "rare-differences")
+    a, b = (ranked.select("base_node", "difference", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "score", "most"))) for s in "ab")
+    agreeing = a.join(b, (a.base_node == b.base_node) & (a.difference == b.difference) & (F.col("component_a") < F.col("component_b"))
+                      & (unit * F.least("most_a", "most_b") >= F.col("score_a") + F.col("score_b")))
+    return to_nearest.unionByName(agreeing.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))).distinct()
+
+
 def node_links(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (a, b) that connect all similar sets, directly or through others."""
     def can_link(n: Column, m: Column, most: Column) -> Column:
@@ -232,16 +272,12 @@ def node_links(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
         new = stored(_linked(met, sets, percent), "links")
         found, active = new.count(), rest.select("node").distinct().count()
         links = new if links is None else links.unionByName(new)
-        # Once representatives seldom match, the pairs that are left are compared one by one.
+        # Once representatives seldom match, the nodes that are left are told apart by their differences.
         if 20 * found <= active:
             break
         groups = stored(connected_components(links), "link-groups")
         turn += 1
-    a, b = (rest.select("point", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "most", "component"))) for s in "ab")
-    left = a.join(b, (a.point == b.point) & (F.col("component_a") < F.col("component_b"))
-                  & can_link(F.col("n_a"), F.col("n_b"), F.least("most_a", "most_b")))
-    pairs = left.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    return links.unionByName(_linked(pairs, sets, percent))
+    return links.unionByName(_linked(_pairs_by_difference(rest, sets, percent), sets, percent))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
