@@ -209,15 +209,17 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"))
 
 
-def _pairs_by_difference(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that can be similar, or are linked through a third, among nodes that meet in a list.
+def _links_by_difference(rest: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``links`` and those that are missing between nodes that meet in a list.
 
     Variants of one text share most shingles, which makes their lists long
     and says little. So each node is described by its difference from the
     list's representative: the shingles that only one of both has. Two nodes
     are similar if their differences are small, and then both are similar to
     the node with the smallest one, or if they have enough of them in common.
-    The latter pairs meet where the rarest parts of their differences agree.
+    The latter pairs meet where the rarest parts of their differences agree:
+    first each node with the most central one there, which joins most groups,
+    then all that are still in different groups.
     """
     both = F.size(F.array_intersect("shared", "base"))
     away = F.col("n") + F.size("base") - 2 * both
@@ -242,10 +244,29 @@ def _pairs_by_difference(rest: DataFrame, sets: DataFrame, percent: int) -> Data
     first = F.slice("found", F.lit(1), F.size("found") - F.col("needed") + 1)
     ranked = stored(ranked.select("base_node", "node", "component", "score", F.size("found").alias("size"), F.posexplode(first).alias("at", "found"))
                     .select("base_node", "node", "component", "score", (F.col("size") - F.col("at")).alias("most"), "found.difference"), "rare-differences")
-    a, b = (ranked.select("base_node", "difference", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "score", "most"))) for s in "ab")
-    agreeing = a.join(b, (a.base_node == b.base_node) & (a.difference == b.difference) & (F.col("component_a") < F.col("component_b"))
-                      & (unit * F.least("most_a", "most_b") >= F.col("score_a") + F.col("score_b")))
-    return to_nearest.unionByName(agreeing.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))).distinct()
+    lists = ["base_node", "difference"]
+
+    def enough(*sides: str) -> Column:
+        """Whether two nodes can have as many differences in common as they need."""
+        return unit * F.least(*(f"most_{s}" for s in sides)) >= sum(F.col(f"score_{s}") for s in sides)
+
+    def side(name: str, nodes: DataFrame) -> DataFrame:
+        return nodes.select(*lists, *(F.col(c).alias(f"{c}_{name}") for c in ("node", "component", "score", "most")))
+
+    central = ranked.groupBy(*lists).agg(F.min(F.struct("score", "node", "component", "most")).alias("c")).select(*lists, "c.*")
+    to_central = (side("a", ranked).join(side("b", central), lists).where((F.col("component_a") != F.col("component_b")) & enough("a", "b"))
+                  .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+    links = links.unionByName(stored(_linked(to_nearest.unionByName(to_central).distinct(), sets, percent), "links"))
+
+    groups = stored(connected_components(links), "link-groups")
+    ranked = ranked.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = (ranked.groupBy(*lists).agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select(*lists))
+    ranked = stored(ranked.join(apart, lists), "apart")
+    left = side("a", ranked).join(side("b", ranked).withColumnsRenamed({c: f"{c}_b" for c in lists}),
+                                  (F.col("base_node") == F.col("base_node_b")) & (F.col("difference") == F.col("difference_b"))
+                                  & (F.col("component_a") < F.col("component_b")) & enough("a", "b"))
+    pairs = left.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    return links.unionByName(_linked(pairs, sets, percent))
 
 
 def node_links(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -277,7 +298,7 @@ def node_links(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
             break
         groups = stored(connected_components(links), "link-groups")
         turn += 1
-    return links.unionByName(_linked(_pairs_by_difference(rest, sets, percent), sets, percent))
+    return _links_by_difference(rest, links, sets, percent)
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
