@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leadflow.functions.contacts import lead_timezone
 from leadflow.functions.time import to_zone
-from leadflow.operators.detail import attempt_detail
+from leadflow.operators.detail import DETAIL_COLUMNS, attempt_detail
 from leadflow.plans.ingest import crm_status_latest, split_attempts, split_leads
 from leadflow.plans.ledger import build_ledger
 from leadflow.policy import DEFAULT_POLICY, Policy
@@ -94,6 +94,39 @@ def publish_dashboard_tables(ledger: DataFrame, detail: DataFrame, root: str,
     return counts[0].unionByName(counts[1])
 
 
+def publish_detail_by_date(detail: DataFrame, root: str, version: str) -> DataFrame:
+    """Replace the attempt detail that is split by its leads' receipt date, and read it back.
+
+    ``detail`` holds the lead's ``received_at``. A reader who filters
+    ``received_date`` opens the files of those dates alone.
+    """
+    spark = detail.sparkSession
+    dated = detail.select(*DETAIL_COLUMNS, F.to_date("received_at").alias("received_date"))
+    path = pub.write_version(dated, root, version, DETAIL_DESCRIPTIONS, split_by="received_date")
+    pub.make_current(spark, root, version)
+    return spark.read.schema(dated.schema).parquet(path)
+
+
+def load_files(leads: DataFrame, attempts: DataFrame, root: str, version: str) -> DataFrame:
+    """Replace the loaded tables under ``root`` and return the loaded leads with their ``attempts_loaded``.
+
+    Rows held back are kept with their reason, and ``load_report`` tells how
+    many rows were read and loaded. All tables appear together.
+    """
+    spark = leads.sparkSession
+    accepted, rejected = split_leads(leads)
+    known, held = split_attempts(attempts, leads)
+    paths = {name: pub.write_version(df, f"{root}/{name}", version) for name, df in (
+        ("leads", accepted), ("leads_quarantine", rejected), ("outreach_attempts", known), ("attempts_held", held))}
+    loaded = {name: spark.read.parquet(path) for name, path in paths.items()}
+    counts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_read")).crossJoin(
+        loaded[name].agg(F.count(F.lit(1)).alias("rows_loaded"))) for name, df in (("leads", leads), ("outreach_attempts", attempts))]
+    pub.write_version(counts[0].unionByName(counts[1]), f"{root}/load_report", version)
+    pub.make_current(spark, root, version)
+    per_lead = loaded["outreach_attempts"].groupBy("lead_id").agg(F.count(F.lit(1)).alias("attempts_loaded"))
+    return loaded["leads"].join(per_lead, "lead_id", "left").fillna(0, ["attempts_loaded"])
+
+
 def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Identity of the inputs: file names, sizes and modification times."""
     h = hashlib.sha256()

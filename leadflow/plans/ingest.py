@@ -319,15 +319,24 @@ def crm_status_latest(updates: DataFrame) -> DataFrame:
         F.col("_l.updated_by").alias("updated_by"), "updates")
 
 
+def latest_corrections(corrections: DataFrame) -> DataFrame:
+    """One row per corrected line with each field's latest correction; NULL where it was never changed."""
+    fields = [c for c in DELIVERED_FIELDS if c in corrections.columns]
+    latest = corrections.groupBy(*LINE_KEY).agg(*(
+        F.max(F.when(F.col(c).isNotNull(), F.struct("corrected_at", c))).alias(c) for c in fields))
+    return latest.select(*LINE_KEY, *(F.col(c)[c].alias(c) for c in fields))
+
+
 def replay_quarantine(quarantined: DataFrame, corrections: DataFrame,
                       loaded: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Replay corrected quarantined lines into the loaded leads, once each.
 
     ``quarantined`` holds raw lines (all text, as from ``quarantine_with_raw``);
-    ``corrections`` has ``batch_id``, ``line_no`` and any delivered field as
-    corrected text (NULL keeps the original). Corrected lines are validated
-    again; those that pass are ingested like fresh lines and added unless
-    their lead_id is already loaded, so replaying twice adds nothing.
+    ``corrections`` has one row per line (see ``latest_corrections``) with any
+    delivered field as corrected text (NULL keeps the original). Corrected
+    lines are validated again and ingested like fresh ones. A retry of a
+    partner lead that is loaded already adds nothing and is cleared; a line
+    that claims the ``lead_id`` of another lead stays in the quarantine.
     Returns (leads after replay, leads added, lines still quarantined).
     """
     col = F.col
@@ -336,11 +345,13 @@ def replay_quarantine(quarantined: DataFrame, corrections: DataFrame,
         corrections.select(*LINE_KEY, *[col(c).alias(f"fix_{c}") for c in fields]), LINE_KEY, "inner")
     fixed = fixed.select(*[F.coalesce(col(f"fix_{c}"), col(c)).alias(c) if c in fields else col(c)
                            for c in quarantined.columns if c not in ("reason", "rule_count")])
-    checked = line_findings(fixed)
-    passing = checked.where(F.size("_rules") == 0).select(*LINE_KEY)
-    new_leads, _ = ingest_lead_deliveries(fixed.join(passing, LINE_KEY, "left_semi"))
-    added = new_leads.join(loaded.select("lead_id"), "lead_id", "left_anti")
-    remaining = quarantined.join(passing, LINE_KEY, "left_anti")
+    passing = fixed.join(line_findings(fixed).where(F.size("_rules") == 0).select(*LINE_KEY), LINE_KEY, "left_semi")
+    fresh = passing.join(loaded.select("source", "partner_lead_id"), ["source", "partner_lead_id"], "left_anti")
+    added, repeated_ids = ingest_lead_deliveries(fresh.join(loaded.select("lead_id"), "lead_id", "left_anti"))
+    clashing = fresh.join(loaded.select("lead_id"), "lead_id", "left_semi").select(*LINE_KEY)
+    cleared = (passing.select(*LINE_KEY).join(clashing, LINE_KEY, "left_anti")
+               .join(repeated_ids.select(*LINE_KEY), LINE_KEY, "left_anti"))
+    remaining = quarantined.join(cleared, LINE_KEY, "left_anti")
     return loaded.unionByName(added.select(*loaded.columns)), added, remaining
 
 

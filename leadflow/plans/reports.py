@@ -222,3 +222,16 @@ def send_eligibility(ledger_with_facts: DataFrame) -> DataFrame:
 
 
 # The default lookup (the lead with the most attempts, ties by id) as DuckDB SQL.
+
+
+SELECTED_LEAD_COLUMNS = ["lead_id", "source", "received_date", "sms_consent", "primary_outcome", "next_action_status",
+                         "critical_exception", "next_expected_action"]
+SELECTED_ATTEMPT_COLUMNS = ["attempt_id", "attempt_number", "attempted_at", "channel", "agent_id", "status",
+                            "minutes_since_received", "what_it_meant", "should_have_triggered", "lead_local_hour",
+                            "outside_quiet_hours", "sms_without_consent", "after_connect"]
+
+
+def with_attempt_history(selected: DataFrame, detail: DataFrame) -> DataFrame:
+    """Leads of the ledger, each with all its attempts; one row without attempt values if it has none."""
+    return selected.select(*SELECTED_LEAD_COLUMNS).join(
+        detail.select("lead_id", *SELECTED_ATTEMPT_COLUMNS), "lead_id", "left")

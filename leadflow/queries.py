@@ -13,8 +13,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators import blocks, clusters, detail as det, people as ppl
-from leadflow.plans import controls, diagnostics as dg, ingest, metrics as m, reports as r, whatif
+from leadflow.plans import controls, diagnostics as dg, history, ingest, metrics as m, partners, reports as r, whatif
 from leadflow.plans import ledger as lg
+from leadflow.sources.csv_files import read_csv_table
 from leadflow.sources.tables import read_table, table_path
 from leadflow.session import work_path
 
@@ -102,6 +103,24 @@ def filtered_kpi_summary(spark, d, **filters):
     return m.filtered_kpi_summary(_ledger(spark, d), **filters)
 
 
+def dashboard_selection(spark, d, action_statuses=("Overdue", "Overdue 1h+", "Overdue 24h+"), **filters):
+    """The leads of a dashboard selection (overdue ones by default), each with its full attempt history."""
+    selected = m.filter_ledger(_ledger(spark, d), action_statuses=action_statuses, **filters)
+    return r.with_attempt_history(selected, _detail(spark, d))
+
+
+def lead_state_history(spark, d):
+    return history.lead_state_history(_leads(spark, d), _attempts(spark, d))
+
+
+def backlog_history(spark, d):
+    return history.backlog_history(_leads(spark, d), _attempts(spark, d))
+
+
+def partner_overlap(spark, d):
+    return partners.partner_overlap(_leads(spark, d), _attempts(spark, d))
+
+
 def daily_kpi_trend(spark, d):
     return m.daily_kpi_trend(_ledger(spark, d))
 
@@ -335,6 +354,18 @@ def manifest_check(spark, d):
     return ingest.manifest_check(read_table(spark, d, "delivery_manifests"), _deliveries(spark, d))
 
 
+def intake_reconciliation(spark, d):
+    return partners.intake_reconciliation(read_table(spark, d, "delivery_manifests"), _deliveries(spark, d))
+
+
+def replay_quarantine(spark, d):
+    """The leads that corrected partner lines add to those loaded from the files."""
+    lines = _deliveries(spark, d)
+    corrections = ingest.latest_corrections(read_table(spark, d, "lead_corrections"))
+    loaded, _ = ingest.ingest_lead_deliveries(lines)
+    return ingest.replay_quarantine(ingest.quarantine_with_raw(lines), corrections, loaded)[1]
+
+
 def schema_drift_profile(spark, d):
     return ingest.schema_drift_profile(_deliveries(spark, d))
 
@@ -370,8 +401,23 @@ def reschedule_local(spark, d):
     return controls.reschedule_local(_ledger(spark, d))
 
 
+def new_version() -> str:
+    return datetime.now().strftime("%Y%m%dT%H%M%S%f")
+
+
+def attempt_detail_partitioned(spark, d, version: str | None = None):
+    return controls.publish_detail_by_date(_detail(spark, d, keep_context=True), _out(spark, d, "detail_by_date"),
+                                           version or new_version())
+
+
+def load_csv_files(spark: SparkSession, leads_path: str, attempts_path: str, out_root: str) -> DataFrame:
+    """Load the leads file and the telecom log from CSV into the tables under ``out_root``."""
+    return controls.load_files(read_csv_table(spark, leads_path, "leads"),
+                               read_csv_table(spark, attempts_path, "outreach_attempts"), out_root, new_version())
+
+
 def publish_dashboard_tables(spark, d, version: str | None = None):
-    version = version or datetime.now().strftime("%Y%m%dT%H%M%S%f")
+    version = version or new_version()
     return controls.publish_dashboard_tables(_ledger(spark, d), _detail(spark, d),
                                              _out(spark, d, "published"), version)
 
@@ -408,3 +454,10 @@ def stream_ledger(spark, d):
 def stream_deadline_alerts(spark, d):
     from leadflow.streaming import ledger_stream
     return ledger_stream.current_alerts(spark, _streams(spark, d))
+
+
+def stream_waiting_leads(spark, d):
+    from leadflow.streaming import waiting
+    root = _out(spark, d, "stream")
+    waiting.start_waiting_stream(spark, d, root).awaitTermination()
+    return waiting.waiting_leads(spark, root)

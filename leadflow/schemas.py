@@ -41,6 +41,9 @@ LEAD_DELIVERIES = _struct(("batch_id", S), ("line_no", I), ("landed_at", NTZ),
 DELIVERY_MANIFESTS = _struct(("batch_id", S), ("source", S), ("expected_rows", L),
                              ("sent_at", NTZ))
 
+LEAD_CORRECTIONS = _struct(("batch_id", S), ("line_no", L), ("corrected_at", NTZ), *[(n, S) for n in (
+    "lead_id", "received_at", "first_name", "last_name", "phone", "consent_sms", "consent_call",
+    "property_zip", "lead_type", "status")])
 LEAD_EVENTS = _struct(("event_id", S), ("kind", S), ("event_time", TS), ("arrived_at", TS),
                       ("lead", LEADS), ("attempt", ATTEMPTS))
 
@@ -57,6 +60,7 @@ TABLES: dict[str, T.StructType] = {
     "crm_status_updates": CRM_STATUS_UPDATES,
     "lead_deliveries": LEAD_DELIVERIES,
     "delivery_manifests": DELIVERY_MANIFESTS,
+    "lead_corrections": LEAD_CORRECTIONS,
     "lead_events": LEAD_EVENTS,
     "policy_scenarios": POLICY_SCENARIOS,
 }

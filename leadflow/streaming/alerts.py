@@ -1,11 +1,9 @@
 """Deadline alerts: every deadline a lead missed, and when it was resolved.
 
-For a lead with attempts a1..an (time order), the state after k attempts
-has a next-action deadline. It is missed when a(k+1) comes strictly after
-it, or, for the last state, when the clock passes it. Running totals over
-each lead's attempts (``ordered_within``, in attempt-hour slices) give all
-n+1 states in one pass; a connect leaves no deadline, which cancels any
-pending alert.
+The state of a lead after k attempts has a next-action deadline. It is
+missed when the next attempt comes strictly after it, or, for the last
+state, when the clock passes it. A connect leaves no deadline, which
+cancels any pending alert.
 """
 
 from __future__ import annotations
@@ -13,10 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from leadflow.functions import classify as C
-from leadflow.functions.attempts import is_connect, is_failed
 from leadflow.functions.time import minutes_between, rounded
-from leadflow.operators.rollup import distinct_attempts
-from leadflow.operators.sequence import hour_slice, ordered_within
+from leadflow.operators.states import lead_states
 from leadflow.policy import DEFAULT_POLICY, Policy
 from leadflow.streaming.events import PAYLOADS_SQL
 
@@ -27,40 +23,10 @@ def deadline_states(leads: DataFrame, attempts: DataFrame,
     far), due_at, expected_action and next_at (the following attempt, NULL
     for the last state). Independent of the clock."""
     col = F.col
-    lead_side = leads.select("lead_id", "received_at", "consent_sms")
-    a = distinct_attempts(attempts).join(lead_side.select("lead_id"), "lead_id", "left_semi")
-    ts, status = col("attempted_at"), col("status")
-    seq = ordered_within(
-        a, ["lead_id"], ["attempted_at", "attempt_id"], hour_slice("attempted_at"), rank="k",
-        following=["attempted_at"],
-        running_sum={"reachable_attempts": F.when(~is_failed(status), 1).otherwise(0).cast("bigint"),
-                     "texts": F.when(col("channel") == "sms", 1).otherwise(0).cast("bigint")},
-        running_min={"first_attempt_at": ts,
-                     "first_connect_at": F.when(is_connect(status, policy.connect_statuses), ts)})
-    states = seq.select("lead_id", "k", "reachable_attempts", "texts", "first_attempt_at",
-                        ts.alias("last_attempt_at"), "first_connect_at",
-                        col("next_attempted_at").alias("next_at"))
-    first = a.groupBy("lead_id").agg(F.min("attempted_at").alias("next_at"))
-    zero = lead_side.join(first, "lead_id", "left").select(
-        "lead_id", F.lit(0).alias("k"), F.lit(0).cast("bigint").alias("reachable_attempts"),
-        F.lit(0).cast("bigint").alias("texts"), F.lit(None).cast("timestamp_ntz").alias("first_attempt_at"),
-        F.lit(None).cast("timestamp_ntz").alias("last_attempt_at"),
-        F.lit(None).cast("timestamp_ntz").alias("first_connect_at"), "next_at")
-    s = states.unionByName(zero).join(lead_side, "lead_id")
-    touches = C.expected_touches(col("consent_sms"), policy.touches_with_sms, policy.touches_without_sms)
-    s = s.select("*", col("k").cast("bigint").alias("attempts"), touches.alias("expected_touches"))
-    s = s.withColumn("primary_outcome", C.primary_outcome(
-        col("attempts"), col("reachable_attempts"), col("first_connect_at"), col("expected_touches")))
-    due = C.next_action_due_at(
-        {k: col(k) for k in ["attempts", "reachable_attempts", "first_connect_at", "texts", "consent_sms",
-                             "received_at", "first_attempt_at", "last_attempt_at", "expected_touches",
-                             "primary_outcome"]},
-        {k: F.lit(getattr(policy, k)) for k in ["sla_minutes", "dead_end_due_minutes", "sms_due_minutes",
-                                                "call2_due_minutes"]})
     f = F.lit(False)
     action = C.next_expected_action(col("primary_outcome"), col("texts"), col("consent_sms"), f, f, f)
-    return (s.select("lead_id", "k", "next_at", due.alias("due_at"), action.alias("expected_action"))
-            .where(col("due_at").isNotNull()))
+    return (lead_states(leads, attempts, policy).where(col("next_action_due_at").isNotNull())
+            .select("lead_id", "k", "next_at", col("next_action_due_at").alias("due_at"), action.alias("expected_action")))
 
 
 def missed_deadlines(states: DataFrame, clock: Column) -> DataFrame:
