@@ -286,7 +286,9 @@ def node_links(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
         lists = (rest.groupBy("point").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
                                            F.min("n").alias("least_n"), F.min(order).alias("one"))
                  .where("lo != hi").select("point", "least_n", "one"))
-        rest = stored(rest.join(lists, "point").where(can_link(F.col("n"), F.col("least_n"), F.least("most", "least_n"))), "unlinked")
+        # A match has at least ``percent`` of a node's shingles, and may be larger than the smallest set in the list.
+        smallest_match = F.greatest("least_n", F.ceil(F.col("n") * percent / 100))
+        rest = stored(rest.join(lists, "point").where(can_link(F.col("n"), smallest_match, F.col("most"))), "unlinked")
         # Each node meets one representative of its lists that is not in its group.
         met = (rest.where(F.col("one.other") != F.col("component")).groupBy(F.col("node").alias("a"))
                .agg(F.min("one").alias("one")).select("a", F.col("one.b").alias("b")))

@@ -25,18 +25,8 @@ def as_docs(spark, texts, sources=("s0", "s1", None)):
                                   for i, t in enumerate(texts)], DOCS)
 
 
-def test_near_copies_equal_brute_force(spark):
-    rng = random.Random(1)
-    texts = [None, "", " \n ", "One two", "one TWO", "one", "a b c d", "É b c d", "é b c d"]
-    for _ in range(25):
-        base = [rng.choice("abcdefghijklmnop") * rng.randint(1, 4) for _ in range(rng.choice([12, 60, 200]))]
-        for _ in range(rng.randint(1, 8)):
-            copy = list(base)
-            for _ in range(rng.randint(0, len(base) // 25)):
-                copy[rng.randrange(len(copy))] = rng.choice(["x", "yy", "zzz"])
-            texts.append(" ".join(copy))
-    texts += texts[20:30]
-
+def plain_groups(texts):
+    """Shingle set and group of each text, by comparing all pairs."""
     def shingles(t):
         words = (t or "").encode().lower().split()
         return {tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
@@ -51,10 +41,43 @@ def test_near_copies_equal_brute_force(spark):
                 if a and b and 100 * len(a & b) >= 85 * len(a | b) and group[i] != group[j]:
                     group[i] = group[j] = min(group[i], group[j])
                     changed = True
+    return sets, group
+
+
+def test_near_copies_equal_brute_force(spark):
+    rng = random.Random(1)
+    texts = [None, "", " \n ", "One two", "one TWO", "one", "a b c d", "É b c d", "é b c d"]
+    for _ in range(25):
+        base = [rng.choice("abcdefghijklmnop") * rng.randint(1, 4) for _ in range(rng.choice([12, 60, 200]))]
+        for _ in range(rng.randint(1, 8)):
+            copy = list(base)
+            for _ in range(rng.randint(0, len(base) // 25)):
+                copy[rng.randrange(len(copy))] = rng.choice(["x", "yy", "zzz"])
+            texts.append(" ".join(copy))
+    texts += texts[20:30]
+
+    sets, group = plain_groups(texts)
     found = near_copies.similar_groups(as_docs(spark, texts)).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))]
 
 
+def test_excerpt_does_not_part_longer_near_copies(spark, monkeypatch):
+    # Pages made up for the test: one site header, an own date line and an article; each article also stands alone.
+    rng = random.Random(6)
+    header = [f"menu{i}" for i in range(30)]
+    texts = []
+    for copies in (2, 2, 3, 10, 1, 1, 1, 1):
+        article = [str(rng.randrange(10**6)) for _ in range(83)]
+        texts += [" ".join(header + [f"date{len(texts)}.{k}.{i}" for i in range(3)] + article) for k in range(copies)]
+        texts.append(" ".join(article))
+    _, group = plain_groups(texts)
+    assert len(set(group)) == 16
+    for boundary in (0, 10**6):
+        monkeypatch.setattr(near_copies, "heavy_from", lambda sets, b=boundary: b)
+        found = near_copies.similar_groups(as_docs(spark, texts)).collect()
+        assert [r.component_id for r in sorted(found)] == group
+
+
 def test_light_and_heavy_sets_give_the_same_links(spark, monkeypatch):
     rng = random.Random(2)
     texts = []
