@@ -3,7 +3,8 @@
 Documents are summed to cells of source, language and topic. Raking scales
 the cells' token weights in turn until the share of every source, language
 and topic meets its target. Each document is then drawn with its cell's
-calibrated probability. Only built-in DataFrame operations are used.
+calibrated probability; where a target needs more text than a cell has, its
+documents count several times. Only built-in DataFrame operations are used.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ DIMENSIONS = ("source", "lang", "topic")
 #: Target shares are the corpus's own, flattened by this power: 1 keeps them, 0 makes all equal.
 FLATTEN = 0.9
 SWEEPS = 8
+#: Tokens of the mix, as a multiple of the corpus's own.
+TOKEN_BUDGET = 1.0
 NONE = "(none)"
 
 
@@ -56,15 +59,15 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = SWEEPS)
 def drawing_rates(sized: DataFrame) -> DataFrame:
     """Per cell its ``weight`` (scaled to its tokens) and the ``probability`` to draw a document.
 
-    The most wanted cell is drawn whole, so that no probability passes 1 and
-    the drawn tokens meet all targets in expectation.
+    The token budget sets the scale, so a rare cell has no say in how much of
+    the others is drawn. A cell that has less than its part is drawn whole.
     """
     cells = stored(sized.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "mix-cells")
     raked = stored(rake(cells, {d: flattened_targets(cells, d) for d in DIMENSIONS}), "mix-raked")
-    top = raked.agg(F.max("ratio").alias("_top"))
     total = cells.agg(F.sum("tokens").alias("_all"))
-    return stored(raked.crossJoin(top).crossJoin(total).select(
-        *DIMENSIONS, (F.col("ratio") * F.col("_all")).alias("weight"), (F.col("ratio") / F.col("_top")).alias("probability")), "mix-rates")
+    weight = F.col("ratio") * F.col("_all")
+    return stored(raked.crossJoin(total).select(
+        *DIMENSIONS, weight.alias("weight"), F.least(F.lit(1.0), weight * TOKEN_BUDGET).alias("probability")), "mix-rates")
 
 
 def is_drawn(key: Column, probability: Column, seed: int = 0) -> Column:
@@ -72,6 +75,12 @@ def is_drawn(key: Column, probability: Column, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 52)) < probability * float(1 << 52)
 
 
+def copies(key: Column, weight: Column) -> Column:
+    """How often a document is used, so that the tokens meet all targets in expectation."""
+    wanted = weight * TOKEN_BUDGET
+    return F.floor(wanted) + is_drawn(key, wanted - F.floor(wanted)).cast("long")
+
+
 def _sized(docs: DataFrame, *keep: str) -> DataFrame:
     topic = F.col("topic") if "topic" in docs.columns else length_class(F.col("text"))
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
@@ -80,7 +89,7 @@ def _sized(docs: DataFrame, *keep: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's tokens, weight, probability and whether it is drawn.
+    """Every document's tokens, weight, probability, whether it is drawn and how many copies the mix takes.
 
     A document without words belongs to a mix of any shares and is never
     drawn unless its cell is.
@@ -90,11 +99,15 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return (sized.join(rates, list(DIMENSIONS), "left")
             .select("doc_id", *DIMENSIONS, "tokens", F.coalesce("weight", F.lit(0.0)).alias("weight"),
                     F.coalesce("probability", F.lit(0.0)).alias("probability"))
-            .withColumn("drawn", is_drawn(F.col("doc_id"), F.col("probability"))))
+            .withColumn("drawn", is_drawn(F.col("doc_id"), F.col("probability")))
+            .withColumn("copies", copies(F.col("doc_id"), F.col("weight"))))
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents drawn for the target mix, with their own columns."""
+    """The documents drawn for the target mix, once each, with their own columns.
+
+    As no text is repeated, a source with less than its target stays below it.
+    """
     rates = drawing_rates(_sized(docs))
     topic = F.col("topic") if "topic" in docs.columns else length_class(F.col("text"))
     values = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic}

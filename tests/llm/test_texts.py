@@ -209,6 +209,19 @@ def test_drawn_documents_keep_their_columns(spark):
     assert drawn.exceptAll(docs).count() == 0
 
 
+def test_one_tiny_source_hardly_changes_the_mix(spark, tmp_path):
+    texts = ["some words here " * 20] * 3_000
+    docs = as_docs(spark, texts, sources=["s0"] * 7 + ["s1"] * 2 + ["s2"])
+    odd = docs.unionByName(spark.createDataFrame([(9_999, texts[0], "en", "new", 1)], DOCS))
+    before, after = (mixing.draw_mix(spark, d, "").count() for d in (docs, odd))
+    assert before > 2_700 and abs(after - before) < 30
+    odd.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = mixing.mixed_documents(spark, str(tmp_path)).collect()
+    assert sum(r.drawn for r in rows) == after and all(r.drawn == (r.copies > 0) for r in rows)
+    assert abs(sum(r.copies for r in rows) - 3_001) < 90
+    assert [r.copies > 1 for r in rows if r.source == "new"] == [True]
+
+
 def test_tokenizer_file_is_byte_level():
     with open(TOKENIZER, encoding="utf-8") as f:
         assert json.load(f)["pre_tokenizer"]["type"] == "ByteLevel"
