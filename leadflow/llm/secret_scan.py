@@ -1,10 +1,10 @@
 """Secrets in documents, told from copied examples by who owns them.
 
 Three patterns find assigned credentials, cloud access keys and long hex
-strings. A fourth finds other key-like words; those that few owners and few
-repositories use are reported as live-looking, while strings that many
-share are examples that people copy. Everything runs as built-in SQL
-functions.
+strings. A fourth finds other key-like words; those that few owners use are
+reported as live-looking, however many documents repeat them, while strings
+that many owners share are examples that people copy. Everything runs as
+built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ HEX = r"[0-9a-f]{24,}"
 #: A word of 16 or more letters and digits with at least one of each after its first characters.
 KEY_LIKE = r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9][0-9]*[A-Za-z])[A-Za-z0-9]{16,}"
 KINDS = ("assign", "access", "hex", "key")
-#: A string used by more owners or repositories than this is a copied example.
+#: A string used by more owners than this is a copied example.
 MAX_OWNERS = 2
-MAX_REPOSITORIES = 20
 
 
 def _matches(text: Column, pattern: str, kind: int, value_group: int = 0, least: int = 0) -> Column:
@@ -45,33 +44,31 @@ def _matches(text: Column, pattern: str, kind: int, value_group: int = 0, least:
     return F.when(text.rlike(pattern), F.filter(spans, lambda s: s["size"] >= least)).otherwise(none)
 
 
-def find_candidates(docs: DataFrame, key: str, text: str, owner: str, repository: str) -> DataFrame:
-    """One row per document: a row number, ``key``, its owner and repository, and all candidate spans."""
+def find_candidates(docs: DataFrame, key: str, text: str, owner: str) -> DataFrame:
+    """One row per document: a row number, ``key``, its owner and all candidate spans."""
     body = F.coalesce(F.col(text), F.lit(""))
     found = F.concat(_matches(body, ASSIGNED, 0, value_group=2, least=6), _matches(body, ACCESS_KEY, 1),
                      _matches(body, HEX, 2), _matches(body, KEY_LIKE, 3))
     return docs.select(F.monotonically_increasing_id().alias("_row"), F.col(key).alias("key"), F.col(owner).alias("owner"),
-                       F.col(repository).alias("repository"), found.alias("spans"))
+                       found.alias("spans"))
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
-    """Per candidate hash, in how many repositories and under how many owners it occurs (nulls count as one)."""
-    uses = (candidates.where(F.size("spans") > 0).select("owner", "repository", F.explode("spans.hash").alias("hash"))
-            .distinct())
-    by_owner = uses.groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("n"))
-    return by_owner.groupBy("hash").agg(F.sum("n").alias("repositories"), F.count(F.lit(1)).alias("owners"))
+    """Per candidate hash, under how many owners it occurs (nulls count as one)."""
+    uses = candidates.where(F.size("spans") > 0).select("owner", F.explode("spans.hash").alias("hash")).distinct()
+    return uses.groupBy("hash").agg(F.count(F.lit(1)).alias("owners"))
 
 
-def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source", repository: str = "doc_id",
-         max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
+def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source",
+         max_owners: int = MAX_OWNERS) -> DataFrame:
     """One row per input row with ``spans``: start, kind, end, and ``live`` if few own the string.
 
     Key-like words appear only if live; spans of the other kinds always stay.
     A null or empty text has no spans; repeated rows are scanned each on
     their own.
     """
-    candidates = stored(find_candidates(docs, key, text, owner, repository), "secret-candidates")
-    counts = ownership(candidates).select("hash", ((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)).alias("live"))
+    candidates = stored(find_candidates(docs, key, text, owner), "secret-candidates")
+    counts = ownership(candidates).select("hash", (F.col("owners") <= max_owners).alias("live"))
     judged = (candidates.where(F.size("spans") > 0).select("_row", F.inline("spans")).join(counts, "hash")
               .where((F.col("kind") < 3) | F.col("live"))
               .groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "live"))).alias("found")))
@@ -106,7 +103,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with every secret found replaced by its kind in angle brackets."""
     kept = stored(docs.withColumn("_id", F.monotonically_increasing_id()), "secret-texts")
-    found = (scan(kept, key="_id", repository="doc_id").where(F.size("spans") > 0).select("_id", F.col("spans").alias("_spans")))
+    found = (scan(kept, key="_id").where(F.size("spans") > 0).select("_id", F.col("spans").alias("_spans")))
     names = F.array(*map(F.lit, KINDS))
     # Overlapping spans are cut where the earlier one ends.
     masked = F.aggregate(

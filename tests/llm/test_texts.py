@@ -120,6 +120,12 @@ def test_secrets_equal_plain_search(spark):
     assert masked[8] == "\U0001f600 <assign>'" and masked[9] == "see <key> here" and masked[0] is None and masked[10] == texts[10]
 
 
+def test_key_of_one_owner_stays_live_in_many_documents(spark):
+    # A key made up for the test, in the footer of one source's pages.
+    docs = as_docs(spark, [f"page {i} key Qw3rtyUiop4sdfgh" for i in range(60)], sources=("s0",))
+    assert all([s.live for s in r.spans] == [True] for r in secret_scan.scan(docs).collect())
+
+
 def test_pieces_hold_every_token_once(spark):
     texts = [None, "", "Hello  world <|endoftext|>\n\n xé\x1c", "word " * 5_000, "same", "same"] + ["some words " * n for n in range(1, 60)]
     tokenizer = Tokenizer.from_file(TOKENIZER)
