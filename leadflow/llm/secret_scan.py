@@ -17,8 +17,14 @@ from leadflow.llm.storage import documents, stored
 ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-#: A word of 16 or more letters and digits with at least one of each after its first characters.
-KEY_LIKE = r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9][0-9]*[A-Za-z])[A-Za-z0-9]{16,}"
+_KEY_CHARACTER = "[A-Za-z0-9+/_-]"
+#: 16 letters and digits in a row, with a digit before a letter.
+_PLAIN_RUN = r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9]+[A-Za-z])[A-Za-z0-9]{16}"
+#: Digits, capitals and small letters that change often, unlike the words of a path or a title.
+_MIXED = (f"(?={_KEY_CHARACTER}*?[0-9])(?={_KEY_CHARACTER}*?[A-Z])(?={_KEY_CHARACTER}*?[a-z])"
+          f"(?:{_KEY_CHARACTER}*?(?:[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z])){{4}}")
+#: A whole word of 16 or more characters of base64, in either alphabet, that looks random.
+KEY_LIKE = f"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}*?{_PLAIN_RUN}|{_MIXED}){_KEY_CHARACTER}{{16,}}={{0,2}}"
 KINDS = ("assign", "access", "hex", "key")
 #: A string used by more owners than this is a copied example.
 MAX_OWNERS = 2

@@ -126,6 +126,17 @@ def test_key_of_one_owner_stays_live_in_many_documents(spark):
     assert all([s.live for s in r.spans] == [True] for r in secret_scan.scan(docs).collect())
 
 
+def test_keys_with_symbols_are_masked_whole(spark):
+    # Random keys made up for the test, in both base64 alphabets.
+    rng = random.Random(7)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(letters + ("+/" if i % 2 else "_-"), k=40)) + "=" * (i % 3) for i in range(300)]
+    plain = ["see example.com/News/2019/the-Best-Places-to-visit", "id 550e8400-e29b-41d4-a716-446655440000", "-" * 5_000, "zY" + "z" * 50_000]
+    docs = as_docs(spark, [f"use {k} here" for k in keys] + plain)
+    masked = [r.text for r in secret_scan.mask_secrets(spark, docs, "").orderBy("doc_id").collect()]
+    assert masked == ["use <key> here"] * len(keys) + plain
+
+
 def test_pieces_hold_every_token_once(spark):
     texts = [None, "", "Hello  world <|endoftext|>\n\n xé\x1c", "word " * 5_000, "same", "same"] + ["some words " * n for n in range(1, 60)]
     tokenizer = Tokenizer.from_file(TOKENIZER)
