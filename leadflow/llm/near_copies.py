@@ -328,11 +328,14 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without near copies, and the smallest id of each group of them.
+    """The documents without near copies, and the row with the smallest id of each group of them.
 
-    Near copies share four fifths of their five-word shingles. Documents
-    without an id stay, as do rows that repeat the id that is kept.
+    Near copies share four fifths of their five-word shingles. Rows are told
+    apart by a number of their own, as ids may be missing or repeated.
     """
-    groups = similar_groups(docs, width=5, percent=80)
-    copies = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = stored(similar_groups(rows, key="_row", width=5, percent=80).join(rows.select("_row", "doc_id"), "_row"), "row-groups")
+    # A row without an id is kept only if its whole group has none.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(F.col("first._row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)

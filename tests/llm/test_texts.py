@@ -78,6 +78,16 @@ def test_excerpt_does_not_part_longer_near_copies(spark, monkeypatch):
         assert [r.component_id for r in sorted(found)] == group
 
 
+def test_copies_are_removed_by_row(spark):
+    # Rows made up for the test: id 5 stands for two texts, one of them a copy; id 1 is repeated.
+    text, other = (" ".join(f"{w}{i}" for i in range(40)) for w in ("a", "b"))
+    rows = [(5, text), (5, other), (1, text), (1, text), (None, text), (None, "alone"), (7, ""), (8, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s0", 1) for i, t in rows], DOCS)
+    kept = near_copies.keep_one_per_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, text), (5, other), (None, "alone"), (7, ""), (8, None)])
+
+
 def test_light_and_heavy_sets_give_the_same_links(spark, monkeypatch):
     rng = random.Random(2)
     texts = []
