@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from leadflow.llm.sampling import count_features, is_held_out, labelled_sample
-from leadflow.llm.storage import documents
+from leadflow.llm.storage import documents, unused
 from leadflow.llm.words import NON_LETTERS, chunks
 
 #: Documents learned from, per language at most (about).
@@ -149,6 +149,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is clear, with ``lang`` set to what their text says."""
     model = train(docs)
-    found = docs.withColumn("_found", identify(model, F.col("text")))
-    return (found.where((F.col("_found.lang_pred") != UNKNOWN) & ~F.col("_found.ambiguous"))
-            .withColumn("lang", F.col("_found.lang_pred")).select(docs.columns))
+    answer = unused(docs, "_found")
+    found = docs.withColumn(answer, identify(model, F.col("text")))
+    return (found.where((F.col(answer)["lang_pred"] != UNKNOWN) & ~F.col(answer)["ambiguous"])
+            .withColumn("lang", F.col(answer)["lang_pred"]).select(docs.columns))

@@ -27,19 +27,30 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from leadflow.llm.storage import documents, stored
-from leadflow.llm.words import chunks, mix, split_words, text_bytes, windows
+from leadflow.llm.storage import documents, stored, unused
+from leadflow.llm.words import cut_text, mix, split_words, text_chunks, windows
 from leadflow.operators.components import connected_components
 
 WIDTH = 4
 PERCENT = 85
 #: Shingles that one task counts at a time (about).
-GROUP_SHINGLES = 4_000_000
-_HELD = 4_000_000
+GROUP_SHINGLES = 1_000_000
+_HELD = 1_000_000
+#: Longer texts are hashed in parts.
+_LONG_BYTES = 4 << 20
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes (48 bits) of each text; a text with fewer words is one shingle."""
+    if len(texts) == 1 and len(texts[0]) > 2 * _LONG_BYTES:
+        parts = [_shingles([part], width)[0] for part in cut_text(texts[0], _LONG_BYTES, width - 1)
+                 if len(split_words([part]).starts) >= width]
+        if parts:
+            return [np.unique(np.concatenate(parts))]
+    return _shingles(texts, width)
+
+
+def _shingles(texts: list[bytes], width: int) -> list[np.ndarray]:
     words = split_words([t.lower() for t in texts])
     grams = windows(words.hashes, width) >> np.uint64(16)
     out = []
@@ -73,7 +84,7 @@ def nodes_of(docs: DataFrame, key: str, text: str, width: int = WIDTH) -> DataFr
     """Per row its ``key``, set size ``n`` and ``node``; a text without words has size 0 and no node."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for texts in chunks(text_bytes(batch.column(1))) for s in shingle_sets(texts, width)]
+            sets = [s for texts in text_chunks(batch.column(1)) for s in shingle_sets(texts, width)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([_node(s) if len(s) else None for s in sets], pa.int64())], ["key", "n", "node"])
@@ -120,7 +131,7 @@ def shared_shingles(docs: DataFrame, text: str, parts: int, width: int = WIDTH,
         schema = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("nodes", "sizes", "counts", "shingles", "uses"))])
         seen: set[int] = set()
         for batch in batches:
-            for texts in chunks(text_bytes(batch.column(0))):
+            for texts in text_chunks(batch.column(0)):
                 for found in shingle_sets(texts, width):
                     name = _node(found) if len(found) else None
                     if name is not None and name not in seen:
@@ -333,9 +344,10 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     Near copies share four fifths of their five-word shingles. Rows are told
     apart by a number of their own, as ids may be missing or repeated.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = stored(similar_groups(rows, key="_row", width=5, percent=80).join(rows.select("_row", "doc_id"), "_row"), "row-groups")
+    row = unused(docs, "_row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = stored(similar_groups(rows, key=row, width=5, percent=80).join(rows.select(row, "doc_id"), row), "row-groups")
     # A row without an id is kept only if its whole group has none.
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select(F.col("first._row").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("row")))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(F.col("first.row").alias(row))
+    return rows.join(kept, row, "left_semi").select(docs.columns)

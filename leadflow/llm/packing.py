@@ -47,11 +47,20 @@ class TextEncoder:
         byte_of = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(other)}
         ranks = {bytes(map(byte_of.__getitem__, token)): i
                  for token, i in spec["model"]["vocab"].items() if token not in special}
+        self._path = tokenizer_path
+        self._slow = None
         self._encoding = tiktoken.Encoding(os.path.basename(tokenizer_path), pat_str=WORD_PATTERN,
                                            mergeable_ranks=ranks, special_tokens=special)
 
     def __call__(self, text: str) -> bytes:
-        ids = self._encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+        try:
+            ids = self._encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+        except ValueError:
+            # Its pattern search gives up on very long runs of white space.
+            if self._slow is None:
+                from tokenizers import Tokenizer
+                self._slow = Tokenizer.from_file(self._path)
+            ids = np.array(self._slow.encode(text, add_special_tokens=False).ids)
         return ids.astype("<u4", copy=False).tobytes()
 
 

@@ -3,9 +3,10 @@
 A document fails outright when it is very short or mostly repeats itself.
 Further rules compare a ratio with a cutoff. Cutoffs are chosen per stratum
 on labelled documents: going from lenient to strict, a cutoff passes while
-an exact binomial test shows that it rejects at most ``RISK`` of clean
-documents. The tests' error level is divided among all strata and rules, so
-all guarantees hold together with confidence ``1 - ERROR``.
+an exact binomial test shows that it rejects few clean documents. The rules
+of a stratum share ``RISK``, so that together they reject no more than that,
+and the error level is divided among all tests, so that all guarantees hold
+together with confidence ``1 - ERROR``.
 """
 
 from __future__ import annotations
@@ -105,14 +106,17 @@ def choose_cutoffs(judged: DataFrame, risk: float = RISK, error: float = ERROR)
     down = rule.orderBy(F.desc("ratio")).rowsBetween(Window.unboundedPreceding, 0)
     curves = stored(bins.select("stratum", "rule", "ratio", F.sum("clean").over(down).alias("lost"),
                                 F.sum("poor").over(down).alias("caught"), F.sum("clean").over(rule).alias("n_clean")), "rule-curves")
-    tests = max(1, curves.select("stratum", "rule").distinct().count())
+    # Each rule is tested for every number of rules that may have to share the risk.
+    tests = max(1, curves.select("stratum", "rule").distinct().count() * curves.select("rule").distinct().count())
 
     @F.arrow_udf("boolean")
-    def proven(lost: pa.Array, n_clean: pa.Array) -> pa.Array:
-        return pa.array([k <= risk * n and at_most(k, n, risk) <= error / tests
-                         for k, n in zip(lost.to_pylist(), n_clean.to_pylist(), strict=True)], pa.bool_())
+    def proven(lost: pa.Array, n_clean: pa.Array, rules: pa.Array) -> pa.Array:
+        return pa.array([k <= risk / m * n and at_most(k, n, risk / m) <= error / tests
+                         for k, n, m in zip(lost.to_pylist(), n_clean.to_pylist(), rules.to_pylist(), strict=True)], pa.bool_())
 
-    chosen = (curves.where((F.col("caught") > 0) & proven("lost", "n_clean")).groupBy("stratum", "rule")
+    useful = curves.where((F.col("caught") > 0) & proven("lost", "n_clean", F.lit(1)))
+    sharing = useful.groupBy("stratum").agg(F.count_distinct("rule").alias("rules"))
+    chosen = (useful.join(sharing, "stratum").where(proven("lost", "n_clean", "rules")).groupBy("stratum", "rule")
               .agg(F.max_by("ratio", F.struct("caught", "ratio")).alias("cutoff")))
     return chosen.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
 

@@ -1,17 +1,18 @@
 """Secrets in documents, told from copied examples by who owns them.
 
 Three patterns find assigned credentials, cloud access keys and long hex
-strings. A fourth finds other key-like words; those that few owners use are
-reported as live-looking, however many documents repeat them, while strings
-that many owners share are examples that people copy. Everything runs as
-built-in SQL functions.
+strings. A fourth finds other key-like words. Each string is counted by
+distinct repositories (documents) and owners (sources). One that a large
+part of all owners share is an example that people copy, unless most of its
+repositories belong to one owner. All others look live, however many
+documents repeat them. Everything runs as built-in SQL functions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from leadflow.llm.storage import documents, stored
+from leadflow.llm.storage import documents, stored, unused
 
 #: Letters of the keyword match in either case.
 ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -26,8 +27,10 @@ _MIXED = (f"(?={_KEY_CHARACTER}*?[0-9])(?={_KEY_CHARACTER}*?[A-Z])(?={_KEY_CHARA
 #: A whole word of 16 or more characters of base64, in either alphabet, that looks random.
 KEY_LIKE = f"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}*?{_PLAIN_RUN}|{_MIXED}){_KEY_CHARACTER}{{16,}}={{0,2}}"
 KINDS = ("assign", "access", "hex", "key")
-#: A string used by more owners than this is a copied example.
-MAX_OWNERS = 2
+#: A copied example is shared by more than this part of all owners, and by more than two.
+COPIED_SHARE = 0.25
+#: A string stays its main owner's if that one has this part of its repositories.
+MAIN_SHARE = 0.8
 
 
 def _matches(text: Column, pattern: str, kind: int, value_group: int = 0, least: int = 0) -> Column:
@@ -60,21 +63,27 @@ def find_candidates(docs: DataFrame, key: str, text: str, owner: str) -> DataFra
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
-    """Per candidate hash, under how many owners it occurs (nulls count as one)."""
-    uses = candidates.where(F.size("spans") > 0).select("owner", F.explode("spans.hash").alias("hash")).distinct()
-    return uses.groupBy("hash").agg(F.count(F.lit(1)).alias("owners"))
+    """Per candidate hash its ``repositories``, its ``owners`` (nulls count as one) and whether it looks ``live``."""
+    uses = (candidates.where(F.size("spans") > 0)
+            .select("owner", F.coalesce(F.col("key").cast("string"), F.lit("")).alias("key"), F.explode("spans.hash").alias("hash")).distinct())
+    per_owner = uses.groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
+    counts = per_owner.groupBy("hash").agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"),
+                                           F.max("repositories").alias("main"))
+    all_owners = candidates.select("owner").distinct().agg(F.count(F.lit(1)).alias("all_owners"))
+    shared = F.col("owners") > F.greatest(F.lit(2), COPIED_SHARE * F.col("all_owners"))
+    return counts.crossJoin(all_owners).select(
+        "hash", "repositories", "owners", (~shared | (F.col("main") >= MAIN_SHARE * F.col("repositories"))).alias("live"))
 
 
-def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source",
-         max_owners: int = MAX_OWNERS) -> DataFrame:
-    """One row per input row with ``spans``: start, kind, end, and ``live`` if few own the string.
+def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
+    """One row per input row with ``spans``: start, kind, end, and ``live`` unless the string is a copied example.
 
     Key-like words appear only if live; spans of the other kinds always stay.
     A null or empty text has no spans; repeated rows are scanned each on
     their own.
     """
     candidates = stored(find_candidates(docs, key, text, owner), "secret-candidates")
-    counts = ownership(candidates).select("hash", (F.col("owners") <= max_owners).alias("live"))
+    counts = ownership(candidates).select("hash", "live")
     judged = (candidates.where(F.size("spans") > 0).select("_row", F.inline("spans")).join(counts, "hash")
               .where((F.col("kind") < 3) | F.col("live"))
               .groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "live"))).alias("found")))
@@ -108,17 +117,18 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with every secret found replaced by its kind in angle brackets."""
-    kept = stored(docs.withColumn("_id", F.monotonically_increasing_id()), "secret-texts")
-    found = (scan(kept, key="_id").where(F.size("spans") > 0).select("_id", F.col("spans").alias("_spans")))
+    row, spans = unused(docs, "_id"), unused(docs, "_spans")
+    kept = stored(docs.withColumn(row, F.monotonically_increasing_id()), "secret-texts")
+    found = scan(kept, key=row).where(F.size("spans") > 0).select(row, F.col("spans").alias(spans))
     names = F.array(*map(F.lit, KINDS))
     # Overlapping spans are cut where the earlier one ends.
     masked = F.aggregate(
-        "_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
         lambda done, s: F.when(s["end"] <= done["at"], done).otherwise(F.struct(
             s["end"].alias("at"),
             F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0))),
                      F.lit("<"), names[s["kind"]], F.lit(">")).alias("out"))),
         lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    joined = kept.join(found, "_id", "left")
-    text = F.when(F.col("_spans").isNotNull(), masked).otherwise(F.col("text"))
+    joined = kept.join(found, row, "left")
+    text = F.when(F.col(spans).isNotNull(), masked).otherwise(F.col("text"))
     return joined.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

@@ -53,14 +53,15 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     link: list[int] = []
     for i in at.tolist():
         start, end, low, high = i, i + 1, float(sums[i]), float(sums[i + 1])
+        j = len(out) - 1
         while True:
-            j = len(out) - 1
             while j >= 0 and out[j][2] >= low:
                 j = link[j]
             if j < 0 or out[j][3] >= high:
                 break
-            start, low = out[j][0], out[j][2]
+            start, low, before = out[j][0], out[j][2], link[j]
             del out[j:], link[j:]
+            j = before
         out.append((start, end, low, high))
         link.append(j)
     return [(s, e, high - low) for s, e, low, high in out]

@@ -8,6 +8,7 @@ a hash with a chance of about 2**-58.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -18,8 +19,10 @@ import pyarrow as pa
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 #: Every ASCII character that is not a letter.
 NON_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
+_SLICE_ROWS = 256
 
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -72,6 +75,9 @@ def chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
     run: list[bytes] = []
     size = 0
     for t in texts:
+        if run and len(t) >= CHUNK_BYTES:
+            yield run
+            run, size = [], 0
         run.append(t)
         size += len(t) + 1
         if size >= CHUNK_BYTES:
@@ -81,6 +87,22 @@ def chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield run
 
 
+def text_chunks(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The chunks of a whole column, without a second copy of it."""
+    for at in range(0, len(texts), _SLICE_ROWS):
+        yield from chunks(text_bytes(texts.slice(at, _SLICE_ROWS)))
+
+
+def cut_text(text: bytes, size: int, following: int) -> Iterator[bytes]:
+    """A text in parts of about ``size`` bytes, cut between words, each with the next ``following`` words."""
+    reach = re.compile(rb"(?:[\x20\x09-\x0D]+[^\x20\x09-\x0D]+){0,%d}" % following)
+    at = 0
+    while len(text) - at > size and (cut := _SPACE.search(text, at + size)):
+        yield text[at:reach.match(text, cut.start()).end()]
+        at = cut.start()
+    yield text[at:]
+
+
 def split_words(texts: list[bytes], separators: bytes = SPACES) -> Words:
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     inside = np.ones(256, bool)

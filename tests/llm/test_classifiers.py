@@ -1,6 +1,7 @@
 """Language, toxicity and style models on small texts made up for the tests."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -54,6 +55,28 @@ def test_segments_are_maximal():
         assert covered >= set(np.flatnonzero(scores > 0))
 
 
+def test_segments_take_linear_time_and_equal_recursion():
+    def plain(scores, at=0):
+        """The best segment, then the same on either side of it."""
+        sums = np.concatenate([[0.0], np.cumsum(scores)])
+        spans = [(sums[b] - sums[a], a - b, -a) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+        if not spans or max(spans)[0] <= 0:
+            return []
+        best, size, start = max(spans, key=lambda s: (s[0], s[1]))
+        a, b = -start, -start - size
+        return [*plain(scores[:a], at), (at + a, at + b, best), *plain(scores[b:], at + b)]
+
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        scores = rng.normal(size=rng.integers(0, 25))
+        assert [s[:2] for s in toxicity.segments(scores)] == [s[:2] for s in plain(scores)]
+    # Each step of this staircase joins all segments before it.
+    stairs = np.concatenate([np.tile([2.0, -1.0], 50_000), np.tile([3.0, -2.0], 50_000)])
+    started = time.process_time()
+    toxicity.segments(stairs)
+    assert time.process_time() - started < 5
+
+
 def test_toxic_passages_are_found(spark):
     rng = random.Random(3)
 

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from leadflow.llm import mixing, near_copies, packing, quality_rules, secret_scan
+from leadflow.llm import language_id, mixing, near_copies, packing, quality_rules, secret_scan
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -254,3 +254,65 @@ def test_tokenizer_file_is_byte_level():
         assert json.load(f)["pre_tokenizer"]["type"] == "ByteLevel"
     assert hashlib.sha256(packing.TextEncoder(TOKENIZER)("a b")).digest() == hashlib.sha256(
         np.array(Tokenizer.from_file(TOKENIZER).encode("a b").ids, "<u4").tobytes()).digest()
+
+
+def test_very_long_texts(spark, monkeypatch):
+    # A million spaces in a row, and a text that is hashed in parts.
+    spaces = "a" + " " * 1_000_000 + "b"
+    ids = Tokenizer.from_file(TOKENIZER).encode(spaces, add_special_tokens=False).ids
+    pieces = packing.pack_documents(as_docs(spark, [spaces]), TOKENIZER).collect()
+    assert sum(r.length for r in pieces) == len(ids) + 1
+
+    monkeypatch.setattr(near_copies, "_LONG_BYTES", 50)
+    rng = random.Random(2)
+    for words in (3, 30, 300):
+        text = " ".join(rng.choices(["one", "two", "three", "x" * 60], k=words)).encode()
+        whole, parts = near_copies._shingles([text], 4)[0], near_copies.shingle_sets([text], 4)[0]
+        assert np.array_equal(whole, parts)
+
+
+def test_stages_keep_columns_with_any_name(spark):
+    texts = ["some plain words about the weather here " * 3, "other words, password=hunter22 in them " * 3] * 30
+    extra = ["_id", "_row", "_found", "_source", "_spans", "_probability", "_lang", "_topic"]
+    docs = as_docs(spark, [f"{t} {i} {i * 7}" for i, t in enumerate(texts)]).withColumns({c: F.concat(F.lit(c), "doc_id") for c in extra})
+    for stage in (language_id.keep_identified, near_copies.keep_one_per_group, secret_scan.mask_secrets, mixing.draw_mix):
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns
+        assert all(r[c] == f"{c}{r.doc_id}" for r in out.collect() for c in extra)
+
+
+def test_examples_are_told_by_repositories_and_owners(spark):
+    # Keys made up for the test: leaked to three of twelve sources, copied by all, and one source's own with stray copies.
+    leaked, copied, own = "Qw3rtyUiop4sdfgh", "Zx9Zx9Zx9Zx9Zx9Z", "Mn8bVc7xZa6sDf5g"
+    rows = [(s, leaked) for s in range(3)] + [(s, copied) for s in range(12)] + [(0, own)] * 60 + [(s, own) for s in range(5)]
+    docs = spark.createDataFrame([(i, f"key {k} here", f"s{s}") for i, (s, k) in enumerate(rows)], "doc_id long, text string, source string")
+    live = {r.text.split()[1]: bool(r.spans) for r in secret_scan.scan(docs).join(docs, "doc_id").collect()}
+    assert live == {leaked: True, copied: False, own: True}
+
+
+def test_rules_share_the_risk_of_a_stratum(spark):
+    row = "stratum string, quality int, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+    # Each of two rules could reject its own 0.8 % of the clean documents, 1.6 % in all.
+    clean = [("en", 1, 100, 500, 40 * (i % 125 == 0), 0, 40 * (i % 125 == 1)) for i in range(20_000)]
+    poor = [("en", 0, 100, 500, 40, 0, 40)] * 100
+    judged = spark.createDataFrame(clean + poor, row)
+    lost = quality_rules.apply_rules(judged, quality_rules.choose_cutoffs(judged)).where("quality = 1 and not kept").count()
+    assert lost <= quality_rules.RISK * len(clean)
+
+
+def test_sparse_mixes_are_raked_until_met(spark):
+    cells = [("a", "en", "x", 1_000), ("b", "en", "x", 10), ("b", "fr", "x", 1_000), ("c", "fr", "x", 5), ("c", "de", "x", 1_000), ("a", "de", "x", 1)]
+    frame = spark.createDataFrame(cells, "source string, lang string, topic string, tokens long")
+    wanted = {"source": {"a": 0.3, "b": 0.3, "c": 0.4}, "lang": {"en": 0.35, "fr": 0.3, "de": 0.35}, "topic": {"x": 1.0}}
+    targets = {d: spark.createDataFrame(list(v.items()), f"{d} string, target double") for d, v in wanted.items()}
+    rows = mixing.rake_until_met(frame, targets).collect()
+    for d, shares in wanted.items():
+        for value, share in shares.items():
+            assert abs(sum(r.tokens * r.ratio for r in rows if r[d] == value) / share - 1) < 0.002
+
+
+def test_documents_without_ids_are_drawn_one_by_one(spark):
+    docs = as_docs(spark, [f"words {i} here" for i in range(400)], sources=["s0"] * 9 + ["s1"]).withColumn("doc_id", F.lit(None).cast("long"))
+    targets = {"source": spark.createDataFrame([("s0", 0.5), ("s1", 0.5)], "source string, target double")}
+    drawn = mixing.draw_mix(spark, docs, "", targets)
+    assert 150 < drawn.where("source = 's0'").count() < 280 and drawn.where("source = 's1'").count() == 40
