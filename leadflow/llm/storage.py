@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.session import work_path
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -33,6 +35,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and read it back."""
     spark = df.sparkSession
     path = work_path(spark, "corpus", f"{name}-{uuid.uuid4().hex}")
-    # Writers hold a row group in memory; whole texts fill the usual size many times over.
-    df.write.option("parquet.block.size", 16 << 20).parquet(path)
+    usual = spark.conf.get(_BATCH_ROWS)
+    spark.conf.set(_BATCH_ROWS, 1_000)
+    try:
+        # Writers and Python workers hold a row group or batch in memory, and rows here are whole texts.
+        df.write.option("parquet.block.size", 16 << 20).parquet(path)
+    finally:
+        spark.conf.set(_BATCH_ROWS, usual)
     return spark.read.schema(df.schema).parquet(path)
