@@ -23,14 +23,14 @@ QUARANTINE_ORDER = ([f"not_null:{c}" for c in LEADS_NOT_NULL]
                        "bad_boolean:consent_call", "lead_type", "zip_length"])
 
 
-def distinct_lines(deliveries: DataFrame) -> DataFrame:
+def distinct_lines(deliveries: DataFrame, key: list[str] = LINE_KEY) -> DataFrame:
     """One row per (batch_id, line_no); re-sent identical lines count once."""
-    return deliveries.dropDuplicates(LINE_KEY)
+    return deliveries.dropDuplicates(key)
 
 
-def coerce_lead_fields(deliveries: DataFrame, keep_raw: bool = False) -> DataFrame:
+def coerce_lead_fields(deliveries: DataFrame, keep_raw: bool = False, key: list[str] = LINE_KEY) -> DataFrame:
     col = F.col
-    lines = distinct_lines(deliveries)
+    lines = distinct_lines(deliveries, key)
     typed = [parse_stamp(col("received_at")).alias("received_at"),
              parse_flag(col("consent_sms")).alias("consent_sms"),
              parse_flag(col("consent_call")).alias("consent_call"),
@@ -60,10 +60,10 @@ def lead_findings(leads: DataFrame) -> DataFrame:
     return leads.withColumn("_rules", _findings(_lead_rules(lambda c: F.col(c).isNull())))
 
 
-def line_findings(deliveries: DataFrame) -> DataFrame:
+def line_findings(deliveries: DataFrame, key: list[str] = LINE_KEY) -> DataFrame:
     """Coerced lines with the ordered list of broken rules."""
     col = F.col
-    lines = coerce_lead_fields(deliveries, keep_raw=True)
+    lines = coerce_lead_fields(deliveries, keep_raw=True, key=key)
 
     def null_of(c):
         if c == "received_at":
