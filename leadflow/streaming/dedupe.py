@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from leadflow.sources.publish import exists
 from leadflow.streaming.events import read_event_stream
 
 DEDUPED = "deduped_events"
@@ -46,12 +47,11 @@ def deduped_events(spark: SparkSession, root: str) -> DataFrame:
 def event_dedupe_result(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct event id with its earliest arrival and copy count."""
     events = deduped_events(spark, root)
-    try:
-        counts = spark.read.parquet(f"{root}/{ARRIVALS}").groupBy("event_id").agg(
-            F.sum("copies").cast("bigint").alias("copies"),
-            F.min("first_arrived_at").alias("first_arrived_at"))
-    except Exception:  # no batch has run yet
-        counts = spark.createDataFrame([], "event_id string, copies bigint, first_arrived_at timestamp")
+    arrivals = spark.createDataFrame([], "event_id string, copies bigint, first_arrived_at timestamp")
+    if exists(spark, f"{root}/{ARRIVALS}"):
+        arrivals = spark.read.parquet(f"{root}/{ARRIVALS}")
+    counts = arrivals.groupBy("event_id").agg(F.sum("copies").cast("bigint").alias("copies"),
+                                              F.min("first_arrived_at").alias("first_arrived_at"))
     kind = F.col("kind")
     return events.join(counts, "event_id", "left").select(
         "event_id", "kind", "event_time", "first_arrived_at",

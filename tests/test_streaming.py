@@ -35,10 +35,26 @@ def run(spark, folder, root, files=1):
     ledger_stream.start_ledger_stream(spark, root, files_per_trigger=files).awaitTermination()
 
 
-def test_stream_equals_batch_and_survives_restart(spark, split_events):
-    src, folder = split_events
+@pytest.fixture(scope="module")
+def stopped_stream(spark, split_events):
+    """A stream of several micro-batches that stopped in its second one, after its state was written but before it counted."""
+    _, folder = split_events
     root = tempfile.mkdtemp(prefix="leadflow-stream-")
-    run(spark, folder, root)
+    for query in dedupe.start_dedupe(spark, folder, root, files_per_trigger=1):
+        query.awaitTermination()
+    commits = []
+    commit = ledger_stream.KeyedStore.commit
+    with pytest.MonkeyPatch.context() as m:
+        m.setattr(ledger_stream.KeyedStore, "commit", lambda self: commits.append(1) or (commit(self) if len(commits) != 2 else 1 / 0))
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            ledger_stream.start_ledger_stream(spark, root, files_per_trigger=12).awaitTermination()
+    ledger_stream.start_ledger_stream(spark, root, files_per_trigger=12).awaitTermination()
+    return root
+
+
+def test_stream_equals_batch_and_survives_restart(spark, split_events, stopped_stream):
+    src, folder = split_events
+    root = stopped_stream
     first = ledger_stream.current_ledger(spark, root).toPandas()
     run(spark, folder, root)  # a restart over the same input adds nothing
     again = ledger_stream.current_ledger(spark, root).toPandas()
@@ -52,8 +68,9 @@ def test_stream_equals_batch_and_survives_restart(spark, split_events):
 def test_dedupe_emits_each_event_once(spark, split_events):
     src, folder = split_events
     root = tempfile.mkdtemp(prefix="leadflow-dedupe-")
-    run(spark, folder, root)
-    run(spark, folder, root)
+    for _ in range(2):
+        for query in dedupe.start_dedupe(spark, folder, root, files_per_trigger=1):
+            query.awaitTermination()
     out = dedupe.event_dedupe_result(spark, root)
     assert out.count() == out.select("event_id").distinct().count() == src.select("event_id").distinct().count()
     want = {r[0]: (r[1], r[2]) for r in src.groupBy("event_id").agg(F.count(F.lit(1)), F.min("arrived_at")).collect()}
@@ -61,10 +78,9 @@ def test_dedupe_emits_each_event_once(spark, split_events):
         assert (r.copies, r.first_arrived_at) == want[r.event_id]
 
 
-def test_stream_alerts_equal_batch_alerts(spark, split_events):
+def test_stream_alerts_equal_batch_alerts(spark, split_events, stopped_stream):
     src, folder = split_events
-    root = tempfile.mkdtemp(prefix="leadflow-alerts-")
-    run(spark, folder, root)
+    root = stopped_stream
     got = ledger_stream.current_alerts(spark, root).toPandas()
     dd = src.dropDuplicates(["event_id"])
     clock = events.wall_time(dd.agg(F.max("event_time")).scalar())
@@ -73,6 +89,26 @@ def test_stream_alerts_equal_batch_alerts(spark, split_events):
     assert len(got) > 0 and key(got).equals(key(want))
 
 
+def test_alerts_are_logged_once_and_add_up(spark, stopped_stream):
+    root = stopped_stream
+    log = sorted(ledger_stream.alert_log(spark, root).collect(), key=lambda r: (r.batch, r.event == "missed"))
+    assert len({r.batch for r in log}) > 1
+    # Replaying the log gives the current alerts: none is raised twice, resolved unraised or left behind.
+    raised = {}
+    for batch in sorted({r.batch for r in log}):
+        rows = [r for r in log if r.batch == batch]
+        for r in rows:
+            if r.event == "withdrawn":
+                del raised[r.lead_id, r.attempts_before, r.due_at]
+        for event in ("missed", "resolved"):
+            for r in (r for r in rows if r.event == event):
+                key = (r.lead_id, r.attempts_before, r.due_at)
+                assert (key in raised) == (event == "resolved")
+                raised[key] = r.resolved_at if event == "resolved" else None
+    now = {(r.lead_id, r.attempts_before, r.due_at): r.resolved_at for r in ledger_stream.current_alerts(spark, root).collect()}
+    assert raised == now and now
+
+
 def test_alerts_follow_deadlines(spark, split_events):
     src, _ = split_events
     dd = src.dropDuplicates(["event_id"])
