@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -139,6 +140,11 @@ def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:16]
 
 
+def log_time(policy: Policy = DEFAULT_POLICY, now: datetime | None = None) -> datetime:
+    """The present on the clock of the log and the CRM history, whatever this machine's own zone."""
+    return (now or datetime.now(timezone.utc)).astimezone(ZoneInfo(policy.log_timezone)).replace(tzinfo=None)
+
+
 STAGES = ["leads_loaded", "attempts_loaded", "attempts_held", "ledger_rows",
           "attempt_detail_rows", "status_changes"]
 
@@ -204,7 +210,7 @@ def daily_refresh(spark: SparkSession, leads: DataFrame, attempts: DataFrame, up
         path = f"{out_root}/writeback/{run}"
         status_writeback(ledger, known).write.mode("overwrite").parquet(path)
         changes = spark.read.parquet(path)
-        append_status_changes(changes, history, datetime.now(), run)
+        append_status_changes(changes, history, log_time(policy), run)
         return {"status_changes": changes.count()}
 
     stage("load_leads", load_leads_stage)

@@ -161,5 +161,3 @@ NEXT_ACTION_COLUMNS = ["lead_id", "next_action_due_at", "next_action_status", "h
 ADVICE_COLUMNS = ["lead_id", "next_expected_action"]
 EXCEPTION_COLUMNS = ["lead_id", "critical_exception", "is_critical_exception",
                      "likely_investigation_area", "lifecycle_status_should_be"]
-
-# The views stated as DuckDB SQL over the ledger statement, for tests.

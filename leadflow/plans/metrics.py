@@ -7,9 +7,10 @@ NULL when the denominator is zero.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from leadflow.functions.classify import CONNECTED, GROUP_FAILURE
+from leadflow.functions.time import minutes_between, rounded
 
 KPI_COLUMNS = ["leads", "handling_success_rate", "process_failure_rate", "sla_attainment",
                "cadence_completion", "connect_rate", "critical_exceptions"]
@@ -168,3 +169,24 @@ WITH p AS (
   FROM leads GROUP BY 1)
 SELECT CAST(count(*) AS BIGINT) AS people, CAST(count_if(n >= 2) AS BIGINT) AS duplicate_people,
   count_if(n >= 2) / count(*) AS duplicate_person_rate FROM p"""
+
+
+def connect_curve(ledger: DataFrame) -> DataFrame:
+    """Per partner, and over all (``source`` NULL), the share of leads connected within so many minutes.
+
+    A lead that is not connected yet counts as at risk for as long as it has
+    been followed (Kaplan-Meier), so recent leads do not lower the curve.
+    """
+    col = F.col
+    end = F.coalesce("first_connect_at", "as_of")
+    minutes = F.greatest(rounded(minutes_between(col("received_at"), end), "bigint"), F.lit(0))
+    times = (ledger.where(col("received_at") <= col("as_of")).groupBy("source", minutes.alias("minutes"))
+             .agg(F.count(F.lit(1)).alias("leads"), F.count("first_connect_at").alias("connected")))
+    times = (times.select(F.explode(F.array(F.struct("source", F.lit(False).alias("whole")), F.struct(F.lit(None).alias("source"), F.lit(True).alias("whole"))))
+                          .alias("of"), "minutes", "leads", "connected")
+             .groupBy("of.whole", "of.source", "minutes").agg(F.sum("leads").alias("leads"), F.sum("connected").alias("connected")))
+    by_time = Window.partitionBy("whole", "source").orderBy("minutes")
+    at_risk = F.sum("leads").over(by_time.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    lost = F.product(1 - col("connected") / col("at_risk")).over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (times.withColumn("at_risk", at_risk).withColumn("connected_share", 1 - lost).where("connected > 0")
+            .select("source", "minutes", "at_risk", "connected", "connected_share"))

@@ -221,9 +221,6 @@ def send_eligibility(ledger_with_facts: DataFrame) -> DataFrame:
     return df.select("lead_id", "channel", reason.isNull().alias("allowed"), reason.alias("skip_reason"))
 
 
-# The default lookup (the lead with the most attempts, ties by id) as DuckDB SQL.
-
-
 SELECTED_LEAD_COLUMNS = ["lead_id", "source", "received_date", "sms_consent", "primary_outcome", "next_action_status",
                          "critical_exception", "next_expected_action"]
 SELECTED_ATTEMPT_COLUMNS = ["attempt_id", "attempt_number", "attempted_at", "channel", "agent_id", "status",

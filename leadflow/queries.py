@@ -175,10 +175,15 @@ def lead_lookup(spark, d, lead_id: str | None = None):
     ledger = _ledger(spark, d)
     if lead_id is None:
         from pyspark.sql import functions as F
-        lead_id = ledger.orderBy(F.col("attempts").desc(), "lead_id").select("lead_id").first()[0]
+        busiest = ledger.orderBy(F.col("attempts").desc(), "lead_id").select("lead_id").first()
+        lead_id = busiest.lead_id if busiest else ""
     return r.lead_lookup(ledger, _detail(spark, d), lead_id)
 
 
+def connect_curve(spark, d):
+    return m.connect_curve(_ledger(spark, d))
+
+
 def status_drift(spark, d):
     return r.status_drift(_ledger(spark, d))
 

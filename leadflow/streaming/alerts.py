@@ -14,7 +14,6 @@ from leadflow.functions import classify as C
 from leadflow.functions.time import minutes_between, rounded
 from leadflow.operators.states import lead_states
 from leadflow.policy import DEFAULT_POLICY, Policy
-from leadflow.streaming.events import PAYLOADS_SQL
 
 
 def deadline_states(leads: DataFrame, attempts: DataFrame,
@@ -44,51 +43,3 @@ def missed_deadlines(states: DataFrame, clock: Column) -> DataFrame:
 def deadline_alerts(leads: DataFrame, attempts: DataFrame, clock: Column,
                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return missed_deadlines(deadline_states(leads, attempts, policy), clock)
-
-# Every missed deadline over the deduplicated events, as DuckDB SQL.
-STREAM_DEADLINE_ALERTS_SQL = "WITH " + PAYLOADS_SQL + r""",
-clock AS (SELECT timezone('America/Chicago', max(event_time)) AS now FROM lead_events),
-a AS (SELECT DISTINCT ON (attempt_id) * FROM outreach_attempts
-      WHERE lead_id IN (SELECT lead_id FROM leads) ORDER BY attempt_id),
-s AS (
-  SELECT lead_id, row_number() OVER w AS k,
-    count(*) FILTER (WHERE NOT starts_with(status, 'failed')) OVER wu AS reachable_attempts,
-    count(*) FILTER (WHERE channel = 'sms') OVER wu AS texts,
-    min(attempted_at) OVER wu AS first_attempt_at, attempted_at AS last_attempt_at,
-    min(CASE WHEN status = 'completed' THEN attempted_at END) OVER wu AS first_connect_at,
-    lead(attempted_at) OVER w AS next_at
-  FROM a WINDOW w AS (PARTITION BY lead_id ORDER BY attempted_at, attempt_id),
-    wu AS (PARTITION BY lead_id ORDER BY attempted_at, attempt_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
-z AS (
-  SELECT lead_id, 0 AS k, 0 AS reachable_attempts, 0 AS texts, NULL::TIMESTAMP AS first_attempt_at,
-    NULL::TIMESTAMP AS last_attempt_at, NULL::TIMESTAMP AS first_connect_at,
-    (SELECT min(attempted_at) FROM a WHERE a.lead_id = leads.lead_id) AS next_at
-  FROM leads),
-st AS (
-  SELECT x.*, l.received_at, l.consent_sms, CASE WHEN l.consent_sms IS TRUE THEN 3 ELSE 2 END AS e
-  FROM (SELECT * FROM s UNION ALL SELECT * FROM z) x JOIN leads l USING (lead_id)),
-o AS (
-  SELECT st.*, CASE WHEN k = 0 THEN '1. Untouched' WHEN reachable_attempts = 0 THEN '2. Dead-end'
-      WHEN first_connect_at IS NOT NULL THEN '5. Connected' WHEN reachable_attempts < e THEN '3. Abandoned'
-      ELSE '4. Exhausted' END AS outcome
-  FROM st),
-d AS (
-  SELECT o.*,
-    CASE WHEN k = 0 THEN received_at + INTERVAL 15 MINUTE
-         WHEN reachable_attempts = 0 THEN last_attempt_at + INTERVAL 5 MINUTE
-         WHEN first_connect_at IS NOT NULL THEN NULL
-         WHEN outcome = '3. Abandoned' AND texts = 0 AND consent_sms IS TRUE THEN first_attempt_at + INTERVAL 20 MINUTE
-         WHEN reachable_attempts < e THEN received_at + INTERVAL 360 MINUTE END AS due_at,
-    CASE WHEN outcome = '1. Untouched' THEN 'Route and place the first call'
-         WHEN outcome = '2. Dead-end' THEN 'Call instead: the SMS path is unusable'
-         WHEN outcome = '3. Abandoned' AND texts = 0 AND consent_sms IS TRUE THEN 'Send the follow-up text'
-         WHEN outcome = '3. Abandoned' THEN 'Place the follow-up call'
-         WHEN outcome = '4. Exhausted' THEN 'None: cadence complete, no response'
-         ELSE 'None: connected' END AS expected_action
-  FROM o)
-SELECT lead_id, CAST(k AS INTEGER) AS attempts_before, due_at, expected_action, next_at AS resolved_at,
-  CAST(round(date_diff('microsecond', due_at, coalesce(next_at, (SELECT now FROM clock))) / 60000000.0) AS BIGINT)
-    AS waiting_minutes
-FROM d
-WHERE due_at IS NOT NULL AND CASE WHEN next_at IS NOT NULL THEN next_at > due_at
-                                  ELSE (SELECT now FROM clock) > due_at END"""

@@ -37,17 +37,3 @@ def lead_payloads(events: DataFrame) -> DataFrame:
 def attempt_payloads(events: DataFrame) -> DataFrame:
     return (events.where((F.col("kind") == "attempt") & F.col("attempt").isNotNull())
             .select(*[F.col(f"attempt.{c}").alias(c) for c in ATTEMPT_COLUMNS]))
-
-
-# The batch meaning of the event stream, as DuckDB SQL over ``lead_events``:
-# distinct events, current lead payloads and attempt payloads, exposed under
-# the names of the source tables so the ledger statements apply unchanged.
-PAYLOADS_SQL = r"""
-ev AS (SELECT DISTINCT ON (event_id) * FROM lead_events ORDER BY event_id),
-leads AS (
-  SELECT """ + ", ".join(f"lead.{c} AS {c}" for c in LEAD_COLUMNS) + r""" FROM (
-    SELECT *, row_number() OVER (PARTITION BY lead.lead_id ORDER BY event_time DESC, event_id DESC) AS rn
-    FROM ev WHERE kind = 'lead' AND lead IS NOT NULL) WHERE rn = 1),
-outreach_attempts AS (
-  SELECT """ + ", ".join(f"attempt.{c} AS {c}" for c in ATTEMPT_COLUMNS) + r"""
-  FROM ev WHERE kind = 'attempt' AND attempt IS NOT NULL)"""

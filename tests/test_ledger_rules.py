@@ -1,12 +1,16 @@
 """Boundary cases of the ledger rules on small hand-built leads and attempts."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
-from leadflow import schemas
+from leadflow import queries, schemas
+from leadflow.plans import controls, metrics
 from leadflow.plans.ledger import build_ledger
 from leadflow.plans.metrics import kpi_summary
+from leadflow.streaming import alerts
 
 AS_OF = datetime(2026, 5, 5, 12, 0)
 
@@ -216,3 +220,44 @@ def test_filtering_keeps_clock_and_flags(spark, ledger):
     full = build_ledger(leads, attempts)
     one = filter_ledger(full, lead_ids=["L-19"]).collect()[0]
     assert one.flag_repeat_lead and one.as_of == t("20:00")
+
+
+def test_missed_deadlines_of_hand_made_leads(spark):
+    leads = spark.createDataFrame([lead(1), lead(2), lead(3), lead(4), lead(5, consent=False)], schemas.LEADS)
+    attempts = spark.createDataFrame([
+        attempt(2, 1, "cN", "10:30"), attempt(3, 1, "cC", "10:05"),
+        attempt(4, 1, "sF", "10:05"), attempt(4, 2, "cC", "10:10"), attempt(5, 1, "cV", "10:05")], schemas.ATTEMPTS)
+    found = alerts.deadline_alerts(leads, attempts, F.lit(AS_OF).cast("timestamp_ntz")).collect()
+    assert sorted(map(tuple, found)) == [
+        ("L-1", 0, t("10:15"), "Route and place the first call", None, 1545),
+        ("L-2", 0, t("10:15"), "Route and place the first call", t("10:30"), 15),
+        ("L-2", 1, t("10:50"), "Send the follow-up text", None, 1510),
+        ("L-5", 1, t("16:00"), "Place the follow-up call", None, 1200)]
+
+
+def test_connect_curve_equals_plain_estimate(spark):
+    rng = random.Random(6)
+    rows = [(rng.choice("ab"), rng.randint(-30, 90), rng.random() < 0.5) for _ in range(200)] + [("c", 5, False)]
+    frame = spark.createDataFrame(
+        [(s, AS_OF - timedelta(minutes=m + 10), AS_OF - timedelta(minutes=10) if hit else None, AS_OF) for s, m, hit in rows],
+        "source string, received_at timestamp_ntz, first_connect_at timestamp_ntz, as_of timestamp_ntz")
+    expected = {}
+    for source in ("a", "b", "c", None):
+        times = [(max(m if hit else m + 10, 0), hit) for s, m, hit in rows if source in (s, None) and m + 10 >= 0]
+        share = 1.0
+        for at in sorted({m for m, hit in times if hit}):
+            risk, hits = sum(m >= at for m, _ in times), sum(m == at and hit for m, hit in times)
+            share *= 1 - hits / risk
+            expected[source, at] = (risk, hits, round(1 - share, 9))
+    found = metrics.connect_curve(frame).collect()
+    assert {(r.source, r.minutes): (r.at_risk, r.connected, round(r.connected_share, 9)) for r in found} == expected
+
+
+def test_changes_are_stamped_on_the_log_clock():
+    assert controls.log_time(now=datetime(2026, 7, 1, 3, tzinfo=timezone.utc)) == datetime(2026, 6, 30, 22)
+
+
+def test_lookup_without_leads(spark, tmp_path):
+    spark.createDataFrame([], schemas.LEADS).write.parquet(f"{tmp_path}/leads.parquet")
+    spark.createDataFrame([], schemas.ATTEMPTS).write.parquet(f"{tmp_path}/outreach_attempts.parquet")
+    assert queries.lead_lookup(spark, str(tmp_path)).count() == 0
