@@ -8,7 +8,7 @@ import json
 from datetime import date, datetime, timezone
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from leadflow.functions.contacts import lead_timezone
 from leadflow.functions.time import to_zone
@@ -58,23 +58,29 @@ def append_status_changes(changes: DataFrame, history_root: str, run_at: datetim
      .partitionBy("run_id").parquet(history_root))
 
 
+def _opening(local: Column, policy: Policy) -> Column:
+    """Wall time ``local``, or the next opening time if it lies outside the allowed hours."""
+    h = F.hour(local)
+    opening = F.timestamp_add("HOUR", F.lit(policy.quiet_start), F.date_trunc("day", local).cast("timestamp_ntz"))
+    return (F.when(h < policy.quiet_start, opening)
+            .when(h >= policy.quiet_end, F.timestamp_add("DAY", F.lit(1), opening))
+            .otherwise(local))
+
+
+def within_local_hours(ts: Column, zone: Column, policy: Policy = DEFAULT_POLICY) -> Column:
+    """Log time ``ts``, moved to the next opening time in ``zone`` if it is outside the allowed hours there."""
+    return to_zone(_opening(to_zone(ts, policy.log_timezone, zone), policy), zone, policy.log_timezone)
+
+
 def reschedule_local(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Move open deadlines outside the lead's allowed local hours to the next
     local opening time (08:00 by default), in the lead's own zone."""
-    col = F.col
-    zone = lead_timezone(col("property_zip"), policy)
-    due = col("next_action_due_at")
+    due, zone = F.col("next_action_due_at"), lead_timezone(F.col("property_zip"), policy)
     local = to_zone(due, policy.log_timezone, zone)
-    h = F.hour(local)
-    day = F.date_trunc("day", local).cast("timestamp_ntz")
-    opening = F.timestamp_add("HOUR", F.lit(policy.quiet_start), day)
-    moved_local = (F.when(h < policy.quiet_start, opening)
-                   .when(h >= policy.quiet_end, F.timestamp_add("DAY", F.lit(1), opening))
-                   .otherwise(local))
     return ledger.where(due.isNotNull()).select(
         "lead_id", "next_action_due_at", local.alias("local_due_at"),
-        to_zone(moved_local, zone, policy.log_timezone).alias("rescheduled_due_at"),
-        (moved_local != local).alias("moved"))
+        within_local_hours(due, zone, policy).alias("rescheduled_due_at"),
+        (_opening(local, policy) != local).alias("moved"))
 
 
 def publish_dashboard_tables(ledger: DataFrame, detail: DataFrame, root: str,

@@ -13,7 +13,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators import blocks, clusters, detail as det, people as ppl
-from leadflow.plans import controls, diagnostics as dg, history, ingest, metrics as m, partners, reports as r, whatif
+from leadflow.plans import (controls, diagnostics as dg, history, incidents, ingest, metrics as m, outreach, partners,
+                            reports as r, snapshots, whatif)
 from leadflow.plans import ledger as lg
 from leadflow.sources.csv_files import read_csv_table
 from leadflow.sources.tables import read_table, table_path
@@ -117,6 +118,14 @@ def backlog_history(spark, d):
     return history.backlog_history(_leads(spark, d), _attempts(spark, d))
 
 
+def ledger_restatements(spark, d):
+    return snapshots.ledger_restatements(read_table(spark, d, "lead_events"), _out(spark, d, "midnight_ledgers"))
+
+
+def incident_windows(spark, d):
+    return incidents.incident_windows(_ledger(spark, d))
+
+
 def partner_overlap(spark, d):
     return partners.partner_overlap(_leads(spark, d), _attempts(spark, d))
 
@@ -406,6 +415,10 @@ def reschedule_local(spark, d):
     return controls.reschedule_local(_ledger(spark, d))
 
 
+def outreach_plan(spark, d):
+    return outreach.outreach_plan(_ledger(spark, d, keep=outreach.NEEDS))
+
+
 def new_version() -> str:
     return datetime.now().strftime("%Y%m%dT%H%M%S%f")
 
