@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from leadflow.functions.classify import CONNECTED
+from leadflow.functions.attempts import is_connect
 from leadflow.functions.contacts import clean_email, phone_format, valid_phone
+from leadflow.functions.time import MICROS_PER_MINUTE
+from leadflow.operators.medians import exact_medians
 from leadflow.operators.people import leads_with_person
+from leadflow.operators.sequence import hour_slice, ordered_within
+from leadflow.policy import DEFAULT_POLICY, Policy
 from leadflow.schemas import ATTEMPT_COLUMNS, LEAD_COLUMNS
 
 
@@ -47,13 +51,11 @@ def on_the_hour_receipts(leads: DataFrame) -> DataFrame:
         F.try_divide(F.count_if(exact), F.count(F.lit(1))).alias("on_the_hour_share"))
 
 
-def cadence_timing(detail_ctx: DataFrame) -> DataFrame:
+def cadence_timing(enriched: DataFrame) -> DataFrame:
     """Median first-call-to-first-text and receipt-to-second-call minutes.
-    ``detail_ctx`` is the attempt detail with ``received_at``."""
-    from leadflow.functions.time import minutes_between
-    from leadflow.operators.sequence import hour_slice, ordered_within
+    ``enriched`` has the attempts of known leads with ``received_at``."""
     col = F.col
-    nth = ordered_within(detail_ctx.where(col("channel").isin("call", "sms"))
+    nth = ordered_within(enriched.where(col("channel").isin("call", "sms"))
                          .select("lead_id", "channel", "attempt_id", "attempted_at", "received_at"),
                          ["lead_id", "channel"], ["attempted_at", "attempt_id"],
                          hour_slice("attempted_at"), rank="n")
@@ -62,13 +64,13 @@ def cadence_timing(detail_ctx: DataFrame) -> DataFrame:
         F.min(F.when((col("channel") == "call") & (col("n") == 2), col("attempted_at"))).alias("c2"),
         F.min(F.when((col("channel") == "sms") & (col("n") == 1), col("attempted_at"))).alias("s1"),
         F.min("received_at").alias("received_at"))
-    ct = minutes_between(col("c1"), col("s1"))
-    rc = minutes_between(col("received_at"), col("c2"))
-    return per_lead.agg(
-        F.count_if(ct.isNotNull()).alias("call_text_leads"),
-        F.median(ct).cast("double").alias("median_call_to_text_minutes"),
-        F.count_if(rc.isNotNull()).alias("second_call_leads"),
-        F.median(rc).cast("double").alias("median_receipt_to_second_call_minutes"))
+    medians = exact_medians(per_lead, {"text": F.timestamp_diff("MICROSECOND", col("c1"), col("s1")),
+                                       "call": F.timestamp_diff("MICROSECOND", col("received_at"), col("c2"))})
+    return medians.select(
+        col("text_count").alias("call_text_leads"),
+        (col("text_median") / MICROS_PER_MINUTE).alias("median_call_to_text_minutes"),
+        col("call_count").alias("second_call_leads"),
+        (col("call_median") / MICROS_PER_MINUTE).alias("median_receipt_to_second_call_minutes"))
 
 
 def terminal_retries(detail_ctx: DataFrame) -> DataFrame:
@@ -120,20 +122,23 @@ def compliance_violations(detail: DataFrame) -> DataFrame:
                      col("quiet_leads").alias("quiet_hours_leads"))
 
 
-def agent_workload(detail: DataFrame, ledger: DataFrame) -> DataFrame:
+def agent_workload(enriched: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per agent: attempts, distinct leads worked, leads first owned, and
-    connected leads worked. Distinct (agent, lead) pairs are aggregated first,
-    so the hot auto-dialer agent is collapsed map-side."""
+    connected leads worked, from the attempts of known leads alone.
+
+    Attempts are first counted per (agent, lead), which collapses the hot
+    auto-dialer before the shuffle; the first agent and any connect of a
+    lead come from these counts, so the log is read and grouped once.
+    """
     col = F.col
-    pairs = detail.groupBy("agent_id", "lead_id").agg(F.count(F.lit(1)).alias("n"))
-    connected = ledger.where(col("primary_outcome") == CONNECTED).select("lead_id", F.lit(True).alias("c"))
-    worked = (pairs.join(connected, "lead_id", "left").groupBy("agent_id").agg(
-        F.sum("n").cast("bigint").alias("attempts"), F.count(F.lit(1)).alias("leads_worked"),
-        F.count_if(col("c").isNotNull()).alias("connected_leads")))
-    owners = (ledger.where(col("agent_id").isNotNull()).groupBy("agent_id")
-              .agg(F.count(F.lit(1)).alias("first_owner_leads")))
-    return (worked.join(owners, "agent_id", "left").fillna(0, subset=["first_owner_leads"])
-            .select("agent_id", "attempts", "leads_worked", "first_owner_leads", "connected_leads"))
+    pairs = enriched.groupBy("agent_id", "lead_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("attempted_at", "attempt_id")).alias("first"),
+        F.coalesce(F.bool_or(is_connect(col("status"), policy.connect_statuses)), F.lit(False)).alias("connects"))
+    leads = pairs.groupBy("lead_id").agg(F.min("first").alias("lead_first"), F.bool_or("connects").alias("connected"))
+    return pairs.join(leads, "lead_id").groupBy("agent_id").agg(
+        F.sum("n").alias("attempts"), F.count(F.lit(1)).alias("leads_worked"),
+        F.count_if((col("first") == col("lead_first")) & col("agent_id").isNotNull()).alias("first_owner_leads"),
+        F.count_if("connected").alias("connected_leads"))
 
 
 def _profile_long(df: DataFrame, table: str, columns: list[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from leadflow.functions import classify as C
 from leadflow.functions.attempts import outside_hours
-from leadflow.functions.contacts import lead_timezone, unusable_contact
+from leadflow.functions.contacts import lead_timezone, normalize_phone, unusable_contact
 from leadflow.operators.people import leads_with_person, person_rollup
 from leadflow.operators.rollup import attempt_facts, fill_untouched, lead_hour_mask
 from leadflow.policy import DEFAULT_POLICY, Policy
@@ -145,6 +145,18 @@ def build_ledger(leads: DataFrame, attempts: DataFrame, policy: Policy = DEFAULT
     return classify(lead_facts(leads, attempts, policy), log_clock(attempts, as_of), policy, keep)
 
 
+def ledger_of_lead(leads: DataFrame, attempts: DataFrame, lead_id: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The ledger row of one lead, without building the others.
+
+    It takes the lead's own attempts, the leads that share its phone and the
+    clock of the whole log. The filter on ``lead_id`` reaches the files.
+    """
+    own = F.col("lead_id") == lead_id
+    phone = normalize_phone(F.col("phone"))
+    person = leads.where(phone == leads.where(own).agg(F.min(phone)).scalar())
+    return classify(lead_facts(person, attempts.where(own), policy), log_clock(attempts), policy).where(own)
+
+
 # Column subsets served as their own views of the ledger.
 ROLLUP_COLUMNS = ["lead_id", "attempts", "reachable_attempts", "calls", "texts",
                   "failed_attempts", "agents", "agent_id", "first_attempt_at", "first_touch_at",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from leadflow.functions import classify as C
 from leadflow.operators.ordering import rank_rows
+from leadflow.operators.rollup import distinct_attempts
 
 OVERDUE = ("Overdue", "Overdue 1h+", "Overdue 24h+")
 RISK_FLAGS = ("flag_late_first_touch", "flag_duplicate_journey", "flag_repeat_lead",
@@ -82,6 +83,13 @@ def normalize_lead_id(text: str) -> str:
     return f"L-{t}" if t.isdigit() else t
 
 
+def busiest_lead(leads: DataFrame, attempts: DataFrame) -> str | None:
+    """The lead with the most attempts, then the smallest id; None without leads."""
+    counts = distinct_attempts(attempts).groupBy("lead_id").agg(F.count(F.lit(1)).alias("n"))
+    row = leads.select("lead_id").join(counts, "lead_id", "left").orderBy(F.desc_nulls_last("n"), "lead_id").first()
+    return row and row.lead_id
+
+
 def lead_lookup(ledger: DataFrame, detail: DataFrame, lead_id: str) -> DataFrame:
     wanted = normalize_lead_id(lead_id)
     lead = ledger.where(F.col("lead_id") == wanted).select(
@@ -149,15 +157,11 @@ def consent_violation_split(ledger: DataFrame) -> DataFrame:
 
 
 def outcome_spread(ledger: DataFrame) -> DataFrame:
-    """Distinct agents and partners per outcome. Two-level: distinct
-    (outcome, value) pairs first, so no set of values is held per group."""
-    base = ledger.groupBy("primary_outcome").agg(F.count(F.lit(1)).alias("leads"))
-    agents = (ledger.where(F.col("agent_id").isNotNull()).select("primary_outcome", "agent_id")
-              .distinct().groupBy("primary_outcome").agg(F.count(F.lit(1)).alias("agents")))
-    sources = (ledger.select("primary_outcome", "source").distinct()
-               .groupBy("primary_outcome").agg(F.count(F.lit(1)).alias("sources")))
-    return (base.join(agents, "primary_outcome", "left").join(sources, "primary_outcome", "left")
-            .fillna(0, subset=["agents", "sources"]))
+    """Distinct agents and partners per outcome, from one pass over the ledger:
+    leads are counted per combination, then both columns' distinct values together."""
+    combined = ledger.groupBy("primary_outcome", "agent_id", "source").agg(F.count(F.lit(1)).alias("n"))
+    return combined.groupBy("primary_outcome").agg(
+        F.sum("n").alias("leads"), F.count_distinct("agent_id").alias("agents"), F.count_distinct("source").alias("sources"))
 
 
 def reconciliation_funnel(ledger: DataFrame) -> DataFrame:

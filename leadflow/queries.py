@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leadflow.operators import blocks, clusters, detail as det, people as ppl
 from leadflow.plans import (controls, diagnostics as dg, history, incidents, ingest, metrics as m, outreach, partners,
@@ -179,14 +179,17 @@ def ledger_view(spark, d, sort_by: str | None = None, ascending: bool = True):
 
 
 def lead_lookup(spark, d, lead_id: str | None = None):
-    """Look up one lead. Without an id, the lead with the longest journey
+    """Look up one lead. Without an id, the lead with the most attempts
     (ties by id) is shown, so the job always exercises both datasets."""
-    ledger = _ledger(spark, d)
+    leads, attempts = _leads(spark, d), _attempts(spark, d)
     if lead_id is None:
-        from pyspark.sql import functions as F
-        busiest = ledger.orderBy(F.col("attempts").desc(), "lead_id").select("lead_id").first()
-        lead_id = busiest.lead_id if busiest else ""
-    return r.lead_lookup(ledger, _detail(spark, d), lead_id)
+        busiest = r.busiest_lead(leads, attempts)
+        if busiest is None:
+            return r.lead_lookup(_ledger(spark, d), _detail(spark, d), "")
+        lead_id = busiest
+    wanted = r.normalize_lead_id(lead_id)
+    own = F.col("lead_id") == wanted
+    return r.lead_lookup(lg.ledger_of_lead(leads, attempts, wanted), det.attempt_detail(leads.where(own), attempts.where(own)), wanted)
 
 
 def connect_curve(spark, d):
@@ -256,13 +259,11 @@ def identity_match_gain(spark, d):
 
 def duplicate_pairs(spark, d):
     ledger = _ledger(spark, d, keep=["phone"])
-    from pyspark.sql import functions as F
     from leadflow.functions.contacts import normalize_phone
     return ppl.duplicate_pairs(ledger.withColumn("phone_e164", normalize_phone(F.col("phone"))))
 
 
 def untouched_id_blocks(spark, d, min_leads: int = 3):
-    from pyspark.sql import functions as F
     led = _ledger(spark, d).select("source", "lead_id",
                                    (F.col("primary_outcome") == "1. Untouched").alias("f"))
     return blocks.id_runs(led, "f", min_leads)
@@ -283,7 +284,7 @@ def on_the_hour_receipts(spark, d):
 
 
 def cadence_timing(spark, d):
-    return dg.cadence_timing(_detail(spark, d, keep_context=True))
+    return dg.cadence_timing(det.enriched_attempts(_leads(spark, d), _attempts(spark, d)))
 
 
 def terminal_retries(spark, d):
@@ -299,7 +300,7 @@ def compliance_violations(spark, d):
 
 
 def agent_workload(spark, d):
-    return dg.agent_workload(_detail(spark, d), _ledger(spark, d))
+    return dg.agent_workload(det.enriched_attempts(_leads(spark, d), _attempts(spark, d)))
 
 
 def column_profile(spark, d):
@@ -386,7 +387,6 @@ def schema_drift_profile(spark, d):
 
 def _landing_clock(spark, d) -> datetime:
     """Run time for provenance stamps: the latest landing in the files."""
-    from pyspark.sql import functions as F
     return _deliveries(spark, d).agg(F.max("landed_at")).first()[0]
 
 
