@@ -8,13 +8,14 @@ write-back) write under the session's shared folder
 from __future__ import annotations
 
 import hashlib
+import secrets
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leadflow.operators import blocks, clusters, detail as det, people as ppl
 from leadflow.plans import (controls, diagnostics as dg, history, incidents, ingest, metrics as m, outreach, partners,
-                            reports as r, snapshots, whatif)
+                            reports as r, sharing, snapshots, whatif)
 from leadflow.plans import ledger as lg
 from leadflow.sources.csv_files import read_csv_table
 from leadflow.sources.tables import read_table, table_path
@@ -423,6 +424,12 @@ def new_version() -> str:
     return datetime.now().strftime("%Y%m%dT%H%M%S%f")
 
 
+def shareable_extract(spark, d, secret: str | None = None, version: str | None = None):
+    """Without a ``secret``, one is drawn that nobody keeps."""
+    return sharing.shareable_extract(_leads(spark, d), _attempts(spark, d), secret or secrets.token_hex(32),
+                                     _out(spark, d, "shareable"), version or new_version())
+
+
 def attempt_detail_partitioned(spark, d, version: str | None = None):
     return controls.publish_detail_by_date(_detail(spark, d, keep_context=True), _out(spark, d, "detail_by_date"),
                                            version or new_version())
