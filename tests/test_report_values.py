@@ -3,7 +3,8 @@
 import pytest
 
 from leadflow import schemas
-from leadflow.plans import metrics, reports
+from leadflow.operators.detail import attempt_detail
+from leadflow.plans import diagnostics, metrics, reports
 from leadflow.plans.ledger import build_ledger
 from tests.test_ledger_rules import AS_OF, attempt, lead
 
@@ -38,3 +39,48 @@ def test_breakdowns(six):
         (1, "call:no answer > text:delivered", 2), (2, "call:connected", 1), (3, "no attempt logged", 1)]
     by_consent = {(r.untouched, r.dead_end, r.abandoned, r.exhausted, r.connected) for r in reports.failure_by_consent(six).collect()}
     assert by_consent == {(1, 1, 1, 0, 1), (0, 0, 1, 0, 0), (0, 0, 0, 1, 0)}
+
+
+def test_funnel_latency_and_owners(six):
+    funnel = (6, 5, 4, 1, 1, 1, 3, 7)
+    assert {tuple(r) for r in reports.reconciliation_funnel(six).collect()} == {("partner_a", *funnel), (None, *funnel)}
+    assert only(reports.touch_latency_by_source(six)) == ("partner_a", 6, 1, 5, 7.5, 30, 2, 1, 1, 0, 0, 2)
+    assert {tuple(r) for r in reports.status_drift(six).collect()} == {
+        ("new", "connected", 1), ("new", "nurture", 1), ("new", "needs_attention", 4)}
+    assert {r.lead_id: r.outcome_owner for r in reports.outcome_owner(six).collect()} == {
+        "L-1": "Engineering (ingestion)", "L-2": "Engineering (telecom) + Ops", "L-3": "Ops + Engineering (sequencer)",
+        "L-4": "Sales", "L-5": "Ops + Engineering (sequencer)", "L-6": "Partner mgmt / Marketing"}
+
+
+def test_labels_and_agents(six):
+    rows = {r.lead_id: (r.sms_consent, r.expected_cadence, r.agents, r.agent_id, r.likely_investigation_area) for r in six.collect()}
+    long, short = "call > text > call", "call > call"
+    assert rows == {
+        "L-1": ("Yes", long, 0, None, "Ingestion / routing"), "L-2": ("Yes", long, 1, "AG-1", "Channel selection"),
+        "L-3": ("Yes", long, 1, "AG-1", "Follow-up scheduling"), "L-4": ("Yes", long, 1, "AG-1", "None"),
+        "L-5": ("No", short, 1, "AG-1", "Follow-up scheduling"), "L-6": ("Not captured", short, 1, "AG-1", "Lead quality / contactability")}
+
+
+def test_order_of_the_ledger_view(six):
+    falling = [(r.lead_id, r.hours_overdue) for r in reports.ledger_view(six, "hours_overdue", ascending=False).collect()]
+    assert falling == [("L-1", 26), ("L-2", 26), ("L-3", 20), ("L-5", 20), ("L-4", None), ("L-6", None)]
+    with pytest.raises(ValueError, match="phone"):
+        reports.ledger_view(six, "phone")
+
+
+def test_attempt_reports(spark):
+    leads = [lead(1, zip_code="89108"), lead(2, consent=False), lead(3), lead(4)]
+    log = [attempt(1, 1, "cN", "06:00"), attempt(1, 2, "cN", "09:30"),   # 4:00 and 7:30 in Las Vegas
+           attempt(2, 1, "sD", "21:30"), attempt(2, 2, "sD", "12:00"),
+           attempt(3, 1, "sF", "10:00"), attempt(3, 2, "sD", "10:05"), attempt(3, 3, "cN", "10:10"), attempt(4, 1, "sF", "10:00")]
+    detail = attempt_detail(spark.createDataFrame(leads, schemas.LEADS), spark.createDataFrame(log, schemas.ATTEMPTS), keep_context=True).cache()
+    assert only(diagnostics.off_hours_attempts(detail)) == (3, 2, 1, 1, 2, 2)
+    assert only(diagnostics.compliance_violations(detail)) == (2, 1, 3, 2)
+    assert {tuple(r) for r in diagnostics.terminal_retries(detail).collect()} == {("L-3", 1, 2, 1, True, True), ("L-4", 1, 1, 0, True, False)}
+
+
+def test_quality_flags(spark):
+    leads = [lead(1, phone="n/a", consent=None, email=None), lead(2)]
+    ledger = build_ledger(spark.createDataFrame(leads, schemas.LEADS), spark.createDataFrame([attempt(1, 1, "cN", "06:00")], schemas.ATTEMPTS),
+                          keep=["phone", "email", "consent_sms", "status", "log_hours"])
+    assert {tuple(r) for r in reports.quality_flags(ledger).collect()} == {("L-1", *[True] * 5), ("L-2", *[False] * 5)}
