@@ -15,6 +15,7 @@ from leadflow.functions.time import to_zone
 from leadflow.operators.detail import DETAIL_COLUMNS, attempt_detail
 from leadflow.plans.ingest import crm_status_latest, split_attempts, split_leads
 from leadflow.plans.ledger import build_ledger
+from leadflow.plans.reports import lead_lookup
 from leadflow.policy import DEFAULT_POLICY, Policy
 from leadflow.sources import publish as pub
 
@@ -94,13 +95,18 @@ def publish_dashboard_tables(ledger: DataFrame, detail: DataFrame, root: str,
     counts = []
     for name, df, desc in (("lead_lifecycle_ledger", ledger, LEDGER_DESCRIPTIONS),
                            ("attempt_detail", detail, DETAIL_DESCRIPTIONS)):
-        path = pub.write_version(df, f"{root}/{name}", version, desc)
+        path = pub.write_version(df, f"{root}/{name}", version, desc, look_up_by="lead_id")
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table_name"), "rows"))
     pub.make_current(spark, root, version)
     return counts[0].unionByName(counts[1])
 
 
+def published_lead(spark: SparkSession, root: str, lead_id: str) -> DataFrame:
+    """One lead and its attempts from the published tables, of which only the rows near it are read."""
+    return lead_lookup(pub.read_published(spark, root, "lead_lifecycle_ledger"), pub.read_published(spark, root, "attempt_detail"), lead_id)
+
+
 def publish_detail_by_date(detail: DataFrame, root: str, version: str) -> DataFrame:
     """Replace the attempt detail that is split by its leads' receipt date, and read it back.
 

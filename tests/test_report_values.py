@@ -52,6 +52,13 @@ def test_funnel_latency_and_owners(six):
         "L-4": "Sales", "L-5": "Ops + Engineering (sequencer)", "L-6": "Partner mgmt / Marketing"}
 
 
+def test_stages_by_lateness(six):
+    # Complete, not yet due, overdue, by an hour, by a day.
+    assert {tuple(r) for r in reports.stage_by_action_status(six).collect()} == {
+        ("1. Received", 0, 0, 0, 0, 1), ("2. Routed", 0, 0, 0, 0, 1), ("3. First touch", 0, 0, 0, 1, 0),
+        ("4. Follow-up", 1, 0, 0, 1, 0), ("5. Outcome", 1, 0, 0, 0, 0)}
+
+
 def test_labels_and_agents(six):
     rows = {r.lead_id: (r.sms_consent, r.expected_cadence, r.agents, r.agent_id, r.likely_investigation_area) for r in six.collect()}
     long, short = "call > text > call", "call > call"

@@ -3,12 +3,13 @@
 import random
 import statistics
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from leadflow import queries, schemas
-from leadflow.operators.detail import enriched_attempts
+from leadflow.operators.detail import attempt_detail, enriched_attempts
 from leadflow.operators.medians import exact_medians
-from leadflow.plans import diagnostics, reports
+from leadflow.plans import controls, diagnostics, reports
 from leadflow.plans.ledger import build_ledger, ledger_of_lead
 from tests.test_ledger_rules import attempt, lead
 
@@ -58,3 +59,15 @@ def test_lookup_by_number(spark, tmp_path):
     assert [(r.lead_id, r.attempt_number, r.attempt_id) for r in found] == [("L-2", n, f"A-2-{n}") for n in (1, 2, 3)]
     assert [(r.primary_outcome, r.attempt_id) for r in queries.lead_lookup(spark, str(tmp_path), "L-4").collect()] == [("1. Untouched", None)]
     assert queries.lead_lookup(spark, str(tmp_path), "L-99").count() == 0
+
+
+def test_published_lead(spark, tmp_path):
+    leads, attempts = spark.createDataFrame(LEADS, schemas.LEADS), spark.createDataFrame(LOG, schemas.ATTEMPTS)
+    controls.publish_dashboard_tables(build_ledger(leads, attempts), attempt_detail(leads, attempts), str(tmp_path), "1")
+    found = controls.published_lead(spark, str(tmp_path), "2")
+    assert sorted((r.lead_id, r.attempt_id) for r in found.collect()) == [("L-2", f"A-2-{n}") for n in (1, 2, 3)]
+    assert found._jdf.queryExecution().toString().count("EqualTo(lead_id,L-2)") >= 2  # both scans filter by the id
+    assert controls.published_lead(spark, str(tmp_path), "99").count() == 0
+    for file in (tmp_path / "attempt_detail" / "v=1").glob("*.parquet"):
+        ids = pq.read_table(file)["lead_id"].to_pylist()
+        assert ids == sorted(ids)
