@@ -36,6 +36,32 @@ def test_search_finds_most_neighbours(spark):
     assert hits / 600 >= 0.9
 
 
+def test_leaves_stay_small_and_far_queries_get_all_neighbours(spark):
+    # Groups of 40 similar vectors, more than the sample can tell apart, and a few queries far from everything.
+    rng = np.random.default_rng(5)
+    x = np.repeat(rng.normal(size=(150, 16)), 40, axis=0) + rng.normal(size=(6_000, 16)) * 0.02
+    x[[0, 1_000, 2_000]] *= 5
+    x = x.astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    groups = nearest.distinct_vectors(frame, "vec_id", "embedding", 11)[1].cache()
+    points = x[::20].astype(np.float64)
+    forest = nearest.fit(points, float(np.linalg.norm(x.astype(float), axis=1).max()), len(x), leaf=100)
+    assert forest.levels == (3, 3)
+    forest.lower = nearest.lower_medians(groups, forest)
+    sizes = np.bincount(forest.file(x.astype(np.float64))[0].ravel())
+    assert sizes.sum() == len(x) * nearest.TREES and sizes.max() < 800
+
+    rows = nearest.search(frame, lambda k: k % 100 == 0, neighbours=10, sample_size=300, leaf_size=100).collect()
+    exact = x.astype(np.float64) @ x[::100].astype(np.float64).T
+    hits = 0
+    for q in range(60):
+        exact[100 * q, q] = -np.inf
+        found = [r.vec_id for r in rows if r.query_id == 100 * q]
+        assert len(set(found)) == 10
+        hits += len(set(np.argsort(-exact[:, q])[:10].tolist()) & set(found))
+    assert hits / 600 >= 0.9
+
+
 def test_no_vectors(spark):
     frame = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert nearest.search(frame, lambda k: k >= 0).count() == 0
