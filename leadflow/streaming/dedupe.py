@@ -3,13 +3,18 @@
 A stateful ``dropDuplicates('event_id')`` stream (state kept in the
 checkpoint, so a restart never re-emits an id) writes the append-only
 deduplicated table through the file sink, whose commit log makes output
-exactly-once. A second stream records, per micro-batch, how many copies of
+exactly-once. Every id is remembered for good, so the state lies on the
+executors' disks, not in their heap, and a micro-batch adds only its changes
+to the checkpoint. A second stream records, per micro-batch, how many copies of
 each id arrived and the earliest arrival; it writes one folder per batch
 id, so a retried batch overwrites rather than duplicates.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leadflow.sources.publish import exists
@@ -17,6 +22,25 @@ from leadflow.streaming.events import read_event_stream
 
 DEDUPED = "deduped_events"
 ARRIVALS = "arrivals"
+_STATE = "spark.sql.streaming.stateStore"
+_ON_DISK = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state on disk; others of the session are not affected."""
+    usual = {key: spark.conf.get(key, None) for key in _ON_DISK}
+    try:
+        for key, value in _ON_DISK.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in usual.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def start_dedupe(spark: SparkSession, source_folder: str, root: str,
@@ -24,10 +48,11 @@ def start_dedupe(spark: SparkSession, source_folder: str, root: str,
     """Start both streams; returns the two running queries."""
     events = read_event_stream(spark, source_folder, files_per_trigger=files_per_trigger)
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    dedupe = (events.dropDuplicates(["event_id"])
-              .writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", f"{root}/_checkpoints/{DEDUPED}")
-              .trigger(**trigger).start(f"{root}/{DEDUPED}"))
+    with state_on_disk(spark):
+        dedupe = (events.dropDuplicates(["event_id"])
+                  .writeStream.format("parquet").outputMode("append")
+                  .option("checkpointLocation", f"{root}/_checkpoints/{DEDUPED}")
+                  .trigger(**trigger).start(f"{root}/{DEDUPED}"))
 
     def write_arrivals(batch: DataFrame, batch_id: int) -> None:
         (batch.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies"),

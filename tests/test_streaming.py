@@ -52,6 +52,22 @@ def stopped_stream(spark, split_events):
     return root
 
 
+def test_ids_are_remembered_on_disk(spark, split_events, tmp_path):
+    src, folder = split_events
+    for query in dedupe.start_dedupe(spark, folder, str(tmp_path), files_per_trigger=2):
+        query.awaitTermination()
+    # The same events arrive again in a new file after a restart.
+    os.link(f"{folder}/lead_events_1.parquet", f"{folder}/lead_events_again.parquet")
+    try:
+        for query in dedupe.start_dedupe(spark, folder, str(tmp_path)):
+            query.awaitTermination()
+    finally:
+        os.unlink(f"{folder}/lead_events_again.parquet")
+    ids = dedupe.deduped_events(spark, str(tmp_path)).agg(F.count("*"), F.count_distinct("event_id")).first()
+    assert ids[0] == ids[1] == src.select("event_id").distinct().count()
+    assert list(tmp_path.glob("_checkpoints/deduped_events/state/**/*.changelog"))
+
+
 def test_stream_equals_batch_and_survives_restart(spark, split_events, stopped_stream):
     src, folder = split_events
     root = stopped_stream
