@@ -2,20 +2,24 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from leadflow import schemas
 from leadflow.operators.detail import attempt_detail
-from leadflow.plans import diagnostics, metrics, reports
+from leadflow.operators.people import duplicate_pairs
+from leadflow.plans import diagnostics, metrics, reports, whatif
 from leadflow.plans.ledger import build_ledger
-from tests.test_ledger_rules import AS_OF, attempt, lead
+from tests.test_ledger_rules import AS_OF, attempt, lead, t
+
+# Untouched; a failed text; a call and a text of three; connected; a text against consent; two late touches, consent unknown.
+LEADS = [lead(1), lead(2), lead(3), lead(4), lead(5, consent=False), lead(6, consent=None)]
+LOG = [attempt(2, 1, "sF", "10:05"), attempt(3, 1, "cN", "10:05"), attempt(3, 2, "sD", "10:20"), attempt(4, 1, "cC", "10:05"),
+       attempt(5, 1, "sD", "10:10"), attempt(6, 1, "cN", "10:30"), attempt(6, 2, "sD", "10:40")]
 
 
 @pytest.fixture(scope="module")
 def six(spark):
-    # Untouched; a failed text; a call and a text of three; connected; a text against consent; two late touches, consent unknown.
-    leads = [lead(1), lead(2), lead(3), lead(4), lead(5, consent=False), lead(6, consent=None)]
-    log = [attempt(2, 1, "sF", "10:05"), attempt(3, 1, "cN", "10:05"), attempt(3, 2, "sD", "10:20"), attempt(4, 1, "cC", "10:05"),
-           attempt(5, 1, "sD", "10:10"), attempt(6, 1, "cN", "10:30"), attempt(6, 2, "sD", "10:40")]
-    return build_ledger(spark.createDataFrame(leads, schemas.LEADS), spark.createDataFrame(log, schemas.ATTEMPTS), as_of=AS_OF).cache()
+    return build_ledger(spark.createDataFrame(LEADS, schemas.LEADS), spark.createDataFrame(LOG, schemas.ATTEMPTS), as_of=AS_OF).cache()
 
 
 def only(df):
@@ -91,3 +95,36 @@ def test_quality_flags(spark):
     ledger = build_ledger(spark.createDataFrame(leads, schemas.LEADS), spark.createDataFrame([attempt(1, 1, "cN", "06:00")], schemas.ATTEMPTS),
                           keep=["phone", "email", "consent_sms", "status", "log_hours"])
     assert {tuple(r) for r in reports.quality_flags(ledger).collect()} == {("L-1", *[True] * 5), ("L-2", *[False] * 5)}
+
+
+def test_daily_trend(six):
+    later = F.when(F.col("lead_id").isin("L-4", "L-6"), F.date_add("received_date", 1)).otherwise(F.col("received_date"))
+    trend = metrics.daily_kpi_trend(six.withColumn("received_date", later)).orderBy("received_date").collect()
+    assert [tuple(r)[1:] for r in trend] == [("partner_a", 4, 0.0, 1.0, 0.5, 0.0, 4), ("partner_a", 2, 0.5, 0.0, 0.5, 0.5, 0)]
+
+
+def test_pairs_of_one_person(spark):
+    rows = [("L-1", "+1555", t("10:00"), "a", "60601", "AG-1", t("10:05")), ("L-3", "+1555", t("12:30"), "b", "60601", None, None),
+            ("L-2", "+1555", t("12:30"), "a", "60601", "AG-2", t("13:00")), ("L-4", "+1", t("09:00"), "a", "60601", None, None),
+            ("L-5", "+1", t("09:00"), "a", "89108", None, None), ("L-6", "+1777", t("09:00"), "a", "60601", None, None)]
+    people = spark.createDataFrame(rows, "lead_id string, phone_e164 string, received_at timestamp_ntz, source string, "
+                                         "property_zip string, agent_id string, first_connect_at timestamp_ntz")
+    assert {tuple(r) for r in duplicate_pairs(people).collect()} == {
+        ("+1555", "L-1", "L-2", 2.5, False, True, False, True), ("+1555", "L-2", "L-3", 0.0, True, None, False, False),
+        ("+1", "L-4", "L-5", 0.0, False, None, True, False)}
+
+
+def test_outcomes_under_other_policies(spark):
+    usual = {"sla_minutes": 15, "sms_due_minutes": 20, "call2_due_minutes": 360, "dead_end_due_minutes": 5, "touches_with_sms": 3,
+             "touches_without_sms": 2, "quiet_start": 8, "quiet_end": 21, "ops_start": 7, "ops_end": 21, "dedupe_days": 30,
+             "log_timezone": "America/Chicago"}
+    changes = {"default": {}, "two touches": {"touches_with_sms": 2}, "five minutes": {"sla_minutes": 5, "call2_due_minutes": 30},
+               "utc log": {"log_timezone": "UTC"}}
+    scenarios = spark.createDataFrame([{"scenario": name} | usual | change for name, change in changes.items()])
+    found = whatif.policy_sensitivity(spark.createDataFrame(LEADS, schemas.LEADS), spark.createDataFrame(LOG, schemas.ATTEMPTS), scenarios)
+    # Attempts logged at 10 in UTC were made at 5 in Chicago.
+    assert {r.scenario: tuple(r)[1:] for r in found.collect()} == {
+        "default": (6, 1, 1, 2, 1, 1, 1 / 6, 4 / 6, 3 / 6, 0, 2, 0),
+        "two touches": (6, 1, 1, 1, 2, 1, 2 / 6, 3 / 6, 3 / 6, 0, 2, 1),
+        "five minutes": (6, 1, 1, 2, 1, 1, 1 / 6, 4 / 6, 2 / 6, 0, 4, 0),
+        "utc log": (6, 1, 1, 2, 1, 1, 1 / 6, 4 / 6, 3 / 6, 5, 2, 0)}
