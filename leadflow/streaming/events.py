@@ -10,12 +10,11 @@ from leadflow.schemas import ATTEMPT_COLUMNS, LEAD_COLUMNS
 
 def read_event_stream(spark: SparkSession, folder: str, name: str = "lead_events",
                       files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the event files ``<name>*.parquet`` of ``folder`` in arrival order of files."""
-    reader = (spark.readStream.schema(schemas.LEAD_EVENTS)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """Stream the events ``<name>*.parquet`` of ``folder``, single files or folders of part files, in arrival order of files."""
+    reader = spark.readStream.schema(schemas.LEAD_EVENTS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def wall_time(instant: Column, zone: str = "America/Chicago") -> Column:

@@ -81,6 +81,24 @@ def test_stream_equals_batch_and_survives_restart(spark, split_events, stopped_s
     assert key(again).equals(key(batch))
 
 
+@pytest.fixture(scope="module")
+def part_files(spark, split_events):
+    """The events as a folder of part files beside another table, and the root of the streams that have read them."""
+    src, _ = split_events
+    folder, root = tempfile.mkdtemp(prefix="leadflow-parts-"), tempfile.mkdtemp(prefix="leadflow-stream-")
+    src.repartition(3).write.parquet(f"{folder}/lead_events.parquet")
+    src.limit(1).write.parquet(f"{folder}/leads.parquet")
+    run(spark, folder, root, files=None)
+    return src.dropDuplicates(["event_id"]), folder, root
+
+
+def test_alerts_from_a_folder_of_part_files(spark, part_files):
+    events_once, _, root = part_files
+    clock = events.wall_time(events_once.agg(F.max("event_time")).scalar())
+    want = alerts.deadline_alerts(events.lead_payloads(events_once), events.attempt_payloads(events_once), clock)
+    assert sorted(map(str, ledger_stream.current_alerts(spark, root).collect())) == sorted(map(str, want.collect())) != []
+
+
 def test_dedupe_emits_each_event_once(spark, split_events):
     src, folder = split_events
     root = tempfile.mkdtemp(prefix="leadflow-dedupe-")
