@@ -99,6 +99,12 @@ def test_alerts_from_a_folder_of_part_files(spark, part_files):
     assert sorted(map(str, ledger_stream.current_alerts(spark, root).collect())) == sorted(map(str, want.collect())) != []
 
 
+def test_each_event_once_from_a_folder_of_part_files(spark, split_events, part_files):
+    src, (events_once, _, root) = split_events[0], part_files
+    found = dedupe.event_dedupe_result(spark, root)
+    assert found.count() == events_once.count() and found.agg(F.sum("copies")).first()[0] == src.count()
+
+
 def test_dedupe_emits_each_event_once(spark, split_events):
     src, folder = split_events
     root = tempfile.mkdtemp(prefix="leadflow-dedupe-")
