@@ -8,7 +8,7 @@ from pyspark.sql import Window, functions as F
 
 from leadflow.plans.ledger import build_ledger
 from leadflow.sources.tables import read_table
-from leadflow.streaming import alerts, dedupe, events, ledger_stream
+from leadflow.streaming import alerts, dedupe, events, ledger_stream, waiting
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +105,13 @@ def test_each_event_once_from_a_folder_of_part_files(spark, split_events, part_f
     assert found.count() == events_once.count() and found.agg(F.sum("copies")).first()[0] == src.count()
 
 
+def test_waiting_leads_from_a_folder_of_part_files(spark, part_files):
+    events_once, folder, root = part_files
+    waiting.start_waiting_stream(spark, folder, root).awaitTermination()
+    leads = events.lead_payloads(events_once).where("lead_id is not null and received_at is not null").count()
+    assert waiting.waiting_leads(spark, root).agg(F.sum("leads")).first()[0] == leads > 0
+
+
 def test_dedupe_emits_each_event_once(spark, split_events):
     src, folder = split_events
     root = tempfile.mkdtemp(prefix="leadflow-dedupe-")
