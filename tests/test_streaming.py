@@ -112,6 +112,12 @@ def test_waiting_leads_from_a_folder_of_part_files(spark, part_files):
     assert waiting.waiting_leads(spark, root).agg(F.sum("leads")).first()[0] == leads > 0
 
 
+def test_ledger_from_a_folder_of_part_files(spark, part_files):
+    events_once, _, root = part_files
+    want = build_ledger(events.lead_payloads(events_once), events.attempt_payloads(events_once))
+    assert sorted(map(str, ledger_stream.current_ledger(spark, root).collect())) == sorted(map(str, want.collect())) != []
+
+
 def test_dedupe_emits_each_event_once(spark, split_events):
     src, folder = split_events
     root = tempfile.mkdtemp(prefix="leadflow-dedupe-")
