@@ -185,8 +185,9 @@ def connect_curve(ledger: DataFrame) -> DataFrame:
     times = (times.select(F.explode(F.array(F.struct("source", F.lit(False).alias("whole")), F.struct(F.lit(None).alias("source"), F.lit(True).alias("whole"))))
                           .alias("of"), "minutes", "leads", "connected")
              .groupBy("of.whole", "of.source", "minutes").agg(F.sum("leads").alias("leads"), F.sum("connected").alias("connected")))
-    by_time = Window.partitionBy("whole", "source").orderBy("minutes")
-    at_risk = F.sum("leads").over(by_time.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    lost = F.product(1 - col("connected") / col("at_risk")).over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Both totals run from the first row on. A frame that ends at the last row would be summed anew for every row.
+    so_far, curve = (Window.unboundedPreceding, Window.currentRow), Window.partitionBy("whole", "source")
+    at_risk = F.sum("leads").over(curve.orderBy(col("minutes").desc()).rowsBetween(*so_far))
+    lost = F.product(1 - col("connected") / col("at_risk")).over(curve.orderBy("minutes").rowsBetween(*so_far))
     return (times.withColumn("at_risk", at_risk).withColumn("connected_share", 1 - lost).where("connected > 0")
             .select("source", "minutes", "at_risk", "connected", "connected_share"))

@@ -253,6 +253,12 @@ def test_connect_curve_equals_plain_estimate(spark):
     assert {(r.source, r.minutes): (r.at_risk, r.connected, round(r.connected_share, 9)) for r in found} == expected
 
 
+def test_connect_curve_takes_one_pass_over_its_minutes(spark):
+    ledger = spark.createDataFrame([], "source string, received_at timestamp_ntz, first_connect_at timestamp_ntz, as_of timestamp_ntz")
+    plan = metrics.connect_curve(ledger)._jdf.queryExecution().analyzed().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_changes_are_stamped_on_the_log_clock():
     assert controls.log_time(now=datetime(2026, 7, 1, 3, tzinfo=timezone.utc)) == datetime(2026, 6, 30, 22)
 
