@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Row
 
 from leadflow.plans import partner_load
-from leadflow.sources.partner_files import AGREED
+from leadflow.sources.partner_files import AGREED, landed_files
 
 GOOD = dict(line_no="1", partner_lead_id="p1", lead_id="L-1", source="Acme & Co", received_at="2026-05-04 7:34", first_name=" Ann ", last_name='O"Neil,\nJr',
             phone="(312) 555-0142", email="", consent_sms="yes", consent_call="t", property_zip="60601", lead_type="buyer", status="new")
@@ -43,6 +43,21 @@ def test_headers_are_checked(spark, drop):
     assert {r.source for r in found} == {"Acme & Co"} and min(r.landed_at for r in found) == dt.datetime(2026, 5, 3, 8)
 
 
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    for i in range(40):
+        put(tmp_path, f"B{i}", "2026-05-04 08:00:00", [GOOD])
+    context = spark.sparkContext
+    context.setJobGroup("listing", "folders of partner files")
+    try:
+        found = landed_files(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 4 * context.defaultParallelism < 40
+    assert found.count() == 40
+
+
 def test_loading_in_steps_equals_loading_at_once(spark, drop, tmp_path, monkeypatch):
     at = dt.datetime(2026, 6, 1)
     once = partner_load.load_partner_files(spark, str(drop), str(tmp_path / "once"), at).collect()
