@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 from leadflow.session import work_path
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, "components", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -42,10 +42,10 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Nulls, loops and repeated edges are ignored.
     """
     pairs = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"), F.col(a).isNotNull() & F.col(b).isNotNull())
-    pairs = _written(pairs.where(pairs[2] & (F.col("a") > F.col("b"))).select("a", "b").distinct(), "edges")
+    pairs = written(pairs.where(pairs[2] & (F.col("a") > F.col("b"))).select("a", "b").distinct(), "edges")
     state = None
     while True:
-        pairs = _written(_star(_star(pairs, large=True), large=False), "edges")
+        pairs = written(_star(_star(pairs, large=True), large=False), "edges")
         now = tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a") % (1 << 20))).first())
         if now == state:
             break

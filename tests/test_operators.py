@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from leadflow import queries as q
 from leadflow import schemas
 from leadflow.operators import blocks, clusters
+from leadflow.operators.components import connected_components
 from leadflow.operators.ordering import rank_rows
 from leadflow.plans import controls, ingest
 
@@ -82,6 +83,22 @@ def test_identity_clusters_match_union_find(spark):
     assert got["L-6"] == got["L-8"] == ("L-6", 2)
 
 
+def test_only_emails_given_with_several_phones_make_links(spark, monkeypatch):
+    links = []
+
+    def seen(edges, a="a", b="b"):
+        links.extend(r for r in edges.select(a, b).collect() if None not in r and r[0] != r[1])
+        return connected_components(edges, a, b)
+
+    monkeypatch.setattr(clusters, "connected_components", seen)
+    rows = [(f"L-{i:02}", f"312555{1000 + i // 2}", f"p{i // 2}@x.com") for i in range(20)] + [("L-99", "3125551000", "p1@x.com")]
+    leads = spark.createDataFrame([(i, "p", datetime(2026, 3, 2), "A", "B", phone, email, True, True, "60601", "buyer", "new")
+                                   for i, phone, email in rows], schemas.LEADS)
+    got = {r.lead_id: (r.cluster_id, r.cluster_size) for r in clusters.identity_clusters(leads).collect()}
+    assert len(links) == 2  # the two leads of the second phone
+    assert got["L-00"] == got["L-03"] == got["L-99"] == ("L-00", 5) and got["L-04"] == got["L-05"] == ("L-04", 2)
+
+
 def test_rank_rows_is_a_total_order(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"))
     ranked = rank_rows(df.repartition(7), [F.col("k").asc()], "r")
@@ -298,7 +315,6 @@ def test_ids_of_any_length_form_runs(spark):
 
 
 def test_long_chain_is_one_component(spark):
-    from leadflow.operators.components import connected_components
     edges = spark.createDataFrame([(i, i + 1) for i in range(1_000)] + [(5, 5), (2_000, None), (3_001, 3_000), (3_001, 3_000)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
     assert found == {**{i: 0 for i in range(1_001)}, 3_000: 3_000, 3_001: 3_000}
