@@ -17,31 +17,34 @@ from leadflow.operators.sequence import hour_slice, ordered_within
 from leadflow.policy import DEFAULT_POLICY, Policy
 
 
-def lead_states(leads: DataFrame, attempts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def lead_states(leads: DataFrame, attempts: DataFrame, policy: Policy = DEFAULT_POLICY,
+                few_attempts: bool = False) -> DataFrame:
     """One row per lead and ``k`` (attempts so far) with the totals up to then,
     ``primary_outcome``, ``next_action_due_at`` and ``next_at``, the following
-    attempt (NULL for the last state). ``leads`` has one row per lead."""
+    attempt (NULL for the last state). ``leads`` has one row per lead.
+    ``few_attempts`` tells that one task can hold all attempts of any lead."""
     col = F.col
     lead_side = leads.select("lead_id", "received_at", "consent_sms")
     a = distinct_attempts(attempts).join(lead_side.select("lead_id"), "lead_id", "left_semi")
     ts, status = col("attempted_at"), col("status")
     seq = ordered_within(
-        a, ["lead_id"], ["attempted_at", "attempt_id"], hour_slice("attempted_at"), rank="k",
+        a, ["lead_id"], ["attempted_at", "attempt_id"], None if few_attempts else hour_slice("attempted_at"), rank="k",
         following=["attempted_at"],
         running_sum={"reachable_attempts": F.when(~is_failed(status), 1).otherwise(0).cast("bigint"),
                      "texts": F.when(col("channel") == "sms", 1).otherwise(0).cast("bigint")},
         running_min={"first_attempt_at": ts,
-                     "first_connect_at": F.when(is_connect(status, policy.connect_statuses), ts)})
-    states = seq.select("lead_id", "k", "reachable_attempts", "texts", "first_attempt_at",
-                        ts.alias("last_attempt_at"), "first_connect_at",
-                        col("next_attempted_at").alias("next_at"))
-    first = a.groupBy("lead_id").agg(F.min("attempted_at").alias("next_at"))
-    zero = lead_side.join(first, "lead_id", "left").select(
-        "lead_id", F.lit(0).alias("k"), F.lit(0).cast("bigint").alias("reachable_attempts"),
-        F.lit(0).cast("bigint").alias("texts"), F.lit(None).cast("timestamp_ntz").alias("first_attempt_at"),
-        F.lit(None).cast("timestamp_ntz").alias("last_attempt_at"),
-        F.lit(None).cast("timestamp_ntz").alias("first_connect_at"), "next_at")
-    s = states.unionByName(zero).join(lead_side, "lead_id")
+                     "first_connect_at": F.when(is_connect(status, policy.connect_statuses), ts)},
+        group_min={"_first": ts})
+    own = F.struct("k", "reachable_attempts", "texts", "first_attempt_at", ts.alias("last_attempt_at"), "first_connect_at",
+                   col("next_attempted_at").alias("next_at"))
+    none = F.lit(None).cast("timestamp_ntz")
+    zero = F.struct(F.lit(0).cast("bigint").alias("k"), F.lit(0).cast("bigint").alias("reachable_attempts"),
+                    F.lit(0).cast("bigint").alias("texts"), none.alias("first_attempt_at"), none.alias("last_attempt_at"),
+                    none.alias("first_connect_at"), col("_first").alias("next_at"))
+    # The first attempt, or none at all, also tells of the state before it.
+    here = F.when(col("k").isNull(), F.array(zero)).when(col("k") == 1, F.array(zero, own)).otherwise(F.array(own))
+    s = (lead_side.where(col("lead_id").isNotNull()).join(seq, "lead_id", "left")
+         .select(*lead_side.columns, F.inline(here)))
     touches = C.expected_touches(col("consent_sms"), policy.touches_with_sms, policy.touches_without_sms)
     s = s.select("*", col("k").cast("bigint").alias("attempts"), touches.alias("expected_touches"))
     s = s.withColumn("primary_outcome", C.primary_outcome(

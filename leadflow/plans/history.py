@@ -6,28 +6,41 @@ from pyspark.sql import DataFrame, functions as F
 
 from leadflow.functions import classify as C
 from leadflow.operators.rollup import distinct_leads
-from leadflow.operators.sequence import hour_slice, ordered_within
+from leadflow.operators.sequence import LARGE_GROUP, hour_slice, large_groups, ordered_within
 from leadflow.operators.states import lead_states
 from leadflow.policy import DEFAULT_POLICY, Policy
 
 STATE = ["current_stage", "primary_outcome", "next_action_due_at"]
 
 
-def lead_state_history(leads: DataFrame, attempts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def lead_state_history(leads: DataFrame, attempts: DataFrame, policy: Policy = DEFAULT_POLICY,
+                       many_attempts: int = LARGE_GROUP) -> DataFrame:
     """One row per lead and state, valid from ``valid_from`` until ``valid_to`` (NULL: still).
 
     A state begins with the receipt or a later attempt that changes the
     stage, the outcome or the next deadline. Attempts at one instant act
     together, and those before the receipt count from the receipt on.
+
+    Leads are followed whole, each in one task, but for the few that have
+    more than ``many_attempts``.
     """
+    busy = large_groups(attempts, "lead_id", many_attempts)
+    if not busy:
+        return _history(leads, attempts, policy, few_attempts=True)
+    is_busy = F.coalesce(F.col("lead_id").isin(busy), F.lit(False))
+    return _history(leads.where(~is_busy), attempts.where(~is_busy), policy, few_attempts=True).unionByName(
+        _history(leads.where(is_busy), attempts.where(is_busy), policy, few_attempts=False))
+
+
+def _history(leads: DataFrame, attempts: DataFrame, policy: Policy, few_attempts: bool) -> DataFrame:
     col = F.col
     moment = F.greatest("received_at", "last_attempt_at")
-    states = (lead_states(distinct_leads(leads), attempts, policy).withColumn("valid_from", moment)
+    states = (lead_states(distinct_leads(leads), attempts, policy, few_attempts).withColumn("valid_from", moment)
               .where(col("next_at").isNull() | (col("next_at") > col("valid_from")))
               .select("lead_id", "valid_from", F.struct(
                   C.current_stage(col("attempts"), col("reachable_attempts"), col("first_connect_at")).alias("current_stage"),
                   "primary_outcome", "next_action_due_at").alias("state")))
-    order = (["lead_id"], ["valid_from"], hour_slice("valid_from"))
+    order = (["lead_id"], ["valid_from"], None if few_attempts else hour_slice("valid_from"))
     changes = (ordered_within(states, *order, previous=["state"])
                .where(~col("state").eqNullSafe(col("previous_state"))).select("lead_id", "valid_from", "state"))
     return ordered_within(changes, *order, rank="state_number", following=["valid_from"]).select(

@@ -46,6 +46,20 @@ def test_states_follow_each_other_and_end_in_the_ledger(leads, attempts):
         assert rows[-1][2:5] == (now.current_stage, now.primary_outcome, now.next_action_due_at)
 
 
+def test_leads_with_many_attempts_have_the_same_states(leads, attempts):
+    usual = history.lead_state_history(leads, attempts)
+    spread = history.lead_state_history(leads, attempts, many_attempts=2)
+    assert sorted(map(str, spread.collect())) == sorted(map(str, usual.collect())) != []
+
+
+def exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_histories_deal_rows_out_only_a_few_times(leads, attempts):
+    assert exchanges(history.lead_state_history(leads, attempts)) <= 8
+
+
 @pytest.mark.parametrize("back", [0, 30])
 def test_backlog_is_the_ledger_of_that_midnight(leads, attempts, back):
     got = history.backlog_history(leads, attempts).collect()
