@@ -58,6 +58,7 @@ def exchanges(df):
 
 def test_histories_deal_rows_out_only_a_few_times(leads, attempts):
     assert exchanges(history.lead_state_history(leads, attempts)) <= 8
+    assert exchanges(history.backlog_history(leads, attempts)) <= 12
 
 
 @pytest.mark.parametrize("back", [0, 30])
