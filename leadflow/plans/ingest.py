@@ -9,7 +9,7 @@ Every split is total: accepted plus held rows equal the distinct input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from leadflow.functions.coerce import flag_invalid, parse_flag, parse_stamp, stamp_invalid
 from leadflow.functions.contacts import normalize_phone
@@ -115,16 +115,21 @@ def orphan_attempts(attempts: DataFrame, leads: DataFrame) -> DataFrame:
     return attempts.dropDuplicates(["attempt_id"]).join(known, "lead_id", "left_anti").select(*ATTEMPT_COLUMNS)
 
 
-def _key_conflicts(distinct_rows: DataFrame, key: str) -> DataFrame:
-    return (distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_variants"))
-            .where(F.col("_variants") > 1).select(key, F.lit(True).alias("_conflict")))
+def _distinct(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` without copies, dealt by ``key``, so that what follows per key need not deal them again."""
+    return rows.repartition(key).distinct()
+
+
+def _key_conflict(key: str) -> Column:
+    """True for distinct rows that share their key with another."""
+    return F.when(F.col(key).isNotNull() & (F.count(F.lit(1)).over(Window.partitionBy(key)) > 1), F.lit(True))
 
 
 def split_leads(leads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted leads with phone_e164, rejected rows with ``reason``)."""
     col = F.col
-    rows = lead_findings(leads.distinct())
-    marked = rows.join(_key_conflicts(rows.select(*LEAD_COLUMNS), "lead_id"), "lead_id", "left")
+    rows = lead_findings(_distinct(leads, "lead_id"))
+    marked = rows.withColumn("_conflict", _key_conflict("lead_id"))
     bad = (F.size("_rules") > 0) | col("_conflict").isNotNull()
     accepted = marked.where(~bad).select(
         *LEAD_COLUMNS[:6], normalize_phone(col("phone")).alias("phone_e164"), *LEAD_COLUMNS[6:])
@@ -141,9 +146,9 @@ def split_attempts(attempts: DataFrame, known_leads: DataFrame) -> tuple[DataFra
     """(accepted attempts, held rows with ``reason``); an attempt whose only
     fault is its missing lead is held as ``orphan`` for a later run."""
     col = F.col
-    rows = attempt_findings(attempts.distinct())
+    rows = attempt_findings(_distinct(attempts, "attempt_id"))
     known = known_leads.select("lead_id").where(col("lead_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
-    marked = (rows.join(_key_conflicts(rows.select(*ATTEMPT_COLUMNS), "attempt_id"), "attempt_id", "left")
+    marked = (rows.withColumn("_conflict", _key_conflict("attempt_id"))
               .join(known, "lead_id", "left"))
     rule = F.coalesce(F.try_element_at("_rules", F.lit(1)),
                       F.when(col("_conflict").isNotNull(), F.lit("duplicate_key")),

@@ -61,6 +61,11 @@ def test_histories_deal_rows_out_only_a_few_times(leads, attempts):
     assert exchanges(history.backlog_history(leads, attempts)) <= 12
 
 
+def test_loading_deals_rows_out_once(leads):
+    for part in ingest.split_leads(leads):
+        assert exchanges(part) == 1
+
+
 @pytest.mark.parametrize("back", [0, 30])
 def test_backlog_is_the_ledger_of_that_midnight(leads, attempts, back):
     got = history.backlog_history(leads, attempts).collect()
