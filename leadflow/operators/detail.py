@@ -2,20 +2,20 @@
 
 Attempts meet their lead in one shuffle join on ``lead_id``. The sequence
 number, the previous attempt and the lead's first connect come from
-``ordered_within`` over (lead, attempt hour) slices, so even a lead with a
-huge share of the log is spread over many tasks.
+``ordered_within``. A lead with a huge share of the log is cut into attempt
+hours there, and so spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from leadflow.functions.attempts import (is_connect, outside_hours, should_have_triggered,
                                          what_it_meant)
 from leadflow.functions.contacts import lead_timezone
 from leadflow.functions.time import minutes_between, rounded
 from leadflow.operators.rollup import distinct_attempts, distinct_leads
-from leadflow.operators.sequence import hour_slice, ordered_within
+from leadflow.operators.sequence import LARGE_GROUP, hour_slice, large_groups, ordered_within
 from leadflow.operators.zones import shifted_hour, with_zone_offsets
 from leadflow.policy import DEFAULT_POLICY, Policy
 
@@ -35,7 +35,8 @@ def enriched_attempts(leads: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def attempt_detail(leads: DataFrame, attempts: DataFrame, policy: Policy = DEFAULT_POLICY,
-                   keep_context: bool = False) -> DataFrame:
+                   keep_context: bool = False, many_attempts: int = LARGE_GROUP) -> DataFrame:
+    """Leads with more than ``many_attempts`` are spread over several tasks, the others are not."""
     col = F.col
     ts, status = col("attempted_at"), col("status")
     zone = lead_timezone(col("property_zip"), policy)
@@ -44,9 +45,17 @@ def attempt_detail(leads: DataFrame, attempts: DataFrame, policy: Policy = DEFAU
         local_hour = F.when(zone == z, shifted_hour("attempted_at", policy.log_timezone, z)).otherwise(local_hour)
     enriched = with_zone_offsets(enriched_attempts(leads, attempts), "attempted_at",
                                  [(policy.log_timezone, z) for z in policy.lead_zones()])
-    seq = ordered_within(enriched, ["lead_id"], ["attempted_at", "attempt_id"],
-                         hour_slice("attempted_at"), rank="_rank", previous=["attempted_at"],
-                         group_min={"_first_connect": F.when(is_connect(status, policy.connect_statuses), ts)})
+
+    def in_order(rows: DataFrame, slice_of: Column | None) -> DataFrame:
+        return ordered_within(rows, ["lead_id"], ["attempted_at", "attempt_id"], slice_of, rank="_rank", previous=["attempted_at"],
+                              group_min={"_first_connect": F.when(is_connect(status, policy.connect_statuses), ts)})
+
+    busy = large_groups(attempts, "lead_id", many_attempts)
+    if busy:
+        is_busy = col("lead_id").isin(busy)
+        seq = in_order(enriched.where(~is_busy), None).unionByName(in_order(enriched.where(is_busy), hour_slice("attempted_at")))
+    else:
+        seq = in_order(enriched, None)
     df = seq.select(
         "*",
         col("_rank").cast("int").alias("attempt_number"),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadflow import queries as q
+from leadflow.operators.detail import attempt_detail
 from leadflow.plans import history, ingest, partners
 from leadflow.plans.ledger import build_ledger
 from leadflow.sources.csv_files import read_csv_table
@@ -52,6 +53,11 @@ def test_leads_with_many_attempts_have_the_same_states(leads, attempts):
     assert sorted(map(str, spread.collect())) == sorted(map(str, usual.collect())) != []
 
 
+def test_leads_with_many_attempts_have_the_same_detail(leads, attempts):
+    usual, spread = attempt_detail(leads, attempts), attempt_detail(leads, attempts, many_attempts=2)
+    assert sorted(map(str, spread.collect())) == sorted(map(str, usual.collect())) != []
+
+
 def exchanges(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
@@ -61,6 +67,10 @@ def test_histories_deal_rows_out_only_a_few_times(leads, attempts):
     assert exchanges(history.backlog_history(leads, attempts)) <= 12
 
 
+def test_detail_deals_rows_out_only_a_few_times(leads, attempts):
+    assert exchanges(attempt_detail(leads, attempts)) <= 4
+
+
 def test_loading_deals_rows_out_once(leads):
     for part in ingest.split_leads(leads):
         assert exchanges(part) == 1
