@@ -157,15 +157,14 @@ def column_profile(leads: DataFrame, attempts: DataFrame) -> DataFrame:
     longs = _profile_long(leads, "leads", LEAD_COLUMNS).unionByName(
         _profile_long(attempts, "outreach_attempts", ATTEMPT_COLUMNS))
     per_value = longs.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    # Columns of an empty table still get their rows.
+    per_column = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+        F.count("value").alias("distinct_count"))
+    # Columns of an empty table still get their rows. The values are counted before, so that no task gathers those of one column.
     columns = leads.sparkSession.createDataFrame(
         [("leads", c) for c in LEAD_COLUMNS] + [("outreach_attempts", c) for c in ATTEMPT_COLUMNS],
         "table_name string, column_name string")
-    return columns.join(per_value, ["table_name", "column_name"], "left").groupBy("table_name", "column_name").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint")
-        .alias("null_count"),
-        F.count("value").alias("distinct_count"))
+    return columns.join(per_column, ["table_name", "column_name"], "left").fillna(0, ["rows", "null_count", "distinct_count"])
 
 
 VALUE_COUNT_COLUMNS = {

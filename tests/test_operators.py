@@ -1,8 +1,10 @@
 """Jobs without a SQL statement, checked against brute force in plain Python."""
 
+import io
 import os
 import random
 import re
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 
 import pytest
@@ -332,6 +334,19 @@ def test_empty_tables_still_give_every_row(spark, small):
     assert len(rows) == many.count() > 1_000 and all(r.leads == 0 for r in rows)
 
 
+def test_no_task_gathers_all_values_of_a_column(spark, small):
+    from leadflow.plans import diagnostics
+    leads, attempts = q._leads(spark, small), q._attempts(spark, small)
+    for profile, key in [(diagnostics.column_profile(leads, attempts), "value")]:
+        out = io.StringIO()
+        with redirect_stdout(out):
+            profile.explain("extended")
+        joined = out.getvalue().split("Optimized Logical Plan")[1].split("Join LeftOuter")[1]
+        # What is joined to the list of columns are counts per column, not the values themselves.
+        counts = next(line for line in joined.splitlines() if "Aggregate [" in line)
+        assert not re.search(rf"Aggregate \[[^]]*\b{key}#", counts)
+
+
 def test_phone_with_line_break_has_no_known_format(spark):
     from leadflow.functions.contacts import phone_format
     rows = spark.createDataFrame([("3125551234\r",), ("3125551234\n",), ("3125551234",)], "p string")
