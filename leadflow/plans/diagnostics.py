@@ -34,12 +34,12 @@ def identity_match_gain(leads: DataFrame) -> DataFrame:
     per_value = (keyed.where(F.col("e.v").isNotNull())
                  .groupBy(F.col("e.k").alias("match_key"), F.col("e.v").alias("v"))
                  .agg(F.count(F.lit(1)).alias("n")))
-    # A key without values still gets its row.
+    per_key = per_value.groupBy("match_key").agg(
+        F.count(F.lit(1)).alias("people"), F.count_if(F.col("n") >= 2).alias("duplicate_people"),
+        F.sum(F.when(F.col("n") >= 2, F.col("n"))).alias("leads_in_duplicates"))
+    # A key without values still gets its row. The values are counted before, so that no task gathers those of one key.
     keys = leads.sparkSession.createDataFrame([("raw_phone",), ("phone_e164",), ("email",)], "match_key string")
-    return keys.join(per_value, "match_key", "left").groupBy("match_key").agg(
-        F.count("v").alias("people"), F.count_if(F.col("n") >= 2).alias("duplicate_people"),
-        F.coalesce(F.sum(F.when(F.col("n") >= 2, F.col("n"))), F.lit(0)).cast("bigint")
-        .alias("leads_in_duplicates"))
+    return keys.join(per_key, "match_key", "left").fillna(0, ["people", "duplicate_people", "leads_in_duplicates"])
 
 
 def on_the_hour_receipts(leads: DataFrame) -> DataFrame:

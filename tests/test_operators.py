@@ -337,7 +337,7 @@ def test_empty_tables_still_give_every_row(spark, small):
 def test_no_task_gathers_all_values_of_a_column(spark, small):
     from leadflow.plans import diagnostics
     leads, attempts = q._leads(spark, small), q._attempts(spark, small)
-    for profile, key in [(diagnostics.column_profile(leads, attempts), "value")]:
+    for profile, key in [(diagnostics.column_profile(leads, attempts), "value"), (diagnostics.identity_match_gain(leads), "v")]:
         out = io.StringIO()
         with redirect_stdout(out):
             profile.explain("extended")
