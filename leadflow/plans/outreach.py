@@ -10,6 +10,7 @@ from leadflow.operators.ordering import rank_rows
 from leadflow.plans.controls import within_local_hours
 from leadflow.plans.reports import send_eligibility
 from leadflow.policy import DEFAULT_POLICY, Policy
+from leadflow.session import shared_dir
 
 SEND_TEXT = ACTIONS[2]
 #: Fact columns that the ledger must keep for this plan.
@@ -28,8 +29,12 @@ def outreach_plan(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     an agent or the fallback queue may hold any share of the leads.
     """
     col = F.col
-    people = ledger.withColumn("person", F.when(valid_phone(col("phone")), normalize_phone(col("phone"))))
-    allowed = send_eligibility(ledger).groupBy("lead_id").agg(*(
+    shared_dir(ledger.sparkSession)
+    # Persons, permissions and open actions all come from the ledger, which is built once.
+    people = ledger.select("lead_id", "received_at", "agent_id", "first_connect_at", "property_zip", "next_expected_action",
+                           "next_action_due_at", "as_of", *(c for c in NEEDS if c != "phone"),
+                           F.when(valid_phone(col("phone")), normalize_phone(col("phone"))).alias("person")).checkpoint()
+    allowed = send_eligibility(people).groupBy("lead_id").agg(*(
         F.max(F.when(col("channel") == c, F.coalesce("skip_reason", F.lit("")))).alias(f"{c}_reason") for c in ("sms", "call")))
     persons = people.where(col("person").isNotNull()).groupBy("person").agg(
         F.bool_or(col("first_connect_at").isNotNull()).alias("person_connected"),

@@ -6,7 +6,8 @@ from datetime import date, datetime, timedelta
 import pandas as pd
 from pyspark.sql import functions as F
 
-from leadflow import schemas
+from leadflow import queries, schemas
+from leadflow.operators.ordering import rank_rows
 from leadflow.plans import incidents, outreach
 from leadflow.plans.ledger import build_ledger
 from tests.test_ledger_rules import attempt, lead, t
@@ -59,6 +60,14 @@ def slow_search(rows):
     return best
 
 
+def test_outreach_plan_builds_the_ledger_once(spark, data_root, monkeypatch):
+    planned = []
+    monkeypatch.setattr(outreach, "rank_rows", lambda df, *args: planned.append(df) or rank_rows(df, *args))
+    queries.outreach_plan(spark, f"{data_root}/sf0.001")
+    # Whatever is planned comes from the stored ledger; no table is read again for it.
+    assert len(planned) == 1 and planned[0].inputFiles() == []
+
+
 def test_incident_windows_equal_a_search_of_all_stretches(spark):
     rng, rows = random.Random(4), []
     for source, bad in (("a", range(8, 12)), ("b", range(0)), ("c", range(3, 4)), ("all failed", range(40))):
