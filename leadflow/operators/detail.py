@@ -39,10 +39,9 @@ def attempt_detail(leads: DataFrame, attempts: DataFrame, policy: Policy = DEFAU
     """Leads with more than ``many_attempts`` are spread over several tasks, the others are not."""
     col = F.col
     ts, status = col("attempted_at"), col("status")
-    zone = lead_timezone(col("property_zip"), policy)
     local_hour = F.lit(None).cast("int")
     for z in policy.lead_zones():
-        local_hour = F.when(zone == z, shifted_hour("attempted_at", policy.log_timezone, z)).otherwise(local_hour)
+        local_hour = F.when(col("_zone") == z, shifted_hour("attempted_at", policy.log_timezone, z)).otherwise(local_hour)
     enriched = with_zone_offsets(enriched_attempts(leads, attempts), "attempted_at",
                                  [(policy.log_timezone, z) for z in policy.lead_zones()])
 
@@ -56,7 +55,7 @@ def attempt_detail(leads: DataFrame, attempts: DataFrame, policy: Policy = DEFAU
         seq = in_order(enriched.where(~is_busy), None).unionByName(in_order(enriched.where(is_busy), hour_slice("attempted_at")))
     else:
         seq = in_order(enriched, None)
-    df = seq.select(
+    df = seq.withColumn("_zone", lead_timezone(col("property_zip"), policy)).select(
         "*",
         col("_rank").cast("int").alias("attempt_number"),
         rounded(minutes_between(col("received_at"), ts)).alias("minutes_since_received"),
