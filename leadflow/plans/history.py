@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from leadflow.functions import classify as C
 from leadflow.operators.rollup import distinct_leads
 from leadflow.operators.sequence import LARGE_GROUP, hour_slice, large_groups, ordered_within
-from leadflow.operators.states import lead_states
+from leadflow.operators.states import ORDER, lead_states
 from leadflow.policy import DEFAULT_POLICY, Policy
 
 STATE = ["current_stage", "primary_outcome", "next_action_due_at"]
@@ -24,27 +24,35 @@ def lead_state_history(leads: DataFrame, attempts: DataFrame, policy: Policy = D
     Leads are followed whole, each in one task, but for the few that have
     more than ``many_attempts``.
     """
+    return _all_histories(leads, attempts, policy, many_attempts)
+
+
+def _all_histories(leads: DataFrame, attempts: DataFrame, policy: Policy, many_attempts: int = LARGE_GROUP, keep: list[str] = ()) -> DataFrame:
+    """The history of every lead, which may also ``keep`` columns of the lead."""
     busy = large_groups(attempts, "lead_id", many_attempts)
     if not busy:
-        return _history(leads, attempts, policy, few_attempts=True)
+        return _history(leads, attempts, policy, True, keep)
     is_busy = F.coalesce(F.col("lead_id").isin(busy), F.lit(False))
-    return _history(leads.where(~is_busy), attempts.where(~is_busy), policy, few_attempts=True).unionByName(
-        _history(leads.where(is_busy), attempts.where(is_busy), policy, few_attempts=False))
+    return _history(leads.where(~is_busy), attempts.where(~is_busy), policy, True, keep).unionByName(
+        _history(leads.where(is_busy), attempts.where(is_busy), policy, False, keep))
 
 
-def _history(leads: DataFrame, attempts: DataFrame, policy: Policy, few_attempts: bool) -> DataFrame:
+def _history(leads: DataFrame, attempts: DataFrame, policy: Policy, few_attempts: bool, keep: list[str]) -> DataFrame:
     col = F.col
     moment = F.greatest("received_at", "last_attempt_at")
-    states = (lead_states(distinct_leads(leads), attempts, policy, few_attempts).withColumn("valid_from", moment)
+    # The states of few attempts come in order, so the windows below need not sort them again.
+    order = (["lead_id"], ORDER, None) if few_attempts else (["lead_id"], ["valid_from"], hour_slice("valid_from"))
+    place = ORDER if few_attempts else []
+    states = (lead_states(leads if few_attempts else distinct_leads(leads), attempts, policy, few_attempts, keep)
+              .withColumn("valid_from", moment)
               .where(col("next_at").isNull() | (col("next_at") > col("valid_from")))
-              .select("lead_id", "valid_from", F.struct(
+              .select("lead_id", *keep, *place, "valid_from", F.struct(
                   C.current_stage(col("attempts"), col("reachable_attempts"), col("first_connect_at")).alias("current_stage"),
                   "primary_outcome", "next_action_due_at").alias("state")))
-    order = (["lead_id"], ["valid_from"], None if few_attempts else hour_slice("valid_from"))
     changes = (ordered_within(states, *order, previous=["state"])
-               .where(~col("state").eqNullSafe(col("previous_state"))).select("lead_id", "valid_from", "state"))
+               .where(~col("state").eqNullSafe(col("previous_state"))).select("lead_id", *keep, *place, "valid_from", "state"))
     return ordered_within(changes, *order, rank="state_number", following=["valid_from"]).select(
-        "lead_id", col("state_number").cast("int").alias("state_number"), *(f"state.{c}" for c in STATE),
+        "lead_id", *keep, col("state_number").cast("int").alias("state_number"), *(f"state.{c}" for c in STATE),
         "valid_from", col("next_valid_from").alias("valid_to"))
 
 
@@ -56,12 +64,11 @@ def backlog_history(leads: DataFrame, attempts: DataFrame, policy: Policy = DEFA
     on the number of leads, are spread over the midnights that they cover.
     """
     col = F.col
-    people = distinct_leads(leads).select("lead_id", "source", "received_at")
     clock = attempts.agg(F.max("attempted_at")).scalar()
-    midnights = (people.select(F.date_add(F.to_date("received_at"), 1).alias("day")).distinct()
+    midnights = (leads.select(F.date_add(F.to_date("received_at"), 1).alias("day")).distinct()
                  .where(col("day").cast("timestamp_ntz") <= clock))
     due = F.to_date("next_action_due_at")
-    spans = (lead_state_history(leads, attempts, policy).join(people.select("lead_id", "source"), "lead_id")
+    spans = (_all_histories(leads, attempts, policy, keep=["source"])
              .select("source", "primary_outcome", "next_action_due_at", F.date_add(F.to_date("valid_from"), 1).alias("first"),
                      F.least(F.to_date("valid_to"), F.to_date(clock)).alias("last"),
                      F.date_add(due, 1).alias("late"), F.date_add(due, 2).alias("very_late"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leadflow import queries as q
 from leadflow.operators.detail import attempt_detail
+from leadflow.operators.sequence import ROWS_PER_TASK, gathered
 from leadflow.plans import history, ingest, partners
 from leadflow.plans.ledger import build_ledger
 from leadflow.sources.csv_files import read_csv_table
@@ -67,6 +68,19 @@ def test_histories_deal_rows_out_only_a_few_times(leads, attempts):
     assert exchanges(history.backlog_history(leads, attempts)) <= 12
 
 
+def test_backlog_sorts_leads_and_attempts_together_once(leads, attempts):
+    plan = history.backlog_history(leads, attempts)._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert sum("Exchange hashpartitioning(lead_id" in line for line in plan) == 1
+    assert sum("Sort [lead_id" in line for line in plan) == 1
+
+
+def test_large_tables_are_dealt_out_in_more_parts(spark):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(100)
+    assert gathered(rows, "id", 40 * ROWS_PER_TASK).rdd.getNumPartitions() == 40 > usual
+    assert gathered(rows, "id", 100).rdd.getNumPartitions() <= usual
+
+
 def test_detail_deals_rows_out_only_a_few_times(leads, attempts):
     assert exchanges(attempt_detail(leads, attempts)) <= 4
 
